@@ -1,0 +1,288 @@
+"""The behavioural visitor profile and its parts.
+
+Plan, chosen so that no visitor's rows are ever gathered in one place (one
+automated visitor can hold a large share of all events):
+
+1. ``session_summary``: one ``groupBy(visitor, session)`` with partial
+   aggregation gives per-session counts, exact revenue, engagement, dates
+   and the session's earliest acquisition triple. Bounces are a flag on it.
+2. ``visitor_summary``: the sessions rolled up per visitor (sums, minima,
+   maxima only).
+3. ``visitor_value_counts``: every event is stacked into (visitor, kind,
+   value) rows, counted with one partially aggregated ``groupBy``. Distinct
+   counts (active days, pages, transactions) are the number of values of a
+   kind, and most-frequent values are the top count of a kind. Both are
+   computed from counts, never from collected sets.
+4. The dataset's latest day is a one-row aggregate joined by broadcast.
+
+Decimal columns are computed in exact decimal arithmetic and rounded half
+away from zero to their declared scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventmart.functions.aggregates import exact_revenue_sum
+from eventmart.functions.columns import (
+    days_between,
+    is_page_view,
+    null_last_key,
+    per_session,
+    to_fixed,
+    visitor_type,
+)
+
+VISITOR = "user_pseudo_id"
+
+# Output column ← input column for the most-frequent attributes, in profile order.
+PREFERENCE_COLUMNS = [
+    ("most_visited_page_title", "page_title"),
+    ("preferred_device", "device_category"),
+    ("preferred_platform", "platform"),
+    ("country", "geo_country"),
+    ("city", "geo_city"),
+    ("browser", "device_browser"),
+    ("operating_system", "device_os"),
+]
+
+JOURNEY_COLUMNS = [
+    "user_pseudo_id", "first_seen_date", "last_seen_date", "total_sessions", "total_events",
+    "days_since_first_visit", "days_since_last_visit", "active_days", "visitor_type",
+]
+COMMERCE_COLUMNS = [
+    "user_pseudo_id", "has_converted", "is_high_value", "total_revenue_usd",
+    "total_transactions", "avg_revenue_per_session",
+]
+NAVIGATION_COLUMNS = [
+    "user_pseudo_id", "total_pageviews", "unique_pages_visited", "avg_pages_per_session",
+    "bounce_sessions", "bounce_rate", "total_engagement_sec", "avg_engagement_sec_per_session",
+    "avg_session_number",
+]
+PREFERENCES_COLUMNS = ["user_pseudo_id"] + [out for out, _ in PREFERENCE_COLUMNS]
+ACQUISITION_COLUMNS = [
+    "user_pseudo_id", "acquisition_source", "acquisition_medium", "acquisition_campaign",
+]
+PROFILE_COLUMNS = [
+    "user_pseudo_id", "first_seen_date", "last_seen_date", "total_sessions", "total_events",
+    "days_since_first_visit", "days_since_last_visit", "active_days", "visitor_type",
+    "has_converted", "is_high_value", "total_revenue_usd", "total_transactions",
+    "avg_revenue_per_session", "total_pageviews", "unique_pages_visited",
+    "most_visited_page_title", "avg_pages_per_session", "bounce_sessions", "bounce_rate",
+    "total_engagement_sec", "avg_engagement_sec_per_session", "avg_session_number",
+    "preferred_device", "preferred_platform", "acquisition_source", "acquisition_medium",
+    "acquisition_campaign", "country", "city", "browser", "operating_system",
+]
+
+
+def _acquisition_key() -> Column:
+    """Earliest day first, then source, medium and campaign ascending, NULL after values."""
+    fields = []
+    for c in ("event_date", "traffic_source", "traffic_medium", "traffic_campaign"):
+        isnull, value = null_last_key(c)
+        fields += [isnull.alias(f"{c}_isnull"), value.alias(c)]
+    return F.struct(*fields)
+
+
+def session_summary(ev: DataFrame) -> DataFrame:
+    """One row per (visitor, session id), NULL ids as groups, with the measures
+    the profile rolls up and a ``bounced`` flag: exactly one page-view event
+    and net revenue exactly zero."""
+    pv = is_page_view()
+    rev = F.col("purchase_revenue_usd")
+    s = ev.groupBy(VISITOR, "session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(pv).alias("pageviews"),
+        exact_revenue_sum().alias("revenue"),
+        F.max(F.when(rev > 0, 1).otherwise(0)).alias("has_positive_row"),
+        F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("engagement_msec"),
+        F.sum("ga_session_number").alias("session_number_sum"),
+        F.count("ga_session_number").alias("session_number_rows"),
+        F.min("event_date").alias("session_date"),
+        F.max("event_date").alias("last_date"),
+        F.min(_acquisition_key()).alias("acquisition"),
+    )
+    return s.withColumn(
+        "bounced", (F.col("pageviews") == 1) & (F.col("revenue") == 0))
+
+
+def bounced_sessions(ev: DataFrame) -> DataFrame:
+    """Sessions that bounced: exactly one page-view event (copies count twice)
+    and net revenue exactly zero. Other events and engagement do not matter."""
+    return (session_summary(ev).filter("bounced")
+            .select(VISITOR, "session_id", "session_date", F.col("events").alias("total_events")))
+
+
+def visitor_summary(sessions: DataFrame) -> DataFrame:
+    """Sessions rolled up per visitor. ``total_sessions`` counts non-NULL ids
+    only, while the NULL-id group still counts in events and bounces."""
+    return sessions.groupBy(VISITOR).agg(
+        F.min("session_date").alias("first_seen_date"),
+        F.max("last_date").alias("last_seen_date"),
+        F.count("session_id").alias("total_sessions"),
+        F.sum("events").alias("total_events"),
+        F.max("has_positive_row").alias("has_converted"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("pageviews").alias("total_pageviews"),
+        F.count_if("bounced").alias("bounce_sessions"),
+        F.sum("engagement_msec").alias("engagement_msec"),
+        F.sum("session_number_sum").alias("session_number_sum"),
+        F.sum("session_number_rows").alias("session_number_rows"),
+        F.min("acquisition").alias("acquisition"),
+    )
+
+
+def _kind(name: str, value: Column, keep: Column | None = None) -> Column:
+    return F.struct(F.lit(name).alias("kind"), value.cast("string").alias("value"),
+                    (F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))).alias("keep"))
+
+
+def visitor_value_counts(ev: DataFrame) -> DataFrame:
+    """(visitor, kind, value, rows) for the distinct-count and most-frequent measures.
+
+    Kinds: ``day`` (non-NULL dates), ``page`` (non-NULL URLs of page views),
+    ``txn`` (non-NULL transaction ids with positive revenue), ``title`` (page
+    titles of page views, NULL included) and one kind per preference column
+    over all rows, NULL included.
+    """
+    pv = is_page_view()
+    items = [
+        _kind("day", F.col("event_date"), F.col("event_date").isNotNull()),
+        _kind("page", F.col("page_location"), pv & F.col("page_location").isNotNull()),
+        _kind("txn", F.col("transaction_id"),
+              (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
+        _kind("page_title", F.col("page_title"), pv),
+    ] + [_kind(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
+    stacked = ev.select(VISITOR, F.inline(F.filter(F.array(*items), lambda x: x["keep"])))
+    return stacked.groupBy(VISITOR, "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def most_frequent_of(counts: DataFrame, kind: str) -> Column:
+    """Aggregate over ``visitor_value_counts`` rows: the most frequent value of
+    one kind, NULL competing as a value; ties go to the smallest value, NULL last."""
+    rank = F.struct((-F.col("rows")).alias("neg_rows"), F.col("value").isNull().alias("isnull"),
+                    F.col("value").alias("value"))
+    return F.min(F.when(F.col("kind") == kind, rank))["value"]
+
+
+def visitor_value_summary(counts: DataFrame) -> DataFrame:
+    """Distinct counts and most-frequent values per visitor."""
+    kind = F.col("kind")
+    return counts.groupBy(VISITOR).agg(
+        F.count_if(kind == "day").alias("active_days"),
+        F.count_if(kind == "page").alias("unique_pages_visited"),
+        F.count_if(kind == "txn").alias("total_transactions"),
+        *[most_frequent_of(counts, src).alias(out) for out, src in PREFERENCE_COLUMNS],
+    )
+
+
+def latest_event_date(ev: DataFrame) -> DataFrame:
+    """One row: the greatest ``event_date`` of all events."""
+    return ev.agg(F.max("event_date").alias("latest_event_date"))
+
+
+def visitor_profile_base(ev: DataFrame) -> DataFrame:
+    """All 32 profile columns, one row per visitor, the NULL visitor included."""
+    cols = ["user_pseudo_id", "session_id", "event_date", "event_name", "page_title",
+            "page_location", "transaction_id", "purchase_revenue_usd", "engagement_time_msec",
+            "ga_session_number", "traffic_source", "traffic_medium", "traffic_campaign"] + \
+        [src for _, src in PREFERENCE_COLUMNS[1:]]
+    ev = ev.select(*cols)
+    visitors = visitor_summary(session_summary(ev))
+    values = visitor_value_summary(visitor_value_counts(ev)).withColumnRenamed(VISITOR, "_v")
+    latest = latest_event_date(visitors.select(F.col("last_seen_date").alias("event_date")))
+    joined = (visitors
+              .join(values, visitors[VISITOR].eqNullSafe(values["_v"]), "left")
+              .crossJoin(F.broadcast(latest)))
+
+    n = F.col("total_sessions")
+    revenue = F.col("revenue")
+    engagement_sec = F.col("engagement_msec").cast("decimal(24,0)") / F.lit(1000)
+    acq = F.col("acquisition")
+    exprs = {
+        "user_pseudo_id": F.col(VISITOR),
+        "first_seen_date": F.col("first_seen_date"),
+        "last_seen_date": F.col("last_seen_date"),
+        "total_sessions": n.cast("int"),
+        "total_events": F.col("total_events").cast("int"),
+        "days_since_first_visit": days_between("first_seen_date", "last_seen_date"),
+        "days_since_last_visit": days_between("last_seen_date", "latest_event_date"),
+        "active_days": F.col("active_days").cast("int"),
+        "visitor_type": visitor_type(n),
+        "has_converted": F.col("has_converted").cast("smallint"),
+        "is_high_value": F.when(revenue > 0, 1).otherwise(0).cast("smallint"),
+        "total_revenue_usd": to_fixed(revenue, 12, 2),
+        "total_transactions": F.col("total_transactions").cast("int"),
+        "avg_revenue_per_session": per_session(revenue, n, 10, 2),
+        "total_pageviews": F.col("total_pageviews").cast("int"),
+        "unique_pages_visited": F.col("unique_pages_visited").cast("int"),
+        "avg_pages_per_session": per_session(F.col("total_pageviews"), n, 10, 2),
+        "bounce_sessions": F.coalesce(F.col("bounce_sessions"), F.lit(0)).cast("int"),
+        "bounce_rate": per_session(F.col("bounce_sessions"), n, 8, 4),
+        "total_engagement_sec": to_fixed(engagement_sec, 14, 2),
+        "avg_engagement_sec_per_session": per_session(engagement_sec, n, 10, 2),
+        "avg_session_number": to_fixed(
+            F.try_divide(F.col("session_number_sum").cast("decimal(24,0)"),
+                         F.when(F.col("session_number_rows") > 0,
+                                F.col("session_number_rows").cast("decimal(20,0)"))), 8, 2),
+        "acquisition_source": acq["traffic_source"],
+        "acquisition_medium": acq["traffic_medium"],
+        "acquisition_campaign": acq["traffic_campaign"],
+    }
+    for out, _ in PREFERENCE_COLUMNS:
+        exprs[out] = F.col(out)
+    return joined.select(*[exprs[c].alias(c) for c in PROFILE_COLUMNS])
+
+
+def dim_visitor_profile(ev: DataFrame) -> DataFrame:
+    """Behavioural profile, one row per visitor, 32 columns: journey, segment,
+    revenue, navigation, engagement, preferences and acquisition."""
+    return visitor_profile_base(ev)
+
+
+def visitor_journey(ev: DataFrame) -> DataFrame:
+    """First and last dates, sessions, events, spans, recency against the
+    data's latest day, active days and New/Returning."""
+    return visitor_profile_base(ev).select(*JOURNEY_COLUMNS)
+
+
+def visitor_commerce(ev: DataFrame) -> DataFrame:
+    """Conversion and high-value flags, net revenue, transactions and revenue per session."""
+    return visitor_profile_base(ev).select(*COMMERCE_COLUMNS)
+
+
+def visitor_navigation(ev: DataFrame) -> DataFrame:
+    """Page views, distinct pages, pages per session, bounces and bounce rate,
+    engagement and mean session number."""
+    return visitor_profile_base(ev).select(*NAVIGATION_COLUMNS)
+
+
+def visitor_preferences(ev: DataFrame) -> DataFrame:
+    """The most frequent page title, device, platform, country, city, browser
+    and system per visitor, NULL competing as a value."""
+    return visitor_profile_base(ev).select(*PREFERENCES_COLUMNS)
+
+
+def visitor_acquisition(ev: DataFrame) -> DataFrame:
+    """Source, medium and campaign of one event on the visitor's first day."""
+    return visitor_profile_base(ev).select(*ACQUISITION_COLUMNS)
+
+
+def most_frequent_non_null(ev: DataFrame) -> DataFrame:
+    """Per visitor and preference attribute, the most frequent non-NULL value
+    (ties to the smallest); NULL only when the visitor has no non-NULL value.
+
+    Page titles count over page views only; the other attributes over all rows.
+    """
+    pv = is_page_view()
+    items = [F.struct(F.lit("page_title").alias("attribute"),
+                      F.when(pv, F.col("page_title")).alias("value"))]
+    items += [F.struct(F.lit(src).alias("attribute"), F.col(src).alias("value"))
+              for _, src in PREFERENCE_COLUMNS[1:]]
+    stacked = ev.select(VISITOR, F.inline(F.array(*items)))
+    counts = stacked.groupBy(VISITOR, "attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
+    best = F.min(F.struct(F.col("value").isNull().alias("isnull"),
+                          (-F.col("rows")).alias("neg_rows"), F.col("value").alias("value")))
+    return counts.groupBy(VISITOR, "attribute").agg(best["value"].alias("value"))
+

@@ -1,0 +1,3 @@
+-- Columns of the visitor profile for visitor_acquisition.
+SELECT user_pseudo_id, acquisition_source, acquisition_medium, acquisition_campaign
+FROM visitor_profile_rows

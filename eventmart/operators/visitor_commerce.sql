@@ -1,0 +1,3 @@
+-- Columns of the visitor profile for visitor_commerce.
+SELECT user_pseudo_id, has_converted, is_high_value, total_revenue_usd, total_transactions, avg_revenue_per_session
+FROM visitor_profile_rows

@@ -1,0 +1,3 @@
+-- Columns of the visitor profile for visitor_journey.
+SELECT user_pseudo_id, first_seen_date, last_seen_date, total_sessions, total_events, days_since_first_visit, days_since_last_visit, active_days, visitor_type
+FROM visitor_profile_rows

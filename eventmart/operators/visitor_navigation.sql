@@ -1,0 +1,3 @@
+-- Columns of the visitor profile for visitor_navigation.
+SELECT user_pseudo_id, total_pageviews, unique_pages_visited, avg_pages_per_session, bounce_sessions, bounce_rate, total_engagement_sec, avg_engagement_sec_per_session, avg_session_number
+FROM visitor_profile_rows

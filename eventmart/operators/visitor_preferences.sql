@@ -1,0 +1,3 @@
+-- Columns of the visitor profile for visitor_preferences.
+SELECT user_pseudo_id, most_visited_page_title, preferred_device, preferred_platform, country, city, browser, operating_system
+FROM visitor_profile_rows
