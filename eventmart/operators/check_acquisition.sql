@@ -1,0 +1,10 @@
+-- Profile rows whose acquisition triple matches no event on the first date.
+SELECT p.user_pseudo_id, 'acquisition' AS rule
+FROM visitor_profile_rows AS p
+WHERE NOT EXISTS (
+    SELECT 1 FROM curated_events AS e
+    WHERE e.user_pseudo_id IS NOT DISTINCT FROM p.user_pseudo_id
+      AND e.event_date = p.first_seen_date
+      AND e.traffic_source IS NOT DISTINCT FROM p.acquisition_source
+      AND e.traffic_medium IS NOT DISTINCT FROM p.acquisition_medium
+      AND e.traffic_campaign IS NOT DISTINCT FROM p.acquisition_campaign)

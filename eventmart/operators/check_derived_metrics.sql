@@ -1,0 +1,22 @@
+-- Profile rows whose sessions, bounces or ratios do not match their inputs.
+-- Ratios are recomputed in hundredths / ten-thousandths with integer rounding.
+SELECT user_pseudo_id, 'sessions' AS rule FROM visitor_profile_rows
+WHERE NOT coalesce(total_sessions > 0, false)
+UNION ALL
+SELECT user_pseudo_id, 'bounces' FROM visitor_profile_rows
+WHERE NOT coalesce(bounce_sessions <= total_sessions, false)
+UNION ALL
+SELECT user_pseudo_id, 'revenue_ratio' FROM visitor_profile_rows
+WHERE NOT coalesce(CASE WHEN total_sessions <> 0 THEN
+    abs(CAST(avg_revenue_per_session * 100 AS HUGEINT) * total_sessions
+        - CAST(total_revenue_usd * 100 AS HUGEINT)) <= total_sessions END, false)
+UNION ALL
+SELECT user_pseudo_id, 'pages_ratio' FROM visitor_profile_rows
+WHERE NOT coalesce(CASE WHEN total_sessions <> 0 THEN
+    CAST(avg_pages_per_session * 100 AS HUGEINT)
+        = (2 * total_pageviews * 100 + total_sessions) // (2 * total_sessions) END, false)
+UNION ALL
+SELECT user_pseudo_id, 'bounce_ratio' FROM visitor_profile_rows
+WHERE NOT coalesce(CASE WHEN total_sessions <> 0 THEN
+    CAST(bounce_rate * 10000 AS HUGEINT)
+        = (2 * bounce_sessions * 10000 + total_sessions) // (2 * total_sessions) END, false)

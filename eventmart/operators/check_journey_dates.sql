@@ -1,0 +1,9 @@
+-- Profile rows with impossible journey dates, day gaps or active days.
+SELECT user_pseudo_id, 'date_order' AS rule FROM visitor_profile_rows
+WHERE NOT coalesce(first_seen_date <= last_seen_date, false)
+UNION ALL
+SELECT user_pseudo_id, 'day_gaps' FROM visitor_profile_rows
+WHERE NOT coalesce(days_since_first_visit >= 0 AND days_since_last_visit >= 0, false)
+UNION ALL
+SELECT user_pseudo_id, 'active_days' FROM visitor_profile_rows
+WHERE NOT coalesce(active_days >= 1, false)

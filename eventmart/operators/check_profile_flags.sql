@@ -1,0 +1,6 @@
+-- Profile rows with inconsistent high-value or conversion flags.
+SELECT user_pseudo_id, 'is_high_value' AS rule FROM visitor_profile_rows
+WHERE NOT coalesce((is_high_value = 1) = (total_revenue_usd > 0), false)
+UNION ALL
+SELECT user_pseudo_id, 'has_converted' FROM visitor_profile_rows
+WHERE NOT coalesce(has_converted IN (0, 1), false)

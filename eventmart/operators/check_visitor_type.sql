@@ -1,0 +1,7 @@
+-- Profile rows whose visitor type is NULL or disagrees with the session count.
+SELECT user_pseudo_id, 'visitor_type' AS rule
+FROM visitor_profile_rows
+WHERE NOT coalesce(visitor_type IS NOT NULL
+                   AND CASE WHEN visitor_type = 'New' THEN total_sessions = 1
+                            WHEN visitor_type = 'Returning' THEN total_sessions > 1
+                            ELSE true END, false)

@@ -1,0 +1,16 @@
+-- Profile rows and columns breaking the declared layout.
+SELECT user_pseudo_id, column_name FROM (
+    SELECT user_pseudo_id, 'user_pseudo_id' AS column_name FROM visitor_profile_rows
+    WHERE user_pseudo_id IS NULL OR length(user_pseudo_id) > 64
+    UNION ALL SELECT user_pseudo_id, 'visitor_type' FROM visitor_profile_rows WHERE length(visitor_type) > 10
+    UNION ALL SELECT user_pseudo_id, 'most_visited_page_title' FROM visitor_profile_rows WHERE length(most_visited_page_title) > 512
+    UNION ALL SELECT user_pseudo_id, 'preferred_device' FROM visitor_profile_rows WHERE length(preferred_device) > 32
+    UNION ALL SELECT user_pseudo_id, 'preferred_platform' FROM visitor_profile_rows WHERE length(preferred_platform) > 32
+    UNION ALL SELECT user_pseudo_id, 'acquisition_source' FROM visitor_profile_rows WHERE length(acquisition_source) > 256
+    UNION ALL SELECT user_pseudo_id, 'acquisition_medium' FROM visitor_profile_rows WHERE length(acquisition_medium) > 256
+    UNION ALL SELECT user_pseudo_id, 'acquisition_campaign' FROM visitor_profile_rows WHERE length(acquisition_campaign) > 256
+    UNION ALL SELECT user_pseudo_id, 'country' FROM visitor_profile_rows WHERE length(country) > 128
+    UNION ALL SELECT user_pseudo_id, 'city' FROM visitor_profile_rows WHERE length(city) > 128
+    UNION ALL SELECT user_pseudo_id, 'browser' FROM visitor_profile_rows WHERE length(browser) > 128
+    UNION ALL SELECT user_pseudo_id, 'operating_system' FROM visitor_profile_rows WHERE length(operating_system) > 128
+) AS v

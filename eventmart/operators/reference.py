@@ -36,10 +36,18 @@ _SHARED = {
 }
 
 
+# Queries whose curated events come from other raw relations than the tables.
+_RAW_RELATIONS = {
+    "dedupe_raw_events": ("(SELECT DISTINCT * FROM raw_web_events)",
+                          "(SELECT DISTINCT * FROM raw_app_events)"),
+}
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement of the query ``name``."""
     body = _body(name)
-    ctes = [f"curated_events AS (\n{curated_events_sql()}\n)"]
+    web, app = _RAW_RELATIONS.get(name, ("raw_web_events", "raw_app_events"))
+    ctes = [f"curated_events AS (\n{curated_events_sql(web, app)}\n)"]
     for relation, source in _SHARED.items():
         if relation in body:
             ctes.append(f"{relation} AS (\n{_body(source)}\n)")

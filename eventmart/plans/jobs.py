@@ -11,8 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import flatten, marts, profile
-from eventmart.sources.exports import load_exports
+from eventmart.operators import (
+    activity,
+    approx,
+    checks,
+    flatten,
+    identity,
+    inventory,
+    marts,
+    paths,
+    profile,
+    reports,
+)
+from eventmart.sources.exports import (
+    APP_EXPORTS,
+    CURATED_PRIOR,
+    WEB_EXPORTS,
+    load_exports,
+    read_curated,
+    table_path,
+)
 
 
 def events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,3 +102,187 @@ def bounced_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def most_frequent_non_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.most_frequent_non_null(events(spark, source_dir))
+
+
+# Reports over curated events -------------------------------------------------
+
+def channel_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.channel_daily_summary(events(spark, source_dir))
+
+
+def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.campaign_performance(events(spark, source_dir))
+
+
+def geo_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.geo_revenue(events(spark, source_dir))
+
+
+def daily_ecommerce_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_ecommerce_summary(events(spark, source_dir))
+
+
+def refunded_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.refunded_transactions(events(spark, source_dir))
+
+
+def duplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_transactions(events(spark, source_dir))
+
+
+def converted_not_high_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.converted_not_high_value(events(spark, source_dir))
+
+
+def latest_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.latest_lifetime_value(events(spark, source_dir))
+
+
+def hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hourly_event_counts(events(spark, source_dir))
+
+
+def top_pages_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_pages_by_day(events(spark, source_dir))
+
+
+def heavy_visitors_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.heavy_visitors_top(events(spark, source_dir))
+
+
+def daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_active_visitors(events(spark, source_dir))
+
+
+def rolling_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.rolling_active_visitors(events(spark, source_dir))
+
+
+def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.retention_cohorts(events(spark, source_dir))
+
+
+def session_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.session_durations(events(spark, source_dir))
+
+
+def landing_and_exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.landing_and_exit_pages(events(spark, source_dir))
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.page_transitions(events(spark, source_dir))
+
+
+def approx_unique_visitors_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_unique_visitors_by_day(events(spark, source_dir))
+
+
+def approx_page_engagement_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_page_engagement_quantiles(events(spark, source_dir))
+
+
+def approx_fact_daily_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_fact_daily_events(events(spark, source_dir))
+
+
+# Inventory and data quality ---------------------------------------------------
+
+def column_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.column_null_rates(events(spark, source_dir))
+
+
+def stream_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = load_exports(spark, source_dir)
+    return inventory.stream_activity(flatten.curated_events(ex.web, ex.app, ex.streams), ex.streams)
+
+
+def overlap_days_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    prior = read_curated(spark, table_path(source_dir, CURATED_PRIOR))
+    return inventory.overlap_days_report(prior, events(spark, source_dir))
+
+
+def cross_stream_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = load_exports(spark, source_dir)
+    return inventory.cross_stream_visitors(ex.web, ex.app)
+
+
+def event_param_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = load_exports(spark, source_dir)
+    return (inventory.event_param_key_inventory(ex.web, WEB_EXPORTS)
+            .unionByName(inventory.event_param_key_inventory(ex.app, APP_EXPORTS)))
+
+
+def raw_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leaf fields and types of the two exports as their files declare them."""
+    web = spark.read.parquet(table_path(source_dir, WEB_EXPORTS))
+    app = spark.read.parquet(table_path(source_dir, APP_EXPORTS))
+    return inventory.raw_schema_drift(spark, web, app)
+
+
+def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = load_exports(spark, source_dir)
+    return inventory.quarantine_invalid_events(ex.web, ex.app)
+
+
+def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = load_exports(spark, source_dir)
+    return identity.connected_persons(ex.web, ex.app)
+
+
+# Checks on the marts and the profile -----------------------------------------
+
+def _marts(ev: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "dim_users": marts.dim_users(ev),
+        "dim_sessions": marts.dim_sessions(ev),
+        "fact_daily_events": marts.fact_daily_events(ev),
+        "fact_page_performance": marts.fact_page_performance(ev),
+        "dim_visitor_profile": profile.dim_visitor_profile(ev),
+    }
+
+
+MART_KEYS = {
+    "dim_users": marts.DIM_USERS_KEY,
+    "dim_sessions": marts.DIM_SESSIONS_KEY,
+    "fact_daily_events": marts.FACT_DAILY_EVENTS_KEY,
+    "fact_page_performance": marts.FACT_PAGE_PERFORMANCE_KEY,
+    "dim_visitor_profile": marts.PROFILE_KEY,
+}
+
+
+def check_mart_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    built = _marts(events(spark, source_dir))
+    return checks.check_mart_unique_keys({n: (df, MART_KEYS[n]) for n, df in built.items()})
+
+
+def check_visitor_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_visitor_type(dim_visitor_profile(spark, source_dir))
+
+
+def check_profile_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_profile_flags(dim_visitor_profile(spark, source_dir))
+
+
+def check_journey_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_journey_dates(dim_visitor_profile(spark, source_dir))
+
+
+def check_derived_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_derived_metrics(dim_visitor_profile(spark, source_dir))
+
+
+def check_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    ev = events(spark, source_dir)
+    return checks.check_acquisition(profile.dim_visitor_profile(ev), ev)
+
+
+def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.conform_violations(dim_visitor_profile(spark, source_dir))
+
+
+def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    ev = events(spark, source_dir)
+    m = _marts(ev)
+    return checks.reconcile_mart_totals(ev, m["dim_users"], m["dim_sessions"],
+                                        m["fact_daily_events"], m["dim_visitor_profile"])
