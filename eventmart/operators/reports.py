@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from eventmart.functions.aggregates import exact_revenue_sum, sum_or_zero, transactions
 from eventmart.functions.columns import is_page_view
 
-REV = F.col("purchase_revenue_usd")
+def _rev() -> F.Column:
+    return F.col("purchase_revenue_usd")
+
+
 CHANNEL = ["traffic_source", "traffic_medium", "traffic_campaign"]
 
 
@@ -29,7 +32,7 @@ def channel_daily_summary(ev: DataFrame) -> DataFrame:
     return ev.groupBy("event_date", *CHANNEL).agg(
         F.count_distinct("user_pseudo_id").alias("visitors"),
         _sessions_both_known().alias("sessions"),
-        sum_or_zero(REV).cast("double").alias("revenue_usd"),
+        sum_or_zero(_rev()).cast("double").alias("revenue_usd"),
         transactions().alias("transactions"),
     )
 
@@ -42,7 +45,7 @@ def campaign_performance(ev: DataFrame) -> DataFrame:
     conversion is judged on its own rows of that campaign.
     """
     per_session = ev.groupBy(*CHANNEL, "user_pseudo_id", "session_id").agg(
-        sum_or_zero(REV).alias("revenue"))
+        sum_or_zero(_rev()).alias("revenue"))
     known = F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
     return per_session.groupBy(*CHANNEL).agg(
         F.count_distinct("user_pseudo_id").alias("visitors"),
@@ -57,7 +60,7 @@ def geo_revenue(ev: DataFrame) -> DataFrame:
     return ev.groupBy("geo_country", "geo_region", "geo_city").agg(
         F.count_distinct("user_pseudo_id").alias("visitors"),
         F.count(F.lit(1)).alias("events"),
-        sum_or_zero(REV).cast("double").alias("revenue_usd"),
+        sum_or_zero(_rev()).cast("double").alias("revenue_usd"),
         transactions().alias("transactions"),
     )
 
@@ -68,11 +71,11 @@ def daily_ecommerce_summary(ev: DataFrame) -> DataFrame:
     return ev.groupBy("event_date").agg(
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
         F.count_if(F.col("event_name") == "refund").alias("refunds"),
-        F.coalesce(F.sum(F.when(REV > 0, REV)), F.lit(0.0)).alias("gross_revenue"),
-        F.coalesce(-F.sum(F.when(REV < 0, REV)), F.lit(0.0)).alias("refunded"),
-        sum_or_zero(REV).cast("double").alias("net_revenue"),
+        F.coalesce(F.sum(F.when(_rev() > 0, _rev())), F.lit(0.0)).alias("gross_revenue"),
+        F.coalesce(-F.sum(F.when(_rev() < 0, _rev())), F.lit(0.0)).alias("refunded"),
+        sum_or_zero(_rev()).cast("double").alias("net_revenue"),
         transactions().alias("transactions"),
-        F.coalesce(F.sum(F.when(REV > 0, F.col("total_item_quantity"))), F.lit(0))
+        F.coalesce(F.sum(F.when(_rev() > 0, F.col("total_item_quantity"))), F.lit(0))
         .cast("bigint").alias("items"),
     )
 
@@ -81,9 +84,9 @@ def refunded_transactions(ev: DataFrame) -> DataFrame:
     """Transactions with at least one negative-revenue row: purchased,
     refunded and net amounts, whether the refund was full, and visitors."""
     agg = ev.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        F.coalesce(F.sum(F.when(REV > 0, REV)), F.lit(0.0)).alias("purchased"),
-        F.coalesce(-F.sum(F.when(REV < 0, REV)), F.lit(0.0)).alias("refunded"),
-        F.count_if(REV < 0).alias("_refund_rows"),
+        F.coalesce(F.sum(F.when(_rev() > 0, _rev())), F.lit(0.0)).alias("purchased"),
+        F.coalesce(-F.sum(F.when(_rev() < 0, _rev())), F.lit(0.0)).alias("refunded"),
+        F.count_if(_rev() < 0).alias("_refund_rows"),
         F.count_distinct("user_pseudo_id").alias("visitors"),
     )
     net = F.col("purchased") - F.col("refunded")
@@ -95,11 +98,11 @@ def refunded_transactions(ev: DataFrame) -> DataFrame:
 def duplicate_transactions(ev: DataFrame) -> DataFrame:
     """Transactions recorded on two or more positive-revenue rows (such as
     re-delivered purchases), with their rows, visitors and summed revenue."""
-    pos = ev.filter((REV > 0) & F.col("transaction_id").isNotNull())
+    pos = ev.filter((_rev() > 0) & F.col("transaction_id").isNotNull())
     return (pos.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("user_pseudo_id").alias("visitors"),
-        F.sum(REV).alias("revenue"))
+        F.sum(_rev()).alias("revenue"))
         .filter(F.col("rows") >= 2))
 
 
@@ -107,10 +110,10 @@ def converted_not_high_value(ev: DataFrame) -> DataFrame:
     """Visitors with a positive-revenue row whose net revenue is not positive
     (typically after refunds): gross and net revenue."""
     agg = ev.groupBy("user_pseudo_id").agg(
-        F.coalesce(F.sum(F.when(REV > 0, REV)), F.lit(0.0)).alias("gross"),
-        sum_or_zero(REV).cast("double").alias("net"),
+        F.coalesce(F.sum(F.when(_rev() > 0, _rev())), F.lit(0.0)).alias("gross"),
+        sum_or_zero(_rev()).cast("double").alias("net"),
         exact_revenue_sum().alias("_exact_net"),
-        F.count_if(REV > 0).alias("_positive_rows"),
+        F.count_if(_rev() > 0).alias("_positive_rows"),
     )
     return (agg.filter((F.col("_positive_rows") > 0) & ~(F.col("_exact_net") > 0))
             .select("user_pseudo_id", "gross", "net"))

@@ -20,8 +20,8 @@ from eventmart.operators import (
     inventory,
     marts,
     paths,
-    profile,
     reports,
+    visitor_profile,
 )
 from eventmart.sources.exports import (
     APP_EXPORTS,
@@ -73,35 +73,35 @@ def fact_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.dim_visitor_profile(events(spark, source_dir))
+    return visitor_profile.dim_visitor_profile(events(spark, source_dir))
 
 
 def visitor_journey(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.visitor_journey(events(spark, source_dir))
+    return visitor_profile.visitor_journey(events(spark, source_dir))
 
 
 def visitor_commerce(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.visitor_commerce(events(spark, source_dir))
+    return visitor_profile.visitor_commerce(events(spark, source_dir))
 
 
 def visitor_navigation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.visitor_navigation(events(spark, source_dir))
+    return visitor_profile.visitor_navigation(events(spark, source_dir))
 
 
 def visitor_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.visitor_preferences(events(spark, source_dir))
+    return visitor_profile.visitor_preferences(events(spark, source_dir))
 
 
 def visitor_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.visitor_acquisition(events(spark, source_dir))
+    return visitor_profile.visitor_acquisition(events(spark, source_dir))
 
 
 def bounced_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.bounced_sessions(events(spark, source_dir))
+    return visitor_profile.bounced_sessions(events(spark, source_dir))
 
 
 def most_frequent_non_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.most_frequent_non_null(events(spark, source_dir))
+    return visitor_profile.most_frequent_non_null(events(spark, source_dir))
 
 
 # Reports over curated events -------------------------------------------------
@@ -238,7 +238,7 @@ def _marts(ev: DataFrame) -> dict[str, DataFrame]:
         "dim_sessions": marts.dim_sessions(ev),
         "fact_daily_events": marts.fact_daily_events(ev),
         "fact_page_performance": marts.fact_page_performance(ev),
-        "dim_visitor_profile": profile.dim_visitor_profile(ev),
+        "dim_visitor_profile": visitor_profile.dim_visitor_profile(ev),
     }
 
 
@@ -274,7 +274,7 @@ def check_derived_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = events(spark, source_dir)
-    return checks.check_acquisition(profile.dim_visitor_profile(ev), ev)
+    return checks.check_acquisition(visitor_profile.dim_visitor_profile(ev), ev)
 
 
 def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:

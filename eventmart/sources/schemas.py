@@ -10,76 +10,87 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_PARAMS = (
-    "array<struct<key:string, value:struct<string_value:string, int_value:bigint,"
-    " float_value:double, double_value:double>>>"
-)
+S, L, D, B = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
-_COMMON_HEAD = (
-    "event_date string, event_timestamp bigint, event_name string, "
-    f"event_params {_PARAMS}, event_value_in_usd double, "
-    "event_bundle_sequence_id bigint, event_server_timestamp_offset bigint, "
-    "user_id string, user_pseudo_id string, user_first_touch_timestamp bigint, "
-    "user_ltv struct<revenue:double, currency:string>"
-)
 
-_COMMON_TAIL = (
-    "geo struct<continent:string, country:string, region:string, city:string>, "
-    "traffic_source struct<name:string, medium:string, source:string>, "
-    "stream_id string, platform string, "
-    "ecommerce struct<total_item_quantity:bigint, purchase_revenue_in_usd:double, "
-    "transaction_id:string>, is_active_user boolean"
-)
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+_PARAM_VALUE = _struct(("string_value", S), ("int_value", L), ("float_value", D), ("double_value", D))
+_PARAMS = T.ArrayType(_struct(("key", S), ("value", _PARAM_VALUE)))
+
+_HEAD = [
+    ("event_date", S), ("event_timestamp", L), ("event_name", S), ("event_params", _PARAMS),
+    ("event_value_in_usd", D), ("event_bundle_sequence_id", L),
+    ("event_server_timestamp_offset", L), ("user_id", S), ("user_pseudo_id", S),
+    ("user_first_touch_timestamp", L), ("user_ltv", _struct(("revenue", D), ("currency", S))),
+]
+_TAIL = [
+    ("geo", _struct(("continent", S), ("country", S), ("region", S), ("city", S))),
+    ("traffic_source", _struct(("name", S), ("medium", S), ("source", S))),
+    ("stream_id", S), ("platform", S),
+    ("ecommerce", _struct(("total_item_quantity", L), ("purchase_revenue_in_usd", D),
+                          ("transaction_id", S))),
+    ("is_active_user", B),
+]
 
 # Web stream export: device carries browser and host name.
-WEB_EXPORT_DDL = (
-    f"{_COMMON_HEAD}, "
-    "device struct<category:string, operating_system:string, browser:string, "
-    "language:string, web_info:struct<hostname:string>>, "
-    f"{_COMMON_TAIL}"
+WEB_EXPORT_SCHEMA = _struct(
+    *_HEAD,
+    ("device", _struct(("category", S), ("operating_system", S), ("browser", S), ("language", S),
+                       ("web_info", _struct(("hostname", S))))),
+    *_TAIL,
 )
 
 # Mobile app streams export: device carries brand and model, plus app_info.
-APP_EXPORT_DDL = (
-    f"{_COMMON_HEAD}, "
-    "device struct<category:string, mobile_brand_name:string, mobile_model_name:string, "
-    "operating_system:string, operating_system_version:string, language:string, "
-    "is_limited_ad_tracking:string>, "
-    "app_info struct<id:string, version:string, install_source:string>, "
-    f"{_COMMON_TAIL}"
+APP_EXPORT_SCHEMA = _struct(
+    *_HEAD,
+    ("device", _struct(("category", S), ("mobile_brand_name", S), ("mobile_model_name", S),
+                       ("operating_system", S), ("operating_system_version", S), ("language", S),
+                       ("is_limited_ad_tracking", S))),
+    ("app_info", _struct(("id", S), ("version", S), ("install_source", S))),
+    *_TAIL,
 )
 
-DATA_STREAMS_DDL = (
-    "stream_id string, stream_name string, platform string, site_or_app string, "
-    "session_param_key string, time_zone string, created_at timestamp, retired_at timestamp"
+DATA_STREAMS_SCHEMA = _struct(
+    ("stream_id", S), ("stream_name", S), ("platform", S), ("site_or_app", S),
+    ("session_param_key", S), ("time_zone", S), ("created_at", T.TimestampType()),
+    ("retired_at", T.TimestampType()),
 )
 
-# The 33 curated columns, in their stored order.
-CURATED_DDL = (
-    "event_date date, event_timestamp timestamp, event_name string, "
-    "event_value_in_usd double, is_active_user boolean, user_id string, "
-    "user_pseudo_id string, user_first_touch_timestamp timestamp, "
-    "user_ltv_revenue double, user_ltv_currency string, page_title string, "
-    "page_location string, page_referrer string, session_id bigint, "
-    "engagement_time_msec bigint, ga_session_number bigint, device_category string, "
-    "device_os string, device_browser string, device_language string, hostname string, "
-    "geo_country string, geo_region string, geo_city string, geo_continent string, "
-    "traffic_source string, traffic_medium string, traffic_campaign string, "
-    "platform string, stream_id string, purchase_revenue_usd double, "
-    "transaction_id string, total_item_quantity bigint"
-)
+# Simple SQL type names used by the declared layouts below.
+_SIMPLE_TYPES = {
+    "string": S, "bigint": L, "int": T.IntegerType(), "smallint": T.ShortType(), "double": D,
+    "boolean": B, "date": T.DateType(), "timestamp": T.TimestampType(),
+}
 
 
-def ddl_schema(ddl: str) -> T.StructType:
-    """Parse a DDL column list into a StructType."""
-    return T._parse_datatype_string(ddl)
+def type_of(name: str) -> T.DataType:
+    """A Spark type from its simple name, ``decimal(p,s)`` included."""
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
 
 
-WEB_EXPORT_SCHEMA = ddl_schema(WEB_EXPORT_DDL)
-APP_EXPORT_SCHEMA = ddl_schema(APP_EXPORT_DDL)
-DATA_STREAMS_SCHEMA = ddl_schema(DATA_STREAMS_DDL)
-CURATED_SCHEMA = ddl_schema(CURATED_DDL)
-CURATED_COLUMNS = [f.name for f in CURATED_SCHEMA.fields]
+# The 33 curated columns, in their stored order.
+CURATED_LAYOUT = [
+    ("event_date", "date"), ("event_timestamp", "timestamp"), ("event_name", "string"),
+    ("event_value_in_usd", "double"), ("is_active_user", "boolean"), ("user_id", "string"),
+    ("user_pseudo_id", "string"), ("user_first_touch_timestamp", "timestamp"),
+    ("user_ltv_revenue", "double"), ("user_ltv_currency", "string"), ("page_title", "string"),
+    ("page_location", "string"), ("page_referrer", "string"), ("session_id", "bigint"),
+    ("engagement_time_msec", "bigint"), ("ga_session_number", "bigint"),
+    ("device_category", "string"), ("device_os", "string"), ("device_browser", "string"),
+    ("device_language", "string"), ("hostname", "string"), ("geo_country", "string"),
+    ("geo_region", "string"), ("geo_city", "string"), ("geo_continent", "string"),
+    ("traffic_source", "string"), ("traffic_medium", "string"), ("traffic_campaign", "string"),
+    ("platform", "string"), ("stream_id", "string"), ("purchase_revenue_usd", "double"),
+    ("transaction_id", "string"), ("total_item_quantity", "bigint"),
+]
+CURATED_SCHEMA = _struct(*[(c, type_of(t)) for c, t in CURATED_LAYOUT])
+CURATED_COLUMNS = [c for c, _ in CURATED_LAYOUT]
 
 # The analytics view: 24 columns of curated data; session_id as text and
 # ga_session_number as int, the types the marts are defined over.
@@ -148,7 +159,7 @@ PROFILE_LAYOUT = [
     ("operating_system", "string", 128),
 ]
 
-PROFILE_SCHEMA = ddl_schema(", ".join(f"{c} {t}" for c, t, _ in PROFILE_LAYOUT))
+PROFILE_SCHEMA = _struct(*[(c, type_of(t)) for c, t, _ in PROFILE_LAYOUT])
 
 
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
