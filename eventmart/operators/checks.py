@@ -105,11 +105,11 @@ def check_acquisition(profile: DataFrame, ev: DataFrame) -> DataFrame:
             .select(F.col(VISITOR), F.lit("acquisition").alias("rule")))
 
 
-def conform_violations(profile: DataFrame) -> DataFrame:
-    """One row per (profile row, column) breaking the declared layout: a NULL
-    or over-long key, strings over their character limit, and decimals that
-    do not fit their precision."""
-    checks = []
+def layout_violations(profile: DataFrame) -> Column:
+    """Per profile row, the names of the columns breaking the declared layout:
+    a NULL or over-long key, strings over their character limit (characters,
+    not bytes), and decimals that do not fit their precision."""
+    broken = []
     for col, dtype, width in PROFILE_LAYOUT:
         c = F.col(col)
         if col == VISITOR:
@@ -120,9 +120,19 @@ def conform_violations(profile: DataFrame) -> DataFrame:
             bad = c.isNotNull() & c.cast("string").try_cast(dtype).isNull()
         else:
             continue
-        checks.append(F.when(F.coalesce(bad, F.lit(False)), F.lit(col)))
-    return profile.select(VISITOR, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-                          .alias("column_name"))
+        broken.append(F.when(F.coalesce(bad, F.lit(False)), F.lit(col)))
+    return F.filter(F.array(*broken), lambda x: x.isNotNull())
+
+
+def conform_violations(profile: DataFrame) -> DataFrame:
+    """One row per (profile row, column) breaking the declared layout; an
+    empty result means the profile can be stored as it is."""
+    return profile.select(VISITOR, F.explode(layout_violations(profile)).alias("column_name"))
+
+
+def declared_types(profile: DataFrame) -> DataFrame:
+    """The profile in its declared column order and types, without checks."""
+    return profile.select(*[F.col(c).cast(t).alias(c) for c, t, _ in PROFILE_LAYOUT])
 
 
 def conform_to_schema(profile: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ from eventmart.operators import (
     reports,
     visitor_profile,
 )
+from eventmart.plans import pipeline
+from eventmart.plans.runtime import work_dir
 from eventmart.sources.exports import (
     APP_EXPORTS,
     CURATED_PRIOR,
+    DATA_STREAMS,
     WEB_EXPORTS,
     load_exports,
     read_curated,
@@ -286,3 +289,22 @@ def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _marts(ev)
     return checks.reconcile_mart_totals(ev, m["dim_users"], m["dim_sessions"],
                                         m["fact_daily_events"], m["dim_visitor_profile"])
+
+
+# Materializing and publishing the marts ---------------------------------------
+
+def create_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load of the ``analytics`` namespace: one managed table per mart,
+    kept in a fresh folder under the session's checkpoint folder."""
+    location = work_dir(spark, "analytics")
+    return pipeline.create_marts(spark, events(spark, source_dir), "analytics", location)
+
+
+def refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten the exports into curated data, then rebuild and publish the
+    five marts of ``analytics_published`` from it."""
+    root = work_dir(spark, "refresh")
+    curated = pipeline.flatten_raw_to_curated(
+        spark, table_path(source_dir, WEB_EXPORTS), table_path(source_dir, APP_EXPORTS),
+        table_path(source_dir, DATA_STREAMS), f"{root}/curated")
+    return pipeline.refresh_all_marts(spark, curated, "analytics_published", f"{root}/marts")
