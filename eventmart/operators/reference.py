@@ -15,9 +15,10 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "curated_events")
+def available(folder: str | Path | None = None) -> list[str]:
+    """Names of the queries that have reference SQL (in this folder or ``folder``)."""
+    where = Path(folder) if folder else _HERE
+    return sorted(p.stem for p in where.glob("*.sql") if p.stem != "curated_events")
 
 
 def curated_events_sql(web: str = "raw_web_events", app: str = "raw_app_events") -> str:
@@ -25,8 +26,8 @@ def curated_events_sql(web: str = "raw_web_events", app: str = "raw_app_events")
     return (_HERE / "curated_events.sql").read_text().format(web=web, app=app)
 
 
-def _body(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+def _body(name: str, folder: Path | None = None) -> str:
+    return ((folder or _HERE) / f"{name}.sql").read_text().strip().rstrip(";")
 
 
 # Shared relations a query file may read besides the source tables, each
@@ -37,15 +38,17 @@ _SHARED = {
 
 
 # Queries whose curated events come from other raw relations than the tables.
+_DISTINCT_RAW = ("(SELECT DISTINCT * FROM raw_web_events)", "(SELECT DISTINCT * FROM raw_app_events)")
 _RAW_RELATIONS = {
-    "dedupe_raw_events": ("(SELECT DISTINCT * FROM raw_web_events)",
-                          "(SELECT DISTINCT * FROM raw_app_events)"),
+    "dedupe_raw_events": _DISTINCT_RAW,
+    "stream_dedupe_events": _DISTINCT_RAW,
 }
 
 
-def reference_sql(name: str) -> str:
-    """Complete DuckDB statement of the query ``name``."""
-    body = _body(name)
+def reference_sql(name: str, folder: str | Path | None = None) -> str:
+    """Complete DuckDB statement of the query ``name``, read from ``<name>.sql``
+    in this folder or in ``folder``."""
+    body = _body(name, Path(folder) if folder else None)
     web, app = _RAW_RELATIONS.get(name, ("raw_web_events", "raw_app_events"))
     ctes = [f"curated_events AS (\n{curated_events_sql(web, app)}\n)"]
     for relation, source in _SHARED.items():
