@@ -19,6 +19,7 @@ from eventmart.operators import (
     identity,
     inventory,
     marts,
+    models,
     paths,
     reports,
     visitor_profile,
@@ -233,6 +234,20 @@ def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.connected_persons(ex.web, ex.app)
 
 
+# Behavioural models --------------------------------------------------------------
+
+def automated_traffic_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.automated_traffic_detection(events(spark, source_dir))
+
+
+def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.visitor_segments(events(spark, source_dir))
+
+
+def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.conversion_propensity(events(spark, source_dir))
+
+
 # Checks on the marts and the profile -----------------------------------------
 
 def _marts(ev: DataFrame) -> dict[str, DataFrame]:
