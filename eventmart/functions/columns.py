@@ -23,10 +23,15 @@ def extract_param(params: Column | str, key: Column | str, slot: str = "string_v
     the first matching entry leaves that slot empty (a later entry with the
     same key is not consulted). ``key`` may be a column, so the parameter
     name can differ per row, e.g. per export stream.
+
+    The entry is located with ``array_position`` over the array of keys and
+    fetched with ``get``; unlike a lambda ``filter`` these compile into
+    whole-stage generated code.
     """
+    arr = _col(params)
     key_col = F.lit(key) if isinstance(key, str) else key
-    first = F.get(F.filter(_col(params), lambda p: p["key"] == key_col), 0)
-    return first["value"][slot]
+    position = F.array_position(arr["key"], key_col)
+    return F.get(arr, position - F.lit(1))["value"][slot]
 
 
 def parse_event_date(c: Column | str) -> Column:

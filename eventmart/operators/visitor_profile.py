@@ -1,22 +1,25 @@
 """The behavioural visitor profile and its parts.
 
 Plan, chosen so that no visitor's rows are ever gathered in one place (one
-automated visitor can hold a large share of all events):
-
-1. ``session_summary``: one ``groupBy(visitor, session)`` with partial
-   aggregation gives per-session counts, exact revenue, engagement, dates
-   and the session's earliest acquisition triple. Bounces are a flag on it.
-2. ``visitor_summary``: the sessions rolled up per visitor (sums, minima,
-   maxima only).
-3. ``visitor_value_counts``: every event is stacked into (visitor, kind,
-   value) rows, counted with one partially aggregated ``groupBy``. Distinct
-   counts (active days, pages, transactions) are the number of values of a
-   kind, and most-frequent values are the top count of a kind. Both are
-   computed from counts, never from collected sets.
+automated visitor can hold a large share of all events) and events are
+scanned once:
+
+1. Every event becomes one *session record* (kind ``session``, keyed by its
+   session id) plus one *value record* per distinct-count or most-frequent
+   measure (kind ``day``, ``page``, ``txn``, ``page_title``, ``device_category``
+   and so on, keyed by the value).
+2. One ``groupBy(visitor, session, kind, value)`` with map-side partial
+   aggregation turns session records into per-session sums, minima and
+   maxima (bounces are a flag on them) and value records into counts.
+3. One ``groupBy(visitor)`` rolls sessions up and reads distinct counts
+   (the number of values of a kind) and most-frequent values (the top
+   count of a kind) from the value counts. Nothing is collected into sets.
 4. The dataset's latest day is a one-row aggregate joined by broadcast.
 
 Decimal columns are computed in exact decimal arithmetic and rounded half
-away from zero to their declared scale.
+away from zero to their declared scale. The separate parts
+(``session_summary``, ``visitor_value_counts``) remain available for the
+single-purpose queries.
 """
 
 from __future__ import annotations
@@ -76,6 +79,12 @@ PROFILE_COLUMNS = [
 ]
 
 
+_ACQUISITION_TYPE = ("struct<event_date_isnull:boolean,event_date:date,"
+                     "traffic_source_isnull:boolean,traffic_source:string,"
+                     "traffic_medium_isnull:boolean,traffic_medium:string,"
+                     "traffic_campaign_isnull:boolean,traffic_campaign:string>")
+
+
 def _acquisition_key() -> Column:
     """Earliest day first, then source, medium and campaign ascending, NULL after values."""
     fields = []
@@ -182,19 +191,105 @@ def latest_event_date(ev: DataFrame) -> DataFrame:
     return ev.agg(F.max("event_date").alias("latest_event_date"))
 
 
+_PROFILE_INPUTS = ["user_pseudo_id", "session_id", "event_date", "event_name", "page_title",
+                   "page_location", "transaction_id", "purchase_revenue_usd", "engagement_time_msec",
+                   "ga_session_number", "traffic_source", "traffic_medium", "traffic_campaign",
+                   "device_category", "platform", "geo_country", "geo_city", "device_browser",
+                   "device_os"]
+
+
+def _records(ev: DataFrame) -> DataFrame:
+    """Each event as its session record plus its value records (step 1)."""
+    pv = is_page_view()
+    no_acquisition = F.lit(None).cast(_ACQUISITION_TYPE)
+    session_record = F.struct(
+        F.lit("session").alias("kind"), F.col("session_id").alias("session"),
+        F.lit(None).cast("string").alias("value"), no_acquisition.alias("acquisition"),
+        F.lit(True).alias("is_session"))
+    # The acquisition candidate is part of the grouping key, so the large
+    # first aggregation keeps fixed-width buffers only (a hash aggregate).
+    acquisition_record = F.struct(
+        F.lit("acquisition").alias("kind"), F.lit(None).cast("long").alias("session"),
+        F.lit(None).cast("string").alias("value"), _acquisition_key().alias("acquisition"),
+        F.lit(False).alias("is_session"))
+
+    def value_record(kind: str, value: Column, keep: Column | None = None) -> Column:
+        keep = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
+        return F.when(keep, F.struct(F.lit(kind).alias("kind"), F.lit(None).cast("long").alias("session"),
+                                     value.cast("string").alias("value"),
+                                     no_acquisition.alias("acquisition"),
+                                     F.lit(False).alias("is_session")))
+
+    records = [
+        session_record,
+        acquisition_record,
+        value_record("day", F.col("event_date"), F.col("event_date").isNotNull()),
+        value_record("page", F.col("page_location"), pv & F.col("page_location").isNotNull()),
+        value_record("txn", F.col("transaction_id"),
+                     (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
+        value_record("page_title", F.col("page_title"), pv),
+    ] + [value_record(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
+    rec = F.filter(F.array(*records), lambda r: r.isNotNull())
+    return ev.select(*_PROFILE_INPUTS, F.explode(rec).alias("r"))
+
+
+def _per_group(records: DataFrame) -> DataFrame:
+    """Per-session measures and per-value counts in one aggregation (step 2).
+
+    Measures read their inputs only on session records, so each event
+    counts once in them however many value records it also produced.
+    """
+    on_session = F.col("r.is_session")
+    pv = is_page_view()
+    rev = F.col("purchase_revenue_usd")
+    s = lambda c: F.when(on_session, c)
+    grouped = records.groupBy(VISITOR, F.col("r.kind").alias("kind"), F.col("r.session").alias("session"),
+                              F.col("r.value").alias("value"), F.col("r.acquisition").alias("acquisition"))
+    return grouped.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(on_session & pv).alias("pageviews"),
+        exact_revenue_sum(s(rev)).alias("revenue"),
+        F.max(F.when(on_session & (rev > 0), 1).otherwise(0)).alias("has_positive_row"),
+        F.sum(s(F.coalesce(F.col("engagement_time_msec"), F.lit(0)))).alias("engagement_msec"),
+        F.sum(s(F.col("ga_session_number"))).alias("session_number_sum"),
+        F.count(s(F.col("ga_session_number"))).alias("session_number_rows"),
+        F.min(s(F.col("event_date"))).alias("session_date"),
+        F.max(s(F.col("event_date"))).alias("last_date"),
+    )
+
+
+def _per_visitor(groups: DataFrame) -> DataFrame:
+    """Sessions rolled up and value counts read, per visitor (step 3)."""
+    kind = F.col("kind")
+    is_session = kind == "session"
+    sess = lambda c: F.when(is_session, c)
+    bounced = is_session & (F.col("pageviews") == 1) & (F.col("revenue") == 0)
+    return groups.groupBy(VISITOR).agg(
+        F.min(sess(F.col("session_date"))).alias("first_seen_date"),
+        F.max(sess(F.col("last_date"))).alias("last_seen_date"),
+        F.count(sess(F.col("session"))).alias("total_sessions"),
+        F.sum(sess(F.col("rows"))).alias("total_events"),
+        F.max(sess(F.col("has_positive_row"))).alias("has_converted"),
+        F.sum(sess(F.col("revenue"))).alias("revenue"),
+        F.sum(sess(F.col("pageviews"))).alias("total_pageviews"),
+        F.count_if(bounced).alias("bounce_sessions"),
+        F.sum(sess(F.col("engagement_msec"))).alias("engagement_msec"),
+        F.sum(sess(F.col("session_number_sum"))).alias("session_number_sum"),
+        F.sum(sess(F.col("session_number_rows"))).alias("session_number_rows"),
+        F.min(F.when(kind == "acquisition", F.col("acquisition"))).alias("acquisition"),
+        F.count_if(kind == "day").alias("active_days"),
+        F.count_if(kind == "page").alias("unique_pages_visited"),
+        F.count_if(kind == "txn").alias("total_transactions"),
+        *[most_frequent_of(groups, src).alias(out) for out, src in PREFERENCE_COLUMNS],
+    )
+
+
 def visitor_profile_base(ev: DataFrame) -> DataFrame:
     """All 32 profile columns, one row per visitor, the NULL visitor included."""
-    cols = ["user_pseudo_id", "session_id", "event_date", "event_name", "page_title",
-            "page_location", "transaction_id", "purchase_revenue_usd", "engagement_time_msec",
-            "ga_session_number", "traffic_source", "traffic_medium", "traffic_campaign"] + \
-        [src for _, src in PREFERENCE_COLUMNS[1:]]
-    ev = ev.select(*cols)
-    visitors = visitor_summary(session_summary(ev))
-    values = visitor_value_summary(visitor_value_counts(ev)).withColumnRenamed(VISITOR, "_v")
-    latest = latest_event_date(visitors.select(F.col("last_seen_date").alias("event_date")))
-    joined = (visitors
-              .join(values, visitors[VISITOR].eqNullSafe(values["_v"]), "left")
-              .crossJoin(F.broadcast(latest)))
+    visitors = _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS))))
+    # Only event_date is read for the latest day: a light columnar scan.
+    latest = latest_event_date(ev)
+    joined = visitors.crossJoin(F.broadcast(latest))
 
     n = F.col("total_sessions")
     revenue = F.col("revenue")
