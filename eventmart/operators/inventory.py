@@ -73,28 +73,20 @@ def event_param_key_inventory(raw: DataFrame, source: str) -> DataFrame:
     """Per (event name, parameter key) of one export: rows holding the key,
     entries with it, and how many entries fill each value slot.
 
-    Each row's parameter array is summarised in place, one struct per
-    distinct key, with higher-order functions; only those per-row summaries
-    are exploded and summed, so no shuffle carries individual entries.
+    Entries are exploded with their position; an entry counts toward
+    ``events`` when it is the first entry of its key in its row, so each
+    row counts once per key without a per-row shuffle. Everything is a
+    partially aggregated ``groupBy(event_name, key)``.
     """
-    params = F.col("event_params")
-
-    def summary(k):
-        with_key = F.filter(params, lambda p: p["key"].eqNullSafe(k))
-        filled = lambda slot: F.size(F.filter(with_key, lambda p: p["value"][slot].isNotNull()))
-        return F.struct(k.alias("param_key"), F.size(with_key).alias("entries"),
-                        filled("string_value").alias("string_values"),
-                        filled("int_value").alias("int_values"),
-                        filled("double_value").alias("double_values"))
-
-    keys = F.array_distinct(F.transform(params, lambda p: p["key"]))
-    per_row = raw.select("event_name", F.inline(F.transform(keys, summary)))
-    return per_row.groupBy("event_name", "param_key").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("entries").cast("bigint").alias("entries"),
-        F.sum("string_values").cast("bigint").alias("string_values"),
-        F.sum("int_values").cast("bigint").alias("int_values"),
-        F.sum("double_values").cast("bigint").alias("double_values"),
+    entries = raw.select("event_name", F.col("event_params.key").alias("_keys"),
+                         F.posexplode("event_params").alias("_pos", "p"))
+    first_of_key = F.array_position(F.col("_keys"), F.col("p.key")) == F.col("_pos") + 1
+    return entries.groupBy("event_name", F.col("p.key").alias("param_key")).agg(
+        F.count_if(first_of_key).alias("events"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count("p.value.string_value").alias("string_values"),
+        F.count("p.value.int_value").alias("int_values"),
+        F.count("p.value.double_value").alias("double_values"),
     ).select(F.lit(source).alias("source"), "event_name", "param_key", "events", "entries",
              "string_values", "int_values", "double_values")
 
@@ -112,11 +104,11 @@ def raw_schema_drift(spark: SparkSession, web: DataFrame, app: DataFrame) -> Dat
 def _invalid_reasons(raw: DataFrame, source: str) -> DataFrame:
     bad_date = parse_event_date(F.col("event_date")).isNull()
     missing_visitor = F.col("user_pseudo_id").isNull()
-    reasons = F.filter(F.array(F.when(bad_date, F.lit("bad_event_date")),
-                               F.when(missing_visitor, F.lit("missing_visitor"))),
-                       lambda r: r.isNotNull())
-    return raw.select(F.lit(source).alias("source"), "event_timestamp", "event_date",
-                      "user_pseudo_id", F.explode(reasons).alias("reason"))
+    reasons = F.array(F.when(bad_date, F.lit("bad_event_date")),
+                      F.when(missing_visitor, F.lit("missing_visitor")))
+    return (raw.select(F.lit(source).alias("source"), "event_timestamp", "event_date",
+                       "user_pseudo_id", F.explode(reasons).alias("reason"))
+            .filter(F.col("reason").isNotNull()))
 
 
 def quarantine_invalid_events(web: DataFrame, app: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def visitor_value_counts(ev: DataFrame) -> DataFrame:
               (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
         _kind("page_title", F.col("page_title"), pv),
     ] + [_kind(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
-    stacked = ev.select(VISITOR, F.inline(F.filter(F.array(*items), lambda x: x["keep"])))
+    stacked = ev.select(VISITOR, F.inline(F.array(*items))).filter(F.col("keep"))
     return stacked.groupBy(VISITOR, "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -229,8 +229,10 @@ def _records(ev: DataFrame) -> DataFrame:
                      (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
         value_record("page_title", F.col("page_title"), pv),
     ] + [value_record(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
-    rec = F.filter(F.array(*records), lambda r: r.isNotNull())
-    return ev.select(*_PROFILE_INPUTS, F.explode(rec).alias("r"))
+    # Explode first and drop the absent records after: both steps stay in
+    # generated code, unlike a lambda filter over the array.
+    return (ev.select(*_PROFILE_INPUTS, F.explode(F.array(*records)).alias("r"))
+            .filter(F.col("r").isNotNull()))
 
 
 def _per_group(records: DataFrame) -> DataFrame:
