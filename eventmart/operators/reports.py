@@ -182,3 +182,31 @@ def heavy_visitors_top(ev: DataFrame, k: int = 20) -> DataFrame:
     return (top.crossJoin(F.broadcast(total))
             .select(F.row_number().over(w).alias("rank"), "user_pseudo_id", "events",
                     "sessions", "active_days", (F.col("events") / F.col("_total")).alias("share")))
+
+
+FUNNEL_STEPS = [("viewed_item", "view_item"), ("added_to_cart", "add_to_cart"),
+                ("began_checkout", "begin_checkout")]
+
+
+def checkout_funnel(ev: DataFrame) -> DataFrame:
+    """Per session day: sessions (visitor and id known) that viewed an item,
+    added to cart, began checkout and purchased (positive revenue), with
+    the share of item-viewing sessions that purchased.
+
+    Each session is first reduced to one row of step flags and its first
+    day, then sessions are counted per day: two partially aggregated steps.
+    """
+    known = ev.filter(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
+    flags = [F.max(F.when(F.col("event_name") == name, 1).otherwise(0)).alias(out)
+             for out, name in FUNNEL_STEPS]
+    sessions = known.groupBy("user_pseudo_id", "session_id").agg(
+        F.min("event_date").alias("session_date"), *flags,
+        F.max(F.when(_rev() > 0, 1).otherwise(0)).alias("purchased"))
+    steps = [out for out, _ in FUNNEL_STEPS] + ["purchased"]
+    per_day = sessions.groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(s).cast("bigint").alias(s) for s in steps],
+        F.count_if((F.col("viewed_item") == 1) & (F.col("purchased") == 1)).alias("_viewed_and_bought"))
+    return per_day.select(
+        "session_date", "sessions", *steps,
+        F.when(F.col("viewed_item") > 0, F.col("_viewed_and_bought") / F.col("viewed_item"))
+        .alias("view_to_purchase_rate"))

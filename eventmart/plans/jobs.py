@@ -154,6 +154,10 @@ def heavy_visitors_top(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.heavy_visitors_top(events(spark, source_dir))
 
 
+def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.checkout_funnel(events(spark, source_dir))
+
+
 def daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.daily_active_visitors(events(spark, source_dir))
 
