@@ -182,3 +182,33 @@ def test_approximate_quantiles_are_within_five_percent(medium_events):
         assert r.pageviews == views_n
         for est, ex in ((r.p50_msec, p50), (r.p90_msec, p90)):
             assert (est is None and ex is None) or _within(est, ex)
+
+
+def _arrow_leaves(t, prefix=""):
+    import pyarrow as pa
+    out = {}
+    if pa.types.is_struct(t):
+        for f in t:
+            out.update(_arrow_leaves(f.type, f"{prefix}.{f.name}" if prefix else f.name))
+    elif pa.types.is_list(t):
+        out.update(_arrow_leaves(t.value_type, f"{prefix}[]"))
+    else:
+        names = {"string": "string", "large_string": "string", "int64": "bigint", "double": "double",
+                 "bool": "boolean"}
+        out[prefix] = names[str(t)]
+    return out
+
+
+def test_schema_drift_lists_every_leaf_of_both_exports(spark, odd_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    leaves = {}
+    for name in ("raw_web_events", "raw_app_events"):
+        schema = pq.read_schema(f"{odd_dir}/{name}.parquet")
+        leaves[name] = _arrow_leaves(pa.struct(list(schema)))
+    paths = set(leaves["raw_web_events"]) | set(leaves["raw_app_events"])
+    expected = {(p, leaves["raw_web_events"].get(p), leaves["raw_app_events"].get(p)) for p in paths}
+    got = {tuple(r) for r in jobs.raw_schema_drift(spark, odd_dir).collect()}
+    assert got == expected
+    assert ("event_params[].value.int_value", "bigint", "bigint") in got
+    assert ("device.browser", "string", None) in got
