@@ -32,6 +32,17 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.sum(F.coalesce(_col(c), F.lit(0)))
 
 
+def mean(c: Column | str, nulls_as_zero: bool) -> Column:
+    """Mean of a column: NULL read as 0 (engagement), or NULL rows skipped (session number)."""
+    v = _col(c)
+    return F.avg(F.coalesce(v, F.lit(0)) if nulls_as_zero else v)
+
+
+def date_bounds(c: Column | str = "event_date") -> tuple[Column, Column]:
+    """First and last date of a group."""
+    return F.min(_col(c)), F.max(_col(c))
+
+
 def greatest_value(c: Column | str, where: Column | None = None) -> Column:
     """Greatest non-NULL value (binary order for strings), optionally among rows meeting ``where``."""
     v = _col(c)

@@ -76,24 +76,44 @@ def nested_field(df: DataFrame, path: str, dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def nested_columns(df: DataFrame, paths: dict[str, str]) -> dict[str, Column]:
+    """Curated column name → expression reading the nested field ``paths[name]``.
+
+    A path the schema lacks gives a NULL column, so exports with drifted
+    schemas flatten to the same layout.
+    """
+    types = {f.name: f.dataType for f in CURATED_SCHEMA.fields}
+    return {name: nested_field(df, path, types.get(name, T.StringType()))
+            for name, path in paths.items()}
+
+
+def flatten_structs(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Nested fields lifted to top-level columns named by ``paths``' keys."""
+    return df.select(*[c.alias(n) for n, c in nested_columns(df, paths).items()])
+
+
 def session_keys(streams: DataFrame) -> DataFrame:
     """One parameter name per stream: the key that holds that stream's session id."""
     return streams.groupBy("stream_id").agg(F.min("session_param_key").alias(_SESSION_KEY))
 
 
-def flatten_events(raw: DataFrame, streams: DataFrame | None = None) -> DataFrame:
+def flatten_events(raw: DataFrame, streams: DataFrame | None = None,
+                   session_key: str | None = None) -> DataFrame:
     """Flatten one nested export into the curated layout, one row per raw row.
 
     ``streams`` is the stream registry; it decides which parameter carries
     the session id for each ``stream_id`` (``session_id`` when the stream is
-    not registered or no registry is given).
+    not registered or no registry is given). ``session_key`` names that
+    parameter for every row instead, for exports without a registry.
     """
     types = {f.name: f.dataType for f in CURATED_SCHEMA.fields}
-    if streams is not None:
+    if session_key is not None:
+        key = F.lit(session_key)
+    elif streams is not None:
         raw = join_lookup(raw, session_keys(streams), "stream_id", "left")
-        session_key = F.coalesce(F.col(_SESSION_KEY), F.lit(DEFAULT_SESSION_KEY))
+        key = F.coalesce(F.col(_SESSION_KEY), F.lit(DEFAULT_SESSION_KEY))
     else:
-        session_key = F.lit(DEFAULT_SESSION_KEY)
+        key = F.lit(DEFAULT_SESSION_KEY)
 
     has_params = _has_path(raw.schema, "event_params")
     params = F.col("event_params") if has_params else None
@@ -108,12 +128,11 @@ def flatten_events(raw: DataFrame, streams: DataFrame | None = None) -> DataFram
         "event_timestamp": micros_to_timestamp(nested_field(raw, "event_timestamp", T.LongType())),
         "user_first_touch_timestamp": micros_to_timestamp(
             nested_field(raw, "user_first_touch_timestamp", T.LongType())),
-        "session_id": param(session_key, "int_value", T.LongType()),
+        "session_id": param(key, "int_value", T.LongType()),
     }
-    for name, (key, slot) in PARAM_FIELDS.items():
-        exprs[name] = param(key, slot, types[name])
-    for name, path in NESTED_FIELDS.items():
-        exprs[name] = nested_field(raw, path, types[name])
+    for name, (param_key, slot) in PARAM_FIELDS.items():
+        exprs[name] = param(param_key, slot, types[name])
+    exprs.update(nested_columns(raw, NESTED_FIELDS))
     return raw.select(*[exprs[f.name].alias(f.name) for f in CURATED_SCHEMA.fields])
 
 

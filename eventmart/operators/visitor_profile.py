@@ -286,13 +286,17 @@ def _per_visitor(groups: DataFrame) -> DataFrame:
     )
 
 
-def visitor_profile_base(ev: DataFrame) -> DataFrame:
-    """All 32 profile columns, one row per visitor, the NULL visitor included."""
-    visitors = _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS))))
-    # Only event_date is read for the latest day: a light columnar scan.
-    latest = latest_event_date(ev)
-    joined = visitors.crossJoin(F.broadcast(latest))
-
+def profile_columns(visitors: DataFrame) -> DataFrame:
+    """The 32 profile columns from per-visitor intermediate measures.
+
+    ``visitors`` has one row per visitor with: first_seen_date,
+    last_seen_date, latest_event_date, total_sessions, total_events,
+    active_days, has_converted, revenue (exact decimal), total_transactions,
+    total_pageviews, unique_pages_visited, bounce_sessions, engagement_msec,
+    session_number_sum, session_number_rows, acquisition (a struct with
+    traffic_source, traffic_medium, traffic_campaign) and the seven
+    most-frequent columns.
+    """
     n = F.col("total_sessions")
     revenue = F.col("revenue")
     engagement_sec = F.col("engagement_msec").cast("decimal(24,0)") / F.lit(1000)
@@ -316,7 +320,7 @@ def visitor_profile_base(ev: DataFrame) -> DataFrame:
         "unique_pages_visited": F.col("unique_pages_visited").cast("int"),
         "avg_pages_per_session": per_session(F.col("total_pageviews"), n, 10, 2),
         "bounce_sessions": F.coalesce(F.col("bounce_sessions"), F.lit(0)).cast("int"),
-        "bounce_rate": per_session(F.col("bounce_sessions"), n, 8, 4),
+        "bounce_rate": per_session(F.coalesce(F.col("bounce_sessions"), F.lit(0)), n, 8, 4),
         "total_engagement_sec": to_fixed(engagement_sec, 14, 2),
         "avg_engagement_sec_per_session": per_session(engagement_sec, n, 10, 2),
         "avg_session_number": to_fixed(
@@ -329,7 +333,15 @@ def visitor_profile_base(ev: DataFrame) -> DataFrame:
     }
     for out, _ in PREFERENCE_COLUMNS:
         exprs[out] = F.col(out)
-    return joined.select(*[exprs[c].alias(c) for c in PROFILE_COLUMNS])
+    return visitors.select(*[exprs[c].alias(c) for c in PROFILE_COLUMNS])
+
+
+def visitor_profile_base(ev: DataFrame) -> DataFrame:
+    """All 32 profile columns, one row per visitor, the NULL visitor included."""
+    visitors = _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS))))
+    # Only event_date is read for the latest day: a light columnar scan.
+    latest = latest_event_date(ev)
+    return profile_columns(visitors.crossJoin(F.broadcast(latest)))
 
 
 def dim_visitor_profile(ev: DataFrame) -> DataFrame:

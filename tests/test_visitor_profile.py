@@ -231,3 +231,30 @@ def test_empty_input_gives_empty_marts_with_full_schema(spark):
     assert prof.count() == 0 and prof.columns == PROFILE_COLUMNS
     assert marts.dim_users(ev).count() == 0
     assert len(marts.fact_daily_events(ev).columns) == 15
+
+
+def test_composed_profile_equals_fused_profile(spark, odd_dir):
+    from compare import same_rows, spark_rows
+
+    from eventmart.operators.visitor_parts import composed_visitor_profile
+    from eventmart.plans import jobs
+    ev = jobs.events(spark, odd_dir)
+    same_rows(spark_rows(composed_visitor_profile(ev)), spark_rows(dim_visitor_profile(ev)))
+
+
+def test_profile_does_not_depend_on_partitioning(spark):
+    from compare import same_rows, spark_rows
+    ev = curated(spark, THREE_VISITORS * 3)
+    same_rows(spark_rows(dim_visitor_profile(ev.repartition(7))),
+              spark_rows(dim_visitor_profile(ev.coalesce(1))))
+
+
+def test_profile_plan_scans_events_once_and_runs_no_python(spark, small_dir):
+    import re
+
+    from eventmart.plans import jobs
+    plan = jobs.dim_visitor_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("ArrowEvalPython|BatchEvalPython|MapInPandas", plan)
+    # Event scans: one full and one event_date-only per export; two registry scans.
+    assert len(re.findall(r"FileScan parquet", plan)) <= 6
+    assert "SortMergeJoin" not in plan
