@@ -229,8 +229,12 @@ def raw_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    ex = load_exports(spark, source_dir)
-    return inventory.quarantine_invalid_events(ex.web, ex.app)
+    """Failing raw rows with reasons, as written to a quarantine folder while
+    the passing rows are curated (both in a fresh work folder)."""
+    root = work_dir(spark, "quarantine")
+    return pipeline.quarantine_and_curate(
+        spark, table_path(source_dir, WEB_EXPORTS), table_path(source_dir, APP_EXPORTS),
+        table_path(source_dir, DATA_STREAMS), f"{root}/quarantine", f"{root}/curated")
 
 
 def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators import checks, marts, visitor_profile
+from eventmart.operators import checks, inventory, marts, visitor_profile
 from eventmart.operators.flatten import curated_events
 from eventmart.sources import catalog
 from eventmart.sources.exports import (
@@ -62,6 +62,20 @@ def flatten_raw_to_curated(spark: SparkSession, web_root: str, app_root: str,
     return read_curated(spark, curated_path)
 
 
+def quarantine_and_curate(spark: SparkSession, web_root: str, app_root: str, streams_path: str,
+                          quarantine_path: str, curated_path: str) -> DataFrame:
+    """Validate raw rows before curation: rows with an unusable date or no
+    visitor id go to ``quarantine_path`` with their reasons, and only the
+    passing rows are flattened into ``curated_path``. Returns the
+    quarantined rows read back."""
+    web = read_web_exports(spark, web_root)
+    app = read_app_exports(spark, app_root)
+    inventory.quarantine_invalid_events(web, app).write.mode("overwrite").parquet(quarantine_path)
+    write_curated(curated_events(inventory.valid_raw_rows(web), inventory.valid_raw_rows(app),
+                                 read_data_streams(spark, streams_path)), curated_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def register_datasets(spark: SparkSession, database: str, curated_path: str,
                       web_root: str | None = None, app_root: str | None = None) -> None:
     """Register the curated folder as ``<database>.curated_events`` with all

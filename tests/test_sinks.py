@@ -101,3 +101,37 @@ def test_create_marts_saves_tables_with_declared_profile_types(spark, tmp_path):
                       "fact_page_performance": 1, "dim_visitor_profile": 1}
     assert dict(spark.table("first_load.dim_visitor_profile").dtypes)["has_converted"] == "smallint"
     assert os.path.isdir(str(tmp_path / "first_load"))
+
+
+def test_quarantine_diverts_failing_rows_and_curates_the_rest(spark, tmp_path, odd_dir):
+    import re
+
+    import pandas as pd
+
+    from eventmart.sources.exports import APP_EXPORTS, DATA_STREAMS, WEB_EXPORTS, table_path
+    q = str(tmp_path / "quarantine")
+    c = str(tmp_path / "curated")
+    failing = pipeline.quarantine_and_curate(
+        spark, table_path(odd_dir, WEB_EXPORTS), table_path(odd_dir, APP_EXPORTS),
+        table_path(odd_dir, DATA_STREAMS), q, c)
+
+    def real_day(s):
+        if s is None or not re.fullmatch(r"[0-9]{8}", s):
+            return False
+        try:
+            dt.date(int(s[:4]), int(s[4:6]), int(s[6:]))
+            return True
+        except ValueError:
+            return False
+
+    passing = bad_dates = missing = 0
+    for t in (WEB_EXPORTS, APP_EXPORTS):
+        pdf = pd.read_parquet(table_path(odd_dir, t), columns=["event_date", "user_pseudo_id"])
+        ok_day = pdf.event_date.map(lambda s: real_day(s if isinstance(s, str) else None))
+        has_visitor = pdf.user_pseudo_id.notna()
+        passing += int((ok_day & has_visitor).sum())
+        bad_dates += int((~ok_day).sum())
+        missing += int((~has_visitor).sum())
+    assert read_curated(spark, c).count() == passing
+    reasons = {r.reason: r.n for r in failing.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert reasons == {"bad_event_date": bad_dates, "missing_visitor": missing}
