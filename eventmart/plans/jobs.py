@@ -316,18 +316,25 @@ def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Materializing and publishing the marts ---------------------------------------
 
+def _curated_once(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Flatten the exports once into a curated folder and read it back, so
+    the five marts scan flat Parquet instead of re-flattening raw exports."""
+    return pipeline.flatten_raw_to_curated(
+        spark, table_path(source_dir, WEB_EXPORTS), table_path(source_dir, APP_EXPORTS),
+        table_path(source_dir, DATA_STREAMS), f"{root}/curated")
+
+
 def create_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of the ``analytics`` namespace: one managed table per mart,
     kept in a fresh folder under the session's checkpoint folder."""
-    location = work_dir(spark, "analytics")
-    return pipeline.create_marts(spark, events(spark, source_dir), "analytics", location)
+    root = work_dir(spark, "analytics")
+    curated = _curated_once(spark, source_dir, root)
+    return pipeline.create_marts(spark, curated, "analytics", f"{root}/tables")
 
 
 def refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten the exports into curated data, then rebuild and publish the
     five marts of ``analytics_published`` from it."""
     root = work_dir(spark, "refresh")
-    curated = pipeline.flatten_raw_to_curated(
-        spark, table_path(source_dir, WEB_EXPORTS), table_path(source_dir, APP_EXPORTS),
-        table_path(source_dir, DATA_STREAMS), f"{root}/curated")
+    curated = _curated_once(spark, source_dir, root)
     return pipeline.refresh_all_marts(spark, curated, "analytics_published", f"{root}/marts")

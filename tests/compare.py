@@ -14,7 +14,7 @@ SOURCE_TABLES = ["raw_web_events", "raw_app_events", "data_streams", "curated_pr
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Mexico_City'")
     for t in SOURCE_TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
