@@ -61,161 +61,225 @@ def analytics_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per visitor: lifetime dates and span, greatest-value attributes, net revenue
+    (unrounded) and distinct positive-revenue transactions."""
     return marts.dim_users(events(spark, source_dir))
 
 
 def dim_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (visitor, session id): events, distinct pages viewed, greatest-value attributes,
+    engagement, revenue and conversion."""
     return marts.dim_sessions(events(spark, source_dir))
 
 
 def fact_daily_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily event measures by event name, place, device, platform and traffic."""
     return marts.fact_daily_events(events(spark, source_dir))
 
 
 def fact_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page-view measures by day, page title and URL, country, device and source."""
     return marts.fact_page_performance(events(spark, source_dir))
 
 
 def dim_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural profile, one row per visitor, 32 columns: journey, segment, revenue, navigation,
+    engagement, preferences and acquisition."""
     return visitor_profile.dim_visitor_profile(events(spark, source_dir))
 
 
 def visitor_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last dates, sessions, events, spans, recency against the data's latest day, active
+    days and New/Returning."""
     return visitor_profile.visitor_journey(events(spark, source_dir))
 
 
 def visitor_commerce(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion and high-value flags, net revenue, transactions and revenue per session."""
     return visitor_profile.visitor_commerce(events(spark, source_dir))
 
 
 def visitor_navigation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views, distinct pages, pages per session, bounces and bounce rate, engagement and mean
+    session number."""
     return visitor_profile.visitor_navigation(events(spark, source_dir))
 
 
 def visitor_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most frequent page title, device, platform, country, city, browser and system per
+    visitor, NULL competing as a value."""
     return visitor_profile.visitor_preferences(events(spark, source_dir))
 
 
 def visitor_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source, medium and campaign of one event on the visitor's first day."""
     return visitor_profile.visitor_acquisition(events(spark, source_dir))
 
 
 def bounced_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions that bounced: exactly one page-view event (copies count twice) and net revenue
+    exactly zero. Other events and engagement do not matter."""
     return visitor_profile.bounced_sessions(events(spark, source_dir))
 
 
 def most_frequent_non_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visitor and preference attribute, the most frequent non-NULL value (ties to the
+    smallest); NULL only when the visitor has no non-NULL value."""
     return visitor_profile.most_frequent_non_null(events(spark, source_dir))
 
 
 # Reports over curated events -------------------------------------------------
 
 def channel_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and channel (source, medium, campaign): visitors, sessions, net revenue and
+    positive-revenue transactions."""
     return reports.channel_daily_summary(events(spark, source_dir))
 
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source, medium and campaign: visitors, sessions, sessions whose revenue within the
+    campaign is positive, and net revenue."""
     return reports.campaign_performance(events(spark, source_dir))
 
 
 def geo_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, region and city: visitors, events, net revenue and transactions."""
     return reports.geo_revenue(events(spark, source_dir))
 
 
 def daily_ecommerce_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: purchases, refunds, gross, refunded and net revenue, positive-revenue transactions
+    and items sold on them."""
     return reports.daily_ecommerce_summary(events(spark, source_dir))
 
 
 def refunded_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions with at least one negative-revenue row: purchased, refunded and net amounts,
+    whether the refund was full, and visitors."""
     return reports.refunded_transactions(events(spark, source_dir))
 
 
 def duplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions recorded on two or more positive-revenue rows (such as re-delivered purchases),
+    with their rows, visitors and summed revenue."""
     return reports.duplicate_transactions(events(spark, source_dir))
 
 
 def converted_not_high_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors with a positive-revenue row whose net revenue is not positive (typically after
+    refunds): gross and net revenue."""
     return reports.converted_not_high_value(events(spark, source_dir))
 
 
 def latest_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visitor, lifetime value and currency from the latest event carrying one; ties go to the
+    larger value, then the smaller currency (NULL last)."""
     return reports.latest_lifetime_value(events(spark, source_dir))
 
 
 def hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and distinct visitors per UTC hour and event name."""
     return reports.hourly_event_counts(events(spark, source_dir))
 
 
 def top_pages_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the ``k`` most viewed page URLs (ties to the smaller URL)."""
     return reports.top_pages_by_day(events(spark, source_dir))
 
 
 def heavy_visitors_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` visitors with most events, with sessions, active days and their share of all
+    events of known visitors."""
     return reports.heavy_visitors_top(events(spark, source_dir))
 
 
 def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session day: sessions (visitor and id known) that viewed an item, added to cart, began
+    checkout and purchased (positive revenue), with the share of item-viewing sessions that
+    purchased."""
     return reports.checkout_funnel(events(spark, source_dir))
 
 
 def daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: active visitors, those first seen that day, and the rest."""
     return activity.daily_active_visitors(events(spark, source_dir))
 
 
 def rolling_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day present: distinct visitors that day (dau), in the trailing 7 days (wau) and in the
+    trailing 28 days (mau). Days without events still count inside later days' windows."""
     return activity.rolling_active_visitors(events(spark, source_dir))
 
 
 def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly retention: visitors grouped by the Monday of their first active week, counted in each
+    later week (by whole weeks since) they are active."""
     return activity.retention_cohorts(events(spark, source_dir))
 
 
 def session_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (visitor, session id) with a known id and time: first and last event time, duration in
+    whole seconds and event count (copies counted)."""
     return paths.session_durations(events(spark, source_dir))
 
 
 def landing_and_exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session, the URL of its first and of its last page view in time; ties in time go to the
+    smaller URL for both."""
     return paths.landing_and_exit_pages(events(spark, source_dir))
 
 
 def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves from one page view to the next within sessions, counted per (from_page, to_page) over
+    all sessions; rows ordered by time, then URL."""
     return paths.page_transitions(events(spark, source_dir))
 
 
 def approx_unique_visitors_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day (NULL as a group): estimated distinct visitors and distinct (visitor, session)
+    pairs."""
     return approx.approx_unique_visitors_by_day(events(spark, source_dir))
 
 
 def approx_page_engagement_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page URL: exact page views, estimated median and 90th percentile engagement time over
+    the views that report one."""
     return approx.approx_page_engagement_quantiles(events(spark, source_dir))
 
 
 def approx_fact_daily_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily events fact with sketched distinct users and sessions; the other measures stay
+    exact."""
     return approx.approx_fact_daily_events(events(spark, source_dir))
 
 
 # Inventory and data quality ---------------------------------------------------
 
 def column_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per column: rows where it is NULL, and all rows."""
     return inventory.column_null_rates(events(spark, source_dir))
 
 
 def stream_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export stream: registry name, rows, time range and rows stamped after retirement."""
     ex = load_exports(spark, source_dir)
     return inventory.stream_activity(flatten.curated_events(ex.web, ex.app, ex.streams), ex.streams)
 
 
 def overlap_days_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days held both by earlier curated data and by the new exports, with both row counts."""
     prior = read_curated(spark, table_path(source_dir, CURATED_PRIOR))
     return inventory.overlap_days_report(prior, events(spark, source_dir))
 
 
 def cross_stream_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed-in customers seen in both exports, with browser and app-instance counts."""
     ex = load_exports(spark, source_dir)
     return inventory.cross_stream_visitors(ex.web, ex.app)
 
 
 def event_param_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parameter keys per export and event name, with filled value slots."""
     ex = load_exports(spark, source_dir)
     return (inventory.event_param_key_inventory(ex.web, WEB_EXPORTS)
             .unionByName(inventory.event_param_key_inventory(ex.app, APP_EXPORTS)))
@@ -238,6 +302,7 @@ def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browser and app ids grouped into persons through shared signed-in user ids."""
     ex = load_exports(spark, source_dir)
     return identity.connected_persons(ex.web, ex.app)
 
@@ -245,20 +310,27 @@ def identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
 # Behavioural models --------------------------------------------------------------
 
 def automated_traffic_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flag visitors whose behaviour looks automated, with the reasons."""
     return models.automated_traffic_detection(events(spark, source_dir))
 
 
 def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster visitors into ``k`` behavioural segments from profile measures (recency, sessions,
+    events, active days, engagement, revenue, page views)."""
     return models.visitor_segments(events(spark, source_dir))
 
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's chance of a positive-revenue purchase in the next ``horizon_days``, from
+    behaviour up to the data's latest day, by a model trained on past visitors' behaviour before
+    an earlier cutoff and what they did after it."""
     return models.conversion_propensity(events(spark, source_dir))
 
 
 # Checks on the marts and the profile -----------------------------------------
 
 def _marts(ev: DataFrame) -> dict[str, DataFrame]:
+    """The five marts built from one event table."""
     return {
         "dim_users": marts.dim_users(ev),
         "dim_sessions": marts.dim_sessions(ev),
@@ -278,36 +350,46 @@ MART_KEYS = {
 
 
 def check_mart_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and duplicated keys of each mart at its grain."""
     built = _marts(events(spark, source_dir))
     return checks.check_mart_unique_keys({n: (df, MART_KEYS[n]) for n, df in built.items()})
 
 
 def check_visitor_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor type is never NULL; 'New' means one session, 'Returning' more."""
     return checks.check_visitor_type(dim_visitor_profile(spark, source_dir))
 
 
 def check_profile_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High value exactly when stored revenue is positive; conversion is 0 or 1."""
     return checks.check_profile_flags(dim_visitor_profile(spark, source_dir))
 
 
 def check_journey_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First date not after last; day gaps not negative; at least one active day."""
     return checks.check_journey_dates(dim_visitor_profile(spark, source_dir))
 
 
 def check_derived_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions positive; bounces not above sessions; per-session ratios match their stored inputs
+    (revenue within a cent, pages to 2 and bounces to 4 decimals)."""
     return checks.check_derived_metrics(dim_visitor_profile(spark, source_dir))
 
 
 def check_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile rows whose acquisition triple matches no event on the visitor's first day."""
     ev = events(spark, source_dir)
     return checks.check_acquisition(visitor_profile.dim_visitor_profile(ev), ev)
 
 
 def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (profile row, column) breaking the declared layout; an empty result means the
+    profile can be stored as it is."""
     return checks.conform_violations(dim_visitor_profile(spark, source_dir))
 
 
 def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and event totals of the events and of each mart, which must agree."""
     ev = events(spark, source_dir)
     m = _marts(ev)
     return checks.reconcile_mart_totals(ev, m["dim_users"], m["dim_sessions"],
