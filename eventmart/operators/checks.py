@@ -27,6 +27,12 @@ def _report(profile: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return profile.select(VISITOR, F.explode(F.filter(flags, lambda r: r.isNotNull())).alias("rule"))
 
 
+def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values held by more than one row (NULL keys compare equal), with
+    their row counts; empty when the table has one row per key."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+
+
 def unique_key_report(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """One row for a table: its rows and the number of key values held by
     more than one row (NULL keys compare equal)."""
@@ -135,28 +141,30 @@ def declared_types(profile: DataFrame) -> DataFrame:
     return profile.select(*[F.col(c).cast(t).alias(c) for c, t, _ in PROFILE_LAYOUT])
 
 
-def conform_to_schema(profile: DataFrame) -> DataFrame:
-    """The profile in its declared column order and types, failing with a
-    clear error when any row breaks a limit (length, precision or a NULL key).
+def conform_to_schema(df: DataFrame, layout=PROFILE_LAYOUT, key: str = VISITOR) -> DataFrame:
+    """A table in its declared column order and types, failing with a clear
+    error when any row breaks a limit: a NULL or over-long ``key``, or a
+    string longer than its width. ``layout`` lists (column, type, width);
+    the default is the visitor profile's.
 
     Casting to a bounded string type checks nothing in Spark and Parquet
     ignores NOT NULL, so each limit is enforced with ``raise_error``.
     """
     out = []
-    for col, dtype, width in PROFILE_LAYOUT:
+    for col, dtype, width in layout:
         c = F.col(col)
-        if col == VISITOR:
+        if col == key:
             c = F.when(c.isNull() | (F.char_length(c) > width),
                        F.raise_error(F.lit(f"profile column {col} is NULL or longer than {width}"))
                        ).otherwise(c)
         elif width is not None:
             c = F.when(F.char_length(c) > width,
                        F.raise_error(F.concat(F.lit(f"profile column {col} longer than {width} "
-                                                    "characters for visitor "),
-                                              F.coalesce(F.col(VISITOR), F.lit("NULL"))))
+                                                    "characters for key "),
+                                              F.coalesce(F.col(key).cast("string"), F.lit("NULL"))))
                        ).otherwise(c)
         out.append(c.cast(dtype).alias(col))
-    return profile.select(*out)
+    return df.select(*out)
 
 
 def reconcile_mart_totals(ev: DataFrame, users: DataFrame, sessions: DataFrame,

@@ -45,12 +45,12 @@ def campaign_performance(ev: DataFrame) -> DataFrame:
     conversion is judged on its own rows of that campaign.
     """
     per_session = ev.groupBy(*CHANNEL, "user_pseudo_id", "session_id").agg(
-        sum_or_zero(_rev()).alias("revenue"))
+        sum_or_zero(_rev()).alias("revenue"), exact_revenue_sum().alias("net"))
     known = F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
     return per_session.groupBy(*CHANNEL).agg(
         F.count_distinct("user_pseudo_id").alias("visitors"),
         F.count_if(known).alias("sessions"),
-        F.count_if(known & (F.col("revenue") > 0)).alias("converted_sessions"),
+        F.count_if(known & (F.col("net") > 0)).alias("converted_sessions"),
         F.sum("revenue").cast("double").alias("revenue_usd"),
     )
 

@@ -33,6 +33,7 @@ from eventmart.functions.columns import (
     is_page_view,
     null_last_key,
     per_session,
+    revenue_flag,
     to_fixed,
     visitor_type,
 )
@@ -312,7 +313,7 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
         "active_days": F.col("active_days").cast("int"),
         "visitor_type": visitor_type(n),
         "has_converted": F.col("has_converted").cast("smallint"),
-        "is_high_value": F.when(revenue > 0, 1).otherwise(0).cast("smallint"),
+        "is_high_value": revenue_flag(revenue).cast("smallint"),
         "total_revenue_usd": to_fixed(revenue, 12, 2),
         "total_transactions": F.col("total_transactions").cast("int"),
         "avg_revenue_per_session": per_session(revenue, n, 10, 2),

@@ -58,3 +58,12 @@ def test_unique_key_report_counts_duplicated_keys(spark):
     got = checks.check_mart_unique_keys({"ok": (users, ["user_pseudo_id"]),
                                          "bad": (doubled, ["user_pseudo_id"])}).collect()
     assert {(r.mart, r.rows, r.duplicate_keys) for r in got} == {("ok", 3, 0), ("bad", 4, 1)}
+
+
+def test_check_unique_key_lists_duplicated_keys(spark):
+    ev, _ = _profile(spark)
+    users = marts.dim_users(ev)
+    assert checks.check_unique_key(users, ["user_pseudo_id"]).count() == 0
+    doubled = users.unionByName(users.filter("user_pseudo_id = 'user_B'"))
+    assert [(r.user_pseudo_id, r.rows) for r in checks.check_unique_key(doubled, ["user_pseudo_id"]).collect()] \
+        == [("user_B", 2)]
