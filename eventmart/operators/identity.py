@@ -3,11 +3,14 @@ shared signed-in user ids, directly or through chains.
 
 Persons are connected components of the bipartite graph (visitor id) —
 (user id). Each visitor id starts labelled with itself; every round passes
-the smallest label from visitor ids to their user ids and back, until no
-label changes. A round is two partially aggregated ``groupBy(min)`` steps
-and two joins on unique keys, so a user id shared by many browsers is
-pre-aggregated on the map side. Labels are checkpointed every round to cut
-the lineage; the loop stops on convergence, never on a round limit.
+the smallest label from visitor ids to their user ids and back, then
+lets every label jump to its own label's label (pointer jumping), which
+shortens long chains geometrically instead of one hop per round. The loop
+stops when no label changes; at that point every visitor id of a person
+holds the person's smallest id. A round is partially aggregated
+``groupBy(min)`` steps and joins on one-row-per-id tables, so a user id
+shared by many browsers is pre-aggregated on the map side. Labels are
+checkpointed every round to cut the lineage; there is no round limit.
 """
 
 from __future__ import annotations
@@ -47,10 +50,15 @@ def connected_persons(*raws: DataFrame) -> DataFrame:
                       .groupBy("user_id").agg(F.min("label").alias("ulabel")))
         offered = (edges.join(user_label, "user_id")
                    .groupBy("user_pseudo_id").agg(F.min("ulabel").alias("offer")))
-        updated = (labels.join(offered, "user_pseudo_id", "left")
-                   .select("user_pseudo_id",
-                           F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
+        propagated = (labels.join(offered, "user_pseudo_id", "left")
+                      .select("user_pseudo_id", F.col("label").alias("old"),
+                              F.least("label", F.coalesce("offer", "label")).alias("label")))
+        hop = propagated.select(F.col("user_pseudo_id").alias("_id"), F.col("label").alias("_hop"))
+        updated = (propagated.join(hop, propagated["label"] == hop["_id"], "left")
+                   .select("user_pseudo_id", F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                           "old")
+                   .withColumn("changed", F.col("label") < F.col("old"))
+                   .drop("old")
                    .checkpoint())
         labels = updated.select("user_pseudo_id", "label")
         if updated.filter("changed").limit(1).count() == 0:
