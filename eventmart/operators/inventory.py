@@ -6,8 +6,6 @@ raw rows before curation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +119,3 @@ def valid_raw_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that pass validation and go on to curation."""
     return raw.filter(parse_event_date(F.col("event_date")).isNotNull()
                       & F.col("user_pseudo_id").isNotNull())
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

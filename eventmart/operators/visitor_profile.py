@@ -17,9 +17,9 @@ scanned once:
 4. The dataset's latest day is a one-row aggregate joined by broadcast.
 
 Decimal columns are computed in exact decimal arithmetic and rounded half
-away from zero to their declared scale. The separate parts
-(``session_summary``, ``visitor_value_counts``) remain available for the
-single-purpose queries.
+away from zero to their declared scale. ``session_summary`` serves the
+single-purpose bounce query; ``visitor_parts`` composes the same profile
+from reusable blocks.
 """
 
 from __future__ import annotations
@@ -124,69 +124,14 @@ def bounced_sessions(ev: DataFrame) -> DataFrame:
             .select(VISITOR, "session_id", "session_date", F.col("events").alias("total_events")))
 
 
-def visitor_summary(sessions: DataFrame) -> DataFrame:
-    """Sessions rolled up per visitor. ``total_sessions`` counts non-NULL ids
-    only, while the NULL-id group still counts in events and bounces."""
-    return sessions.groupBy(VISITOR).agg(
-        F.min("session_date").alias("first_seen_date"),
-        F.max("last_date").alias("last_seen_date"),
-        F.count("session_id").alias("total_sessions"),
-        F.sum("events").alias("total_events"),
-        F.max("has_positive_row").alias("has_converted"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("pageviews").alias("total_pageviews"),
-        F.count_if("bounced").alias("bounce_sessions"),
-        F.sum("engagement_msec").alias("engagement_msec"),
-        F.sum("session_number_sum").alias("session_number_sum"),
-        F.sum("session_number_rows").alias("session_number_rows"),
-        F.min("acquisition").alias("acquisition"),
-    )
-
-
-def _kind(name: str, value: Column, keep: Column | None = None) -> Column:
-    return F.struct(F.lit(name).alias("kind"), value.cast("string").alias("value"),
-                    (F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))).alias("keep"))
-
-
-def visitor_value_counts(ev: DataFrame) -> DataFrame:
-    """(visitor, kind, value, rows) for the distinct-count and most-frequent measures.
-
-    Kinds: ``day`` (non-NULL dates), ``page`` (non-NULL URLs of page views),
-    ``txn`` (non-NULL transaction ids with positive revenue), ``title`` (page
-    titles of page views, NULL included) and one kind per preference column
-    over all rows, NULL included.
-    """
-    pv = is_page_view()
-    items = [
-        _kind("day", F.col("event_date"), F.col("event_date").isNotNull()),
-        _kind("page", F.col("page_location"), pv & F.col("page_location").isNotNull()),
-        _kind("txn", F.col("transaction_id"),
-              (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
-        _kind("page_title", F.col("page_title"), pv),
-    ] + [_kind(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
-    stacked = ev.select(VISITOR, F.inline(F.array(*items))).filter(F.col("keep"))
-    return stacked.groupBy(VISITOR, "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def most_frequent_of(counts: DataFrame, kind: str) -> Column:
-    """Aggregate over ``visitor_value_counts`` rows: the most frequent value of
+    """Aggregate over value-count rows (visitor, kind, value, rows): the most frequent value of
     one kind, NULL competing as a value; ties go to the smallest value, NULL last."""
     rank = F.struct((-F.col("rows")).alias("neg_rows"), F.col("value").isNull().alias("isnull"),
                     F.col("value").alias("value"))
     return F.min(F.when(F.col("kind") == kind, rank))["value"]
 
 
-def visitor_value_summary(counts: DataFrame) -> DataFrame:
-    """Distinct counts and most-frequent values per visitor."""
-    kind = F.col("kind")
-    return counts.groupBy(VISITOR).agg(
-        F.count_if(kind == "day").alias("active_days"),
-        F.count_if(kind == "page").alias("unique_pages_visited"),
-        F.count_if(kind == "txn").alias("total_transactions"),
-        *[most_frequent_of(counts, src).alias(out) for out, src in PREFERENCE_COLUMNS],
-    )
-
-
 def latest_event_date(ev: DataFrame) -> DataFrame:
     """One row: the greatest ``event_date`` of all events."""
     return ev.agg(F.max("event_date").alias("latest_event_date"))
