@@ -45,7 +45,8 @@ def session_durations(ev: DataFrame) -> DataFrame:
         "events")
 
 
-def _page_views(ev: DataFrame, visitor_known: bool) -> DataFrame:
+def session_page_views(ev: DataFrame, visitor_known: bool) -> DataFrame:
+    """Page views with a known session id, time and URL (and visitor, if asked)."""
     cond = (is_page_view() & F.col("session_id").isNotNull()
             & F.col("event_timestamp").isNotNull() & F.col("page_location").isNotNull())
     if visitor_known:
@@ -56,7 +57,7 @@ def _page_views(ev: DataFrame, visitor_known: bool) -> DataFrame:
 def landing_and_exit_pages(ev: DataFrame) -> DataFrame:
     """Per session, the URL of its first and of its last page view in time;
     ties in time go to the smaller URL for both."""
-    views = _page_views(ev, visitor_known=False)
+    views = session_page_views(ev, visitor_known=False)
     micros = F.unix_micros("event_timestamp")
     agg = views.groupBy(*SESSION).agg(
         F.min(F.struct(micros.alias("t"), F.col("page_location").alias("p"))).alias("first"),
@@ -104,7 +105,7 @@ def _neighbour_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def page_transitions(ev: DataFrame) -> DataFrame:
     """Moves from one page view to the next within sessions, counted per
     (from_page, to_page) over all sessions; rows ordered by time, then URL."""
-    views = _page_views(ev, visitor_known=True).select(
+    views = session_page_views(ev, visitor_known=True).select(
         F.col("user_pseudo_id").alias("v"), F.col("session_id").alias("s"),
         F.unix_micros("event_timestamp").alias("t"), F.col("page_location").alias("p"))
     order = ["v", "s", "t", "p"]

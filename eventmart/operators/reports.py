@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import exact_revenue_sum, sum_or_zero, transactions
 from eventmart.functions.columns import is_page_view
+from eventmart.operators.paths import landing_and_exit_pages, session_page_views
 
 def _rev() -> F.Column:
     return F.col("purchase_revenue_usd")
@@ -210,3 +211,39 @@ def checkout_funnel(ev: DataFrame) -> DataFrame:
         "session_date", "sessions", *steps,
         F.when(F.col("viewed_item") > 0, F.col("_viewed_and_bought") / F.col("viewed_item"))
         .alias("view_to_purchase_rate"))
+
+
+# Host of a URL: the text between "scheme://" and the first "/", "?", "#" or ":".
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
+
+
+def referrer_traffic(ev: DataFrame) -> DataFrame:
+    """Per day and referring host (lower case; NULL when the referrer is
+    absent or not an absolute URL): page views, visitors and sessions."""
+    host = F.lower(F.nullif(F.regexp_extract(F.col("page_referrer"), URL_HOST_PATTERN, 1), F.lit("")))
+    views = ev.filter(is_page_view())
+    return views.groupBy("event_date", host.alias("referrer_host")).agg(
+        F.count(F.lit(1)).alias("pageviews"),
+        F.count_distinct("user_pseudo_id").alias("visitors"),
+        F.count_distinct(F.col("user_pseudo_id"), F.col("session_id")).alias("sessions"))
+
+
+def page_exit_rates(ev: DataFrame) -> DataFrame:
+    """Per page URL: page views in sessions, sessions entering on it,
+    sessions leaving from it, and the exit rate (exits per page view).
+
+    Uses the page views of ``landing_and_exit_pages`` (known session, time
+    and URL); entrances and exits come from its per-session first and last
+    views, so both sides are per-page aggregates joined on the URL.
+    """
+    views = (session_page_views(ev, visitor_known=False).groupBy("page_location")
+             .agg(F.count(F.lit(1)).alias("pageviews")))
+    sessions = landing_and_exit_pages(ev)
+    entrances = sessions.groupBy(F.col("landing_page").alias("page_location")).agg(
+        F.count(F.lit(1)).alias("entrances"))
+    exits = sessions.groupBy(F.col("exit_page").alias("page_location")).agg(
+        F.count(F.lit(1)).alias("exits"))
+    joined = (views.join(entrances, "page_location", "left").join(exits, "page_location", "left")
+              .na.fill(0, ["entrances", "exits"]))
+    return joined.select("page_location", "pageviews", "entrances", "exits",
+                         (F.col("exits") / F.col("pageviews")).alias("exit_rate"))

@@ -200,6 +200,16 @@ def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.checkout_funnel(events(spark, source_dir))
 
 
+def referrer_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and referring host: page views, visitors and sessions."""
+    return reports.referrer_traffic(events(spark, source_dir))
+
+
+def page_exit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page URL: page views in sessions, entrances, exits and exit rate."""
+    return reports.page_exit_rates(events(spark, source_dir))
+
+
 def daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: active visitors, those first seen that day, and the rest."""
     return activity.daily_active_visitors(events(spark, source_dir))
