@@ -18,8 +18,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.plans.pipeline import refresh_all_marts
+from eventmart.plans.runtime import child_names, path_exists
 from eventmart.sources import catalog
 from eventmart.sources.exports import read_curated
 from eventmart.sources.schemas import CURATED_COLUMNS
@@ -58,18 +60,30 @@ def refresh_marts_on_arrival(spark: SparkSession, web_root: str, app_root: str,
 
     The marts are recomputed from all curated data, so after the last
     arrival they equal a batch run over every file, late files included.
+    A scheduled run (``available_now``) may split a backlog into several
+    micro-batches; it appends all of them first and rebuilds the marts once
+    when every file is processed. A long-running query rebuilds after each
+    micro-batch.
     """
     curated_root = os.path.join(work_root, "curated")
     marts_root = os.path.join(work_root, "marts")
     curated_table = f"{database}.curated_events"
     catalog.create_namespace(spark, database)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(curated_root, f"batch={batch_id}")
-        batch.select(*CURATED_COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(folder)
+    marker = os.path.join(work_root, "_published_batch")
+
+    def rebuild(batch_id: int) -> None:
         catalog.register_dataset(spark, curated_table, curated_root)
         ev = spark.table(curated_table).select(*CURATED_COLUMNS)
         refresh_all_marts(spark, ev, database, marts_root, version=f"batch-{batch_id}-{os.urandom(4).hex()}")
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")) \
+            .write.mode("overwrite").parquet(marker)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(curated_root, f"batch={batch_id}")
+        batch.select(*CURATED_COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(folder)
+        if not available_now:
+            rebuild(batch_id)
 
     writer = (curated_stream(spark, web_root, app_root, streams_path).writeStream
               .foreachBatch(per_batch)
@@ -77,4 +91,11 @@ def refresh_marts_on_arrival(spark: SparkSession, web_root: str, app_root: str,
     if not available_now:
         return writer.start()
     run_to_completion(writer.trigger(availableNow=True).start())
+    # Rebuild when curated data holds a batch newer than the last published
+    # one: new files in this run, or an earlier run that failed to publish.
+    batches = [int(n.split("=", 1)[1]) for n in child_names(spark, curated_root)
+               if n.startswith("batch=")]
+    published = spark.read.parquet(marker).first()["batch"] if path_exists(spark, marker) else -1
+    if batches and max(batches) > published:
+        rebuild(max(batches))
     return None
