@@ -6,6 +6,8 @@
 The job reads the source folder (``raw_web_events.parquet``,
 ``raw_app_events.parquet``, ``data_streams.parquet`` and, where needed,
 ``curated_prior.parquet``) and its result replaces the output folder.
+Shuffle partitions, split size and adaptive-execution targets are sized
+from the source folder's bytes unless given at submit time.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from eventmart.plans import jobs
+from eventmart.plans.runtime import apply_unset, input_bytes, scale_settings
 
 
 def available_jobs() -> dict:
@@ -44,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     if not (args.source_dir and args.output):
         parser.error("job, source_dir and output are required")
     spark = SparkSession.builder.appName(f"eventmart-{args.job}").getOrCreate()
+    apply_unset(spark, scale_settings(input_bytes(spark, args.source_dir)))
     found[args.job](spark, args.source_dir).write.mode("overwrite").parquet(args.output)
 
 

@@ -62,6 +62,57 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength()) if fs.exists(hadoop_path) else 0
+
+
+# Target bytes per scan split and per shuffle partition: large enough to keep
+# task overhead small, small enough that a sort or hash table of one partition
+# fits an executor core's share of memory and spills gracefully otherwise.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Nested exports expand several times once flattened and shuffled.
+SHUFFLE_EXPANSION = 3
+
+
+def scale_settings(total_input_bytes: int) -> dict[str, str]:
+    """Session settings sized for an input of ``total_input_bytes``.
+
+    Shuffle partitions start at about one per 256 MB of expanded input
+    (at least 8); adaptive execution then coalesces small partitions and
+    splits skewed ones at run time, so the number only needs to be large
+    enough. Streaming state goes to RocksDB, which keeps large keyed state
+    off the JVM heap.
+    """
+    partitions = max(8, min(200_000, total_input_bytes * SHUFFLE_EXPANSION // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Apply ``settings`` for the keys the application did not set itself
+    (at submit time or in the session); returns what was applied."""
+    given = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in settings.items():
+        if given.contains(key):
+            continue
+        spark.conf.set(key, value)
+        applied[key] = value
+    return applied
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1."""
     return df.limit(rows + 1).count() <= rows

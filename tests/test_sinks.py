@@ -135,3 +135,18 @@ def test_quarantine_diverts_failing_rows_and_curates_the_rest(spark, tmp_path, o
     assert read_curated(spark, c).count() == passing
     reasons = {r.reason: r.n for r in failing.groupBy("reason").agg(F.count("*").alias("n")).collect()}
     assert reasons == {"bad_event_date": bad_dates, "missing_visitor": missing}
+
+
+def test_scale_settings_grow_with_input_and_respect_given_keys(spark):
+    from eventmart.plans.runtime import apply_unset, scale_settings
+    assert int(scale_settings(10 * 1024 * 1024)["spark.sql.shuffle.partitions"]) == 8
+    assert int(scale_settings(100 * 1024 ** 4)["spark.sql.shuffle.partitions"]) > 100_000
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    try:
+        # The test session was built with shuffle partitions given, so only the other key applies.
+        applied = apply_unset(spark, {"spark.sql.shuffle.partitions": "999", key: "128m"})
+        assert applied == {key: "128m"}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        spark.conf.set(key, before)
