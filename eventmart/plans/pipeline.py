@@ -13,6 +13,7 @@ arguments:
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
@@ -77,11 +78,13 @@ def quarantine_and_curate(spark: SparkSession, web_root: str, app_root: str, str
 
 
 def register_datasets(spark: SparkSession, database: str, curated_path: str,
-                      web_root: str | None = None, app_root: str | None = None) -> None:
+                      web_root: str | None = None, app_root: str | None = None,
+                      location: str | None = None) -> None:
     """Register the curated folder as ``<database>.curated_events`` with all
     its day partitions, and the export roots as ``raw_web_events`` and
-    ``raw_app_events``. Running it again picks up day partitions added since."""
-    catalog.create_namespace(spark, database)
+    ``raw_app_events``. Running it again picks up day partitions added since.
+    ``location`` places a new namespace (default: the session's warehouse)."""
+    catalog.create_namespace(spark, database, location)
     catalog.register_dataset(spark, f"{database}.curated_events", curated_path)
     if web_root:
         catalog.register_dataset(spark, f"{database}.raw_web_events", web_root,
@@ -141,7 +144,7 @@ def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str)
 
 
 def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: str,
-                      version: str | None = None) -> DataFrame:
+                      version: str | None = None, location: str | None = None) -> DataFrame:
     """Rebuild the five marts from curated events and publish them together.
 
     All five are written to ``root/version=<version>/<mart>`` first, in
@@ -160,6 +163,6 @@ def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: s
         MART_BUILDERS[name](ev).write.mode("errorifexists").parquet(folder)
         folders[name] = folder
     folders.update(_stage_profile(spark, ev, root, version))
-    catalog.create_namespace(spark, database)
+    catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
     catalog.publish_tables(spark, database, folders)
     return mart_row_counts(spark, database)

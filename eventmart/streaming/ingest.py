@@ -68,7 +68,7 @@ def refresh_marts_on_arrival(spark: SparkSession, web_root: str, app_root: str,
     curated_root = os.path.join(work_root, "curated")
     marts_root = os.path.join(work_root, "marts")
     curated_table = f"{database}.curated_events"
-    catalog.create_namespace(spark, database)
+    catalog.create_namespace(spark, database, os.path.join(work_root, "_namespace"))
 
     marker = os.path.join(work_root, "_published_batch")
 
