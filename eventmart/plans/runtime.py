@@ -118,9 +118,21 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+# Size checks already made in this process: (session, lookup plan, bound) → small?
+_SMALL_LOOKUPS: dict[tuple[int, int, int], bool] = {}
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is proven small."""
-    if has_at_most(lookup, max_broadcast_rows):
+    """Join a lookup table, broadcasting it only when its size is proven small.
+
+    The row count is checked once per session and lookup plan (a lookup is
+    a small registry read the same way by every job), so repeated jobs do not
+    pay for the check again.
+    """
+    key = (id(lookup.sparkSession), lookup.semanticHash(), max_broadcast_rows)
+    if key not in _SMALL_LOOKUPS:
+        _SMALL_LOOKUPS[key] = has_at_most(lookup, max_broadcast_rows)
+    if _SMALL_LOOKUPS[key]:
         return df.join(F.broadcast(lookup), on, how)
     return df.join(lookup, on, how)
