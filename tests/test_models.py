@@ -66,3 +66,18 @@ def test_propensity_scores_every_visitor_with_a_probability(spark, odd_dir):
     rows = out.collect()
     assert len(rows) == visitors
     assert all(0.0 <= r.propensity <= 1.0 for r in rows)
+
+
+def test_reports_can_exclude_the_flagged_visitor(spark):
+    rows = []
+    for v in range(30):
+        rows += _human(f"person{v}", 8, v % 10)
+    # A made-up script for the test.
+    for i in range(500):
+        rows.append(dict(user_pseudo_id="script", session_id=1, event_name="page_view",
+                         event_date=dt.date(2025, 3, 1), page_location=f"https://shop.example/i{i % 30}",
+                         geo_country="(not set)", platform="WEB"))
+    kept = models.without_automated_traffic(curated(spark, rows))
+    visitors = {r.user_pseudo_id for r in kept.select("user_pseudo_id").distinct().collect()}
+    assert "script" not in visitors and len(visitors) == 30
+    assert kept.count() == 30 * 8
