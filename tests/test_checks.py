@@ -67,3 +67,15 @@ def test_check_unique_key_lists_duplicated_keys(spark):
     doubled = users.unionByName(users.filter("user_pseudo_id = 'user_B'"))
     assert [(r.user_pseudo_id, r.rows) for r in checks.check_unique_key(doubled, ["user_pseudo_id"]).collect()] \
         == [("user_B", 2)]
+
+
+def test_mart_totals_reconcile_on_odd_rows(spark, odd_dir):
+    import math
+
+    from eventmart.plans import jobs
+    values = {}
+    for r in jobs.reconcile_mart_totals(spark, odd_dir).collect():
+        values.setdefault(r.measure, []).append(r.value)
+    assert set(values) == {"revenue", "events"} and len(values["revenue"]) == 4 and len(values["events"]) == 4
+    for measure, vals in values.items():
+        assert all(math.isclose(v, vals[0], rel_tol=1e-9, abs_tol=1e-6) for v in vals), (measure, vals)

@@ -77,3 +77,9 @@ def test_flatten_never_shuffles_events(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert set(keys) <= {"stream_id"}
+
+
+def test_session_key_override_reads_another_parameter(spark):
+    web = raw_web(spark, [_web_row([param("sid", None, 42)])])
+    assert flatten_events(web).first().session_id is None
+    assert flatten_events(web, session_key="sid").first().session_id == 42
