@@ -1,0 +1 @@
+"""Column expressions and aggregate measures shared by all jobs."""

@@ -1,0 +1 @@
+"""Declared schemas, readers, curated-data writers and catalog publishing."""

@@ -1,0 +1,2 @@
+"""Structured Streaming: file-arrival ingest, refresh on arrival and
+stateful aggregates with restartable, idempotent outputs."""
