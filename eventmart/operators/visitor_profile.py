@@ -5,9 +5,10 @@ automated visitor can hold a large share of all events) and events are
 scanned once:
 
 1. Every event becomes one *session record* (kind ``session``, keyed by its
-   session id) plus one *value record* per distinct-count or most-frequent
-   measure (kind ``day``, ``page``, ``txn``, ``page_title``, ``device_category``
-   and so on, keyed by the value).
+   session id), one *acquisition record* (keyed by its day and traffic
+   triple, the first-touch candidates) and one *value record* per
+   distinct-count or most-frequent measure (kind ``day``, ``page``, ``txn``,
+   ``page_title``, ``device_category`` and so on, keyed by the value).
 2. One ``groupBy(visitor, session, kind, value)`` with map-side partial
    aggregation turns session records into per-session sums, minima and
    maxima (bounces are a flag on them) and value records into counts.
