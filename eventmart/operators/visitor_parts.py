@@ -46,7 +46,8 @@ def first_touch(ev: DataFrame, key: str, cols: list[str], order_by: list[str]) -
         fields += [isnull.alias(f"_{c}_isnull"), value.alias(f"_{c}")]
     fields += [F.col(c).alias(c) for c in cols]
     best = F.min(F.struct(*fields))
-    return ev.groupBy(key).agg(best.alias("_first")).select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+    picked = [F.col(f"_first.{c}").alias(c) for c in cols]
+    return ev.groupBy(key).agg(best.alias("_first")).select(key, *picked)
 
 
 def _mode(ev: DataFrame, key: str, col: str, where: Column | None, name: str, nulls: bool) -> DataFrame:

@@ -5,7 +5,8 @@ its checkpointed state store and, in update mode, emits the keys a
 micro-batch changed. No watermark is set, because rows may arrive however
 late and must still count under their own day; state therefore grows with
 the number of keys (days × names × streams, sessions, or seen rows). For
-large state, configure the RocksDB state store provider on the session.
+large state use the RocksDB state store provider, which
+``plans.runtime.scale_settings`` selects.
 
 Changed rows go to an idempotent result log (``streaming.results``), read
 back as the latest row per key.
@@ -50,38 +51,40 @@ def approx_unique_visitors(rows: DataFrame) -> DataFrame:
             .agg(F.approx_count_distinct("user_pseudo_id", DISTINCT_RSD).cast("double").alias("visitors")))
 
 
-def _run_logged(agg: DataFrame, result_root: str, checkpoint: str, available_now: bool):
+def _run_logged(agg: DataFrame, result_root: str, checkpoint: str, available_now: bool,
+                processing_time: str | None = None):
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, result_root))
               .option("checkpointLocation", checkpoint))
     if not available_now:
-        return writer.start()
+        return (writer.trigger(processingTime=processing_time) if processing_time else writer).start()
     run_to_completion(writer.trigger(availableNow=True).start())
     return None
 
 
 def maintain_daily_event_counts(spark: SparkSession, web_root: str, app_root: str,
                                 streams_path: str, result_root: str, checkpoint: str,
-                                available_now: bool = True):
+                                available_now: bool = True, processing_time: str | None = None):
     """Keep event counts per day, name and stream up to date as files land."""
     rows = curated_stream(spark, web_root, app_root, streams_path)
-    return _run_logged(daily_event_counts(rows), result_root, checkpoint, available_now)
+    return _run_logged(daily_event_counts(rows), result_root, checkpoint, available_now, processing_time)
 
 
 def maintain_session_totals(spark: SparkSession, web_root: str, app_root: str,
                             streams_path: str, result_root: str, checkpoint: str,
-                            available_now: bool = True):
+                            available_now: bool = True, processing_time: str | None = None):
     """Keep per-session totals up to date; late rows update their session."""
     rows = curated_stream(spark, web_root, app_root, streams_path)
-    return _run_logged(session_totals(rows), result_root, checkpoint, available_now)
+    return _run_logged(session_totals(rows), result_root, checkpoint, available_now, processing_time)
 
 
 def maintain_approx_unique_visitors(spark: SparkSession, web_root: str, app_root: str,
                                     streams_path: str, result_root: str, checkpoint: str,
-                                    available_now: bool = True):
+                                    available_now: bool = True, processing_time: str | None = None):
     """Keep estimated distinct visitors per day and stream up to date."""
     rows = curated_stream(spark, web_root, app_root, streams_path)
-    return _run_logged(approx_unique_visitors(rows), result_root, checkpoint, available_now)
+    return _run_logged(approx_unique_visitors(rows), result_root, checkpoint, available_now,
+                       processing_time)
 
 
 def read_daily_event_counts(spark: SparkSession, result_root: str) -> DataFrame:
@@ -122,13 +125,13 @@ def dedupe_stream(spark: SparkSession, web_root: str, app_root: str, streams_pat
 
 def maintain_deduplicated_events(spark: SparkSession, web_root: str, app_root: str,
                                  streams_path: str, output: str, checkpoint: str,
-                                 available_now: bool = True):
+                                 available_now: bool = True, processing_time: str | None = None):
     """Append each distinct raw row's flattened form once to ``output``; the
     seen-row state survives restarts in the checkpoint."""
     writer = (dedupe_stream(spark, web_root, app_root, streams_path).select(*CURATED_COLUMNS)
               .writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("event_date").outputMode("append"))
     if not available_now:
-        return writer.start(output)
+        return (writer.trigger(processingTime=processing_time) if processing_time else writer).start(output)
     run_to_completion(writer.trigger(availableNow=True).start(output))
     return None

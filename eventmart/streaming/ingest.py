@@ -30,11 +30,14 @@ from eventmart.streaming.sources import curated_stream
 
 
 def ingest_new_export_files(spark: SparkSession, web_root: str, app_root: str, streams_path: str,
-                            curated_path: str, checkpoint: str, available_now: bool = True):
+                            curated_path: str, checkpoint: str, available_now: bool = True,
+                            processing_time: str | None = None):
     """Flatten export files as they land and append them to curated data.
 
     With ``available_now`` the query processes every file present and stops
-    (a scheduled run); otherwise it keeps running and returns the active query.
+    (a scheduled run); otherwise it keeps running, triggered every
+    ``processing_time`` (such as ``"5 minutes"``) if given, and the active
+    query is returned.
     """
     rows = curated_stream(spark, web_root, app_root, streams_path).select(*CURATED_COLUMNS)
     writer = (rows.writeStream.format("parquet")
@@ -42,7 +45,8 @@ def ingest_new_export_files(spark: SparkSession, web_root: str, app_root: str, s
               .partitionBy("event_date")
               .outputMode("append"))
     if not available_now:
-        return writer.start(curated_path)
+        return (writer.trigger(processingTime=processing_time) if processing_time else writer).start(
+            curated_path)
     run_to_completion(writer.trigger(availableNow=True).start(curated_path))
     return None
 
@@ -54,7 +58,7 @@ def read_ingested(spark: SparkSession, curated_path: str) -> DataFrame:
 
 def refresh_marts_on_arrival(spark: SparkSession, web_root: str, app_root: str, streams_path: str,
                              work_root: str, database: str, checkpoint: str,
-                             available_now: bool = True):
+                             available_now: bool = True, processing_time: str | None = None):
     """On each arrival of export files: flatten them into curated data,
     register new day partitions and rebuild and publish all five marts.
 
@@ -89,7 +93,7 @@ def refresh_marts_on_arrival(spark: SparkSession, web_root: str, app_root: str,
               .foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
     if not available_now:
-        return writer.start()
+        return (writer.trigger(processingTime=processing_time) if processing_time else writer).start()
     run_to_completion(writer.trigger(availableNow=True).start())
     # Rebuild when curated data holds a batch newer than the last published
     # one: new files in this run, or an earlier run that failed to publish.
