@@ -18,9 +18,10 @@ Candidates are then verified on their whole sets. A group of thousands of near
 copies would have millions of pairs, so pairs are taken in two steps. First,
 every member of an index entry is compared with the entry's most typical member.
 That joins most groups. Then, within each entry, only pairs that are still in
-different groups are compared; the others can't change any group. An element
-that occurs in one set only can't be shared, so sets with too many of those
-are left out beforehand.
+different groups are compared; the others can't change any group. Before whole
+sets are compared, a sketch rules out most pairs that differ too much: each
+element flips one of ``SKETCH_WORDS * 64`` bits, so the bits in which two sets
+differ are never more than the elements in which they do.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from eventmart.llm.tables import stored
 BAND_GROWTH = 1.5
 # Assumed chance that a set has a given element of an unrelated one.
 SHARED_BY_CHANCE = 0.01
+SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -121,28 +123,25 @@ def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
         index, f"doc_id {kind}, set_key long, n_shingles long, entries array<long>")
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Parity of the elements that fall on each bit."""
+    bits = np.bincount((own % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Whole sets (set_key, size, elements) of the ``wanted`` documents (doc_id, set_key)."""
+    """Whole sets (set_key, size, sketch, elements) of the ``wanted`` documents (doc_id, set_key)."""
     def build(batches):
         for batch in batches:
             sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
+            sketches = pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "size", "elements"])
-
-    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("set_key", "text")
-            .mapInArrow(build, "set_key long, size long, elements binary").dropDuplicates(["set_key"]))
-
-
-def _elements(sets: DataFrame) -> DataFrame:
-    """One row for each element of each set: (set_key, element)."""
-    def spread(batches):
-        for batch in batches:
-            for key, own in zip(batch.column(0), batch.column(1), strict=True):
-                own = np.frombuffer(own.as_py(), np.int64)
-                yield pa.record_batch({"set_key": np.full(len(own), key.as_py(), np.int64), "element": own})
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), sketches,
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "size", "sketch", "elements"])
 
-    return sets.select("set_key", "elements").mapInArrow(spread, "set_key long, element long")
+    # The wanted documents grow with the corpus, so they are never broadcast.
+    return (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("set_key", "text")
+            .mapInArrow(build, "set_key long, size long, sketch array<long>, elements binary").dropDuplicates(["set_key"]))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,9 +161,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def _can_match(size_a, shared_a, size_b, shared_b, percent: int):
-    """Whether sets of these sizes, of whose elements so many occur elsewhere, can be similar."""
-    return F.least(shared_a, shared_b) * (100 + percent) >= percent * (size_a + size_b)
+def _can_match(one: str, other: str, percent: int):
+    """Whether the sketches of two sets differ in no more bits than similar sets of their sizes may."""
+    apart = sum(F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(SKETCH_WORDS))
+    return apart * (100 + percent) <= (F.col(f"{one}.size") + F.col(f"{other}.size")) * (100 - percent)
+
+
+def _candidates(one: DataFrame, other: DataFrame, condition, percent: int) -> DataFrame:
+    """Different pairs (a, b) of the rows of two tables with the same entry that ``condition`` and their sketches admit."""
+    return (one.alias("one").join(other.alias("other"), (F.col("one.entry") == F.col("other.entry")) & condition
+                                  & _can_match("one", "other", percent))
+            .select(F.least("one.set_key", "other.set_key").alias("a"), F.greatest("one.set_key", "other.set_key").alias("b"))
+            .distinct())
 
 
 def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -177,19 +185,12 @@ def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
               .join(indexed.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key"))
     sets = stored(_sets(docs, stored(wanted, "wanted-sets"), width), "sets")
 
-    lone = (_elements(sets).groupBy("element").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("high"))
-            .filter("set_key = high").groupBy("set_key").agg(F.count(F.lit(1)).alias("lone")))
-    sized = stored(sets.select("set_key", "size").join(lone, "set_key", "left")
-                   .select("set_key", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("shared"))
-                   .filter(F.col("shared") * 100 >= F.col("size") * percent), "set-sizes")
+    # A set with few elements of its own shares many entries; it is typical of its group.
+    sized = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("shared")).join(
+        sets.select("set_key", "size", "sketch"), "set_key")
     members = stored(members.join(sized, "set_key"), "index-members")
-
-    typical = members.groupBy("entry").agg(
-        F.min(F.struct((F.col("size") - F.col("shared")).alias("lone"), "set_key", "size", "shared")).alias("hub"))
-    first = (members.join(typical, "entry").filter(F.col("set_key") != F.col("hub.set_key"))
-             .filter(_can_match(F.col("size"), F.col("shared"), F.col("hub.size"), F.col("hub.shared"), percent))
-             .select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b"))
-             .distinct())
+    typical = members.groupBy("entry").agg(F.min(F.struct((-F.col("shared")).alias("less"), "set_key", "size", "sketch")).alias("hub"))
+    first = _candidates(members, typical.select("entry", "hub.*"), F.col("one.set_key") != F.col("other.set_key"), percent)
     first = stored(first, "typical-pairs")
     links = stored(_similar(first, sets, percent), "links")
     groups = components(links)
@@ -199,11 +200,7 @@ def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
     apart = (labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .filter("low < high").select("entry"))
     left = stored(labelled.join(apart, "entry"), "open-entries")
-    one, other = left.alias("one"), left.alias("other")
-    rest = (one.join(other, (F.col("one.entry") == F.col("other.entry")) & (F.col("one.label") < F.col("other.label"))
-                     & _can_match(F.col("one.size"), F.col("one.shared"), F.col("other.size"), F.col("other.shared"), percent))
-            .select(F.least("one.set_key", "other.set_key").alias("a"), F.greatest("one.set_key", "other.set_key").alias("b"))
-            .distinct().join(first, ["a", "b"], "left_anti"))
+    rest = _candidates(left, left, F.col("one.label") < F.col("other.label"), percent).join(first, ["a", "b"], "left_anti")
     more = stored(_similar(rest, sets, percent), "links")
     return groups if more.isEmpty() else components(links.union(more))
 

@@ -69,3 +69,12 @@ def test_rows_without_id_and_empty_table(make_docs):
 
 def test_largest_sets_have_a_band():
     assert jaccard_join.plan_bands(80, 10)[-1].high > 1 << 40
+
+
+def test_sketch_never_overstates_the_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 30, 400, 5000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate((one[size // 7:], rng.integers(0, 1 << 63, size // 9, dtype=np.uint64))))
+        bits = sum(int(x).bit_count() for x in (jaccard_join.sketch(one) ^ jaccard_join.sketch(other)).view(np.uint64))
+        assert bits <= len(np.setxor1d(one, other))
