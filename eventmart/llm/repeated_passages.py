@@ -34,40 +34,50 @@ SPAN = "doc_id long, first_word int, end_word int, other_doc_id long"
 
 def chosen_words(sequences: np.ndarray) -> np.ndarray:
     """Places of the smallest hash of each window, the rightmost of equal ones."""
-    if len(sequences) <= WINDOW:
-        return np.array([len(sequences) - 1 - int(sequences[::-1].argmin())])
-    windows = np.lib.stride_tricks.sliding_window_view(sequences[::-1], WINDOW)
-    first = windows.argmin(axis=1) + np.arange(len(windows))
-    return np.unique(len(sequences) - 1 - first)
-
-
-def suffixes(text: str) -> tuple[np.ndarray, ...]:
-    """Chosen words of a text with their suffixes and what stands before, last word first."""
+    places = np.uint64(0xFFFFFFFF)
+    least = (sequences & ~places) | (places - np.arange(len(sequences), dtype=np.uint64))
+    window, width = min(WINDOW, len(least)), 1
+    while 2 * width <= window:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if window > width:
+        least = np.minimum(least[:width - window], least[window - width:])
+    kept = least[np.concatenate(([True], least[1:] != least[:-1]))]
+    return (places - (kept & places)).astype(np.int64)
+
+
+def suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Chosen words of a text, their suffixes, what stands before them, last word first, and the number of words."""
     words = word_hashes(text)[0]
     if len(words) < PASSAGE:
-        return (np.zeros(0, np.int32), np.zeros((0, 8 + PASSAGE), np.uint8), np.zeros((0, BEFORE), np.uint8))
+        return np.zeros(0, np.int64), np.zeros((0, 8 + PASSAGE), np.uint8), np.zeros((0, BEFORE), np.uint8), len(words)
     sequences = sequence_hashes(words, SEQUENCE)
     places = chosen_words(sequences)
     short = np.concatenate((np.zeros(BEFORE, np.uint8), (words >> np.uint64(56)).astype(np.uint8), np.zeros(PASSAGE, np.uint8)))
-    after = short[places[:, None] + BEFORE + np.arange(PASSAGE)]
-    before = short[places[:, None] + BEFORE - 1 - np.arange(BEFORE)]
+    context = np.lib.stride_tricks.sliding_window_view(short, BEFORE + PASSAGE)[places]
     exact = mix(sequences[places]).astype(">u8").view(np.uint8).reshape(-1, 8)
-    return places.astype(np.int32), np.hstack((exact, after)), before
+    return places, np.hstack((exact, context[:, BEFORE:])), context[:, BEFORE - 1::-1], len(words)
+
+
+def _binaries(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of bytes."""
+    whole = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, whole]).cast(pa.binary())
 
 
 def _suffix_rows(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                places, suffix, before = suffixes(text.as_py())
-                if len(places):
-                    total = len(word_hashes(text.as_py())[0])
-                    yield pa.record_batch({
-                        "doc_id": np.full(len(places), doc_id.as_py(), np.int64), "word": places,
-                        "suffix": pa.array([row.tobytes() for row in suffix], pa.binary()),
-                        "before": pa.array([row.tobytes() for row in before], pa.binary()),
-                        "n_after": np.minimum(total - places, PASSAGE).astype(np.int32),
-                        "n_before": np.minimum(places, BEFORE).astype(np.int32)})
+            found = [suffixes(t.as_py()) for t in batch.column(1)]
+            counts = [len(f[0]) for f in found]
+            places = np.concatenate([f[0] for f in found])
+            totals = np.repeat([f[3] for f in found], counts)
+            yield pa.record_batch({
+                "doc_id": np.repeat(np.asarray(batch.column(0)), counts), "word": places.astype(np.int32),
+                "suffix": _binaries(np.concatenate([f[1] for f in found])),
+                "before": _binaries(np.concatenate([f[2] for f in found])),
+                "n_after": np.minimum(totals - places, PASSAGE).astype(np.int32),
+                "n_before": np.minimum(places, BEFORE).astype(np.int32)})
 
     return docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, SUFFIX)
 
@@ -79,7 +89,10 @@ def _common(rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+    """Binary values of one length as rows of bytes."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.frombuffer(whole.cast(pa.binary(width)).buffers()[1], np.uint8, len(whole) * width,
+                         whole.offset * width).reshape(-1, width)
 
 
 def compare_neighbours(batches):
