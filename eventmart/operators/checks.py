@@ -103,7 +103,7 @@ def check_acquisition(profile: DataFrame, ev: DataFrame) -> DataFrame:
     p = profile.alias("p")
     t = touches.alias("t")
     cond = (F.col(f"p.{VISITOR}").eqNullSafe(F.col(f"t.{VISITOR}"))
-            & (F.col("p.first_seen_date") == F.col("t.event_date"))
+            & F.col("p.first_seen_date").eqNullSafe(F.col("t.event_date"))
             & F.col("p.acquisition_source").eqNullSafe(F.col("t.traffic_source"))
             & F.col("p.acquisition_medium").eqNullSafe(F.col("t.traffic_medium"))
             & F.col("p.acquisition_campaign").eqNullSafe(F.col("t.traffic_campaign")))

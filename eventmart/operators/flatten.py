@@ -8,12 +8,11 @@ stream registry, which is broadcast once its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.columns import extract_param, micros_to_timestamp, parse_event_date
-from eventmart.plans.runtime import join_lookup
 from eventmart.sources.schemas import CURATED_SCHEMA, VIEW_COLUMNS
 
 # Parameter that holds the session id when the stream registry names none.
@@ -110,7 +109,7 @@ def flatten_events(raw: DataFrame, streams: DataFrame | None = None,
     if session_key is not None:
         key = F.lit(session_key)
     elif streams is not None:
-        raw = join_lookup(raw, session_keys(streams), "stream_id", "left")
+        raw = raw.join(session_keys(streams), "stream_id", "left")
         key = F.coalesce(F.col(_SESSION_KEY), F.lit(DEFAULT_SESSION_KEY))
     else:
         key = F.lit(DEFAULT_SESSION_KEY)
@@ -150,6 +149,21 @@ def dedupe_raw_events(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
+# What makes uploads the same event; times are in microseconds.
+EVENT_KEY = ["stream_id", "user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id"]
+
+
+def latest_uploads(raw: DataFrame) -> DataFrame:
+    """One row for each event of an export: the version uploaded last.
+
+    Versions of an event agree in ``EVENT_KEY``, NULL equal to NULL, and differ
+    in the offset between collection and upload. Of versions with the same
+    offset, which are re-deliveries, any one stays.
+    """
+    newest = Window.partitionBy(*EVENT_KEY).orderBy(F.desc_nulls_last("event_server_timestamp_offset"))
+    return raw.withColumn("_upload", F.row_number().over(newest)).filter("_upload = 1").drop("_upload")
+
+
 def analytics_view(curated: DataFrame) -> DataFrame:
     """Curated events as the 24-column analytics relation the marts query.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import parse_event_date
-from eventmart.plans.runtime import join_lookup
 from eventmart.sources.schemas import leaf_paths
 
 
@@ -33,7 +32,7 @@ def stream_activity(ev: DataFrame, streams: DataFrame) -> DataFrame:
     rows stamped after the stream was retired (0 if never retired or unregistered)."""
     registry = streams.groupBy("stream_id").agg(
         F.min("stream_name").alias("stream_name"), F.min("retired_at").alias("retired_at"))
-    tagged = join_lookup(ev.select("stream_id", "event_timestamp"), registry, "stream_id", "left")
+    tagged = ev.select("stream_id", "event_timestamp").join(registry, "stream_id", "left")
     late = F.col("retired_at").isNotNull() & (F.col("event_timestamp") > F.col("retired_at"))
     return tagged.groupBy("stream_id").agg(
         F.first("stream_name", ignorenulls=True).alias("stream_name"),

@@ -2,23 +2,14 @@
 
 Durations and landing/exit pages are per-session aggregates (min/max of
 ordered structs), so they aggregate partially and never hold a session's
-rows together. Page transitions need each view's successor; instead of a
-window partitioned by session, which would put one runaway session into a
-single task, page views are range-partitioned on the full order key
-(visitor, session, time, URL). Range partitions split even one huge session
-over many tasks. Each task pairs neighbouring rows in one pass and reports
-its first and last row, and the few pairs that straddle two partitions are
-stitched from those boundary rows.
+rows together. Page transitions need each view's predecessor. A session is cut
+into spans of time: views are paired within a span, and the last view of a span
+with the first view of the session's next one. So a runaway session is spread
+over as many groups as it has spans.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +17,8 @@ from eventmart.functions.columns import is_page_view
 
 SESSION = ["user_pseudo_id", "session_id"]
 
-# The per-partition pass runs in Python workers; ship its code with the task
-# so executors need not have this package installed.
-register_pickle_by_value(sys.modules[__name__])
+# Length of the spans that a session is cut into.
+SPAN_SECONDS = 600
 
 
 def session_durations(ev: DataFrame) -> DataFrame:
@@ -67,63 +57,17 @@ def landing_and_exit_pages(ev: DataFrame) -> DataFrame:
                       F.col("last.p").alias("exit_page"), "page_views")
 
 
-_PAIR, _FIRST, _LAST = 0, 1, 2
-_PAIR_SCHEMA = ("kind int, part int, user_pseudo_id string, session_id bigint, "
-                "from_page string, to_page string")
-
-
-def _neighbour_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of consecutive rows of one sorted partition within the same
-    session, plus the partition's first and last row."""
-    part = TaskContext.get().partitionId()
-    prev = None
-    first_sent = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if not first_sent:
-            r = pdf.iloc[0]
-            yield pd.DataFrame({"kind": [_FIRST], "part": [part], "user_pseudo_id": [r.v],
-                                "session_id": [r.s], "from_page": [None], "to_page": [r.p]})
-            first_sent = True
-        if prev is not None:
-            pdf = pd.concat([prev, pdf], ignore_index=True)
-        same = (pdf.v.values[1:] == pdf.v.values[:-1]) & (pdf.s.values[1:] == pdf.s.values[:-1])
-        out = pd.DataFrame({
-            "kind": _PAIR, "part": part,
-            "user_pseudo_id": pdf.v.values[1:][same], "session_id": pdf.s.values[1:][same],
-            "from_page": pdf.p.values[:-1][same], "to_page": pdf.p.values[1:][same]})
-        if len(out):
-            yield out
-        prev = pdf.iloc[-1:].reset_index(drop=True)
-    if prev is not None:
-        r = prev.iloc[0]
-        yield pd.DataFrame({"kind": [_LAST], "part": [part], "user_pseudo_id": [r.v],
-                            "session_id": [r.s], "from_page": [r.p], "to_page": [None]})
-
-
-def page_transitions(ev: DataFrame) -> DataFrame:
+def page_transitions(ev: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """Moves from one page view to the next within sessions, counted per
     (from_page, to_page) over all sessions; rows ordered by time, then URL."""
+    span = [*SESSION, "span"]
     views = session_page_views(ev, visitor_known=True).select(
-        F.col("user_pseudo_id").alias("v"), F.col("session_id").alias("s"),
-        F.unix_micros("event_timestamp").alias("t"), F.col("page_location").alias("p"))
-    order = ["v", "s", "t", "p"]
-    sorted_views = views.repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = sorted_views.mapInPandas(_neighbour_pairs, _PAIR_SCHEMA)
-
-    inner = pairs.filter(F.col("kind") == _PAIR).select("from_page", "to_page")
-    # At most two rows per partition: the stitching window sees a bounded input.
-    edges = pairs.filter(F.col("kind") != _PAIR)
-    w = Window.orderBy("part", "kind")
-    stitched = (edges
-                .withColumn("prev_v", F.lag("user_pseudo_id").over(w))
-                .withColumn("prev_s", F.lag("session_id").over(w))
-                .withColumn("prev_p", F.lag("from_page").over(w))
-                .withColumn("prev_kind", F.lag("kind").over(w))
-                .filter((F.col("kind") == _FIRST) & (F.col("prev_kind") == _LAST)
-                        & (F.col("prev_v") == F.col("user_pseudo_id"))
-                        & (F.col("prev_s") == F.col("session_id")))
-                .select(F.col("prev_p").alias("from_page"), "to_page"))
-    return (inner.unionByName(stitched)
-            .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
+        *SESSION, F.unix_micros("event_timestamp").alias("time"), F.col("page_location").alias("page")).withColumn(
+        "span", F.floor(F.col("time") / (span_seconds * 1_000_000)))
+    within = views.withColumn("from_page", F.lag("page").over(Window.partitionBy(*span).orderBy("time", "page")))
+    view = F.struct("time", "page")
+    ends = views.groupBy(*span).agg(F.min(view)["page"].alias("page"), F.max(view)["page"].alias("last"))
+    between = ends.withColumn("from_page", F.lag("last").over(Window.partitionBy(*SESSION).orderBy("span")))
+    moves = within.select("from_page", "page").unionAll(between.select("from_page", "page"))
+    return (moves.filter("from_page is not null")
+            .groupBy("from_page", F.col("page").alias("to_page")).agg(F.count(F.lit(1)).alias("transitions")))

@@ -233,6 +233,10 @@ def _per_visitor(groups: DataFrame) -> DataFrame:
     )
 
 
+# Digits of a measure before its declared precision is checked.
+WIDE = 30
+
+
 def profile_columns(visitors: DataFrame) -> DataFrame:
     """The 32 profile columns from per-visitor intermediate measures.
 
@@ -242,7 +246,8 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
     total_pageviews, unique_pages_visited, bounce_sessions, engagement_msec,
     session_number_sum, session_number_rows, acquisition (a struct with
     traffic_source, traffic_medium, traffic_campaign) and the seven
-    most-frequent columns.
+    most-frequent columns. Decimals are rounded to their declared scale but
+    keep room for any value; the layout check reports those that don't fit.
     """
     n = F.col("total_sessions")
     revenue = F.col("revenue")
@@ -260,20 +265,20 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
         "visitor_type": visitor_type(n),
         "has_converted": F.col("has_converted").cast("smallint"),
         "is_high_value": revenue_flag(revenue).cast("smallint"),
-        "total_revenue_usd": to_fixed(revenue, 12, 2),
+        "total_revenue_usd": to_fixed(revenue, WIDE, 2),
         "total_transactions": F.col("total_transactions").cast("int"),
-        "avg_revenue_per_session": per_session(revenue, n, 10, 2),
+        "avg_revenue_per_session": per_session(revenue, n, WIDE, 2),
         "total_pageviews": F.col("total_pageviews").cast("int"),
         "unique_pages_visited": F.col("unique_pages_visited").cast("int"),
-        "avg_pages_per_session": per_session(F.col("total_pageviews"), n, 10, 2),
+        "avg_pages_per_session": per_session(F.col("total_pageviews"), n, WIDE, 2),
         "bounce_sessions": F.coalesce(F.col("bounce_sessions"), F.lit(0)).cast("int"),
-        "bounce_rate": per_session(F.coalesce(F.col("bounce_sessions"), F.lit(0)), n, 8, 4),
-        "total_engagement_sec": to_fixed(engagement_sec, 14, 2),
-        "avg_engagement_sec_per_session": per_session(engagement_sec, n, 10, 2),
+        "bounce_rate": per_session(F.coalesce(F.col("bounce_sessions"), F.lit(0)), n, WIDE, 4),
+        "total_engagement_sec": to_fixed(engagement_sec, WIDE, 2),
+        "avg_engagement_sec_per_session": per_session(engagement_sec, n, WIDE, 2),
         "avg_session_number": to_fixed(
             F.try_divide(F.col("session_number_sum").cast("decimal(24,0)"),
                          F.when(F.col("session_number_rows") > 0,
-                                F.col("session_number_rows").cast("decimal(20,0)"))), 8, 2),
+                                F.col("session_number_rows").cast("decimal(20,0)"))), WIDE, 2),
         "acquisition_source": acq["traffic_source"],
         "acquisition_medium": acq["traffic_medium"],
         "acquisition_campaign": acq["traffic_campaign"],

@@ -121,8 +121,7 @@ def create_marts(spark: SparkSession, ev: DataFrame, database: str,
 
 def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str) -> dict[str, str]:
     """Write the profile in two parts: the rows that fit the declared layout,
-    stored with their declared types, and the rejected rows with the columns
-    they break. The profile is computed once: it is staged with a per-row
+    stored with their declared types, and the rejected rows, kept whole. The profile is computed once: it is staged with a per-row
     list of broken columns and both parts are read from that staging copy.
 
     The stored part passes through ``conform_to_schema`` as well, so a row
@@ -137,8 +136,7 @@ def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str)
     rejects_path = catalog.version_folder(root, version, PROFILE_REJECTS)
     checks.conform_to_schema(checked.filter(F.size("_broken") == 0).drop("_broken")) \
         .write.mode("errorifexists").parquet(stored_path)
-    checked.filter(F.size("_broken") > 0).select(
-        "user_pseudo_id", F.explode("_broken").alias("column_name")) \
+    checked.filter(F.size("_broken") > 0).drop("_broken") \
         .write.mode("errorifexists").parquet(rejects_path)
     return {"dim_visitor_profile": stored_path, PROFILE_REJECTS: rejects_path}
 
@@ -150,8 +148,7 @@ def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: s
     All five are written to ``root/version=<version>/<mart>`` first, in
     order. The profile is validated against its declared layout: rows that
     do not fit (such as the NULL visitor, whose key cannot be stored) are
-    diverted to ``dim_visitor_profile_rejects`` with the columns they break,
-    and only fitting rows are stored. Publication happens only after every
+    kept whole in ``dim_visitor_profile_rejects``, and only fitting rows are stored. Publication happens only after every
     build succeeded, so a failure at any step leaves the previously
     published marts readable and unchanged. Returns row counts of the
     published marts.

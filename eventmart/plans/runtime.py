@@ -1,5 +1,5 @@
-"""Session-level helpers: where jobs keep their working data, and
-size-checked broadcasting.
+"""Session-level helpers: where jobs keep their working data, and settings
+sized for an input.
 """
 
 from __future__ import annotations
@@ -8,20 +8,15 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A lookup side is broadcast only when it is proven to hold at most this many
-# rows; beyond it the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It is read from the session. Only when the session has none (a local run
-    or a test) is a fresh folder created and set, so that lineage can still
-    be cut with ``checkpoint()``.
+    It is read from the session. Only a local session may have none; it then
+    gets a fresh folder. On a cluster each machine would write to its own disk,
+    so a missing folder is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="eventmart-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -74,6 +71,8 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 # task overhead small, small enough that a sort or hash table of one partition
 # fits an executor core's share of memory and spills gracefully otherwise.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Nested exports expand several times once flattened and shuffled.
 SHUFFLE_EXPANSION = 3
 
@@ -87,7 +86,7 @@ def scale_settings(total_input_bytes: int) -> dict[str, str]:
     enough. Streaming state goes to RocksDB, which keeps large keyed state
     off the JVM heap.
     """
-    partitions = max(8, min(200_000, total_input_bytes * SHUFFLE_EXPANSION // TARGET_PARTITION_BYTES))
+    partitions = max(8, total_input_bytes * SHUFFLE_EXPANSION // TARGET_PARTITION_BYTES)
     return {
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -95,8 +94,7 @@ def scale_settings(total_input_bytes: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: DISK_STATE,
     }
 
 
@@ -113,26 +111,6 @@ def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]
     return applied
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-# Size checks already made in this process: (session, lookup plan, bound) → small?
-_SMALL_LOOKUPS: dict[tuple[int, int, int], bool] = {}
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is proven small.
-
-    The row count is checked once per session and lookup plan (a lookup is
-    a small registry read the same way by every job), so repeated jobs do not
-    pay for the check again.
-    """
-    key = (id(lookup.sparkSession), lookup.semanticHash(), max_broadcast_rows)
-    if key not in _SMALL_LOOKUPS:
-        _SMALL_LOOKUPS[key] = has_at_most(lookup, max_broadcast_rows)
-    if _SMALL_LOOKUPS[key]:
-        return df.join(F.broadcast(lookup), on, how)
-    return df.join(lookup, on, how)
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams on disk, off the JVM heap, unless the application chose a store."""
+    apply_unset(spark, {STATE_STORE: DISK_STATE})

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.plans.runtime import join_lookup
 from eventmart.sources.exports import read_curated
 from eventmart.sources.schemas import CURATED_COLUMNS
 
@@ -58,7 +57,9 @@ def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str,
     """Merge late and corrected events into the curated data at ``path`` by
     event identity instead of replacing whole days.
 
-    Every event of ``updates`` replaces the curated events with the same
+    ``updates`` holds each event once, as ``latest_uploads`` leaves an export:
+    curated times are whole seconds and can't tell two events of one second
+    apart. Every event of ``updates`` replaces the curated events with the same
     identity (NULL parts compare equal); events with a new identity are
     added; all other events stay. Only the days the updates touch are
     rewritten: the merged days are first written to the fresh folder
@@ -66,13 +67,13 @@ def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str,
     swapped in with a day-level overwrite. Returns the touched days as stored.
     """
     current = read_curated(spark, path)
-    updates = updates.select(*CURATED_COLUMNS).dropDuplicates(EVENT_IDENTITY)
+    updates = updates.select(*CURATED_COLUMNS)
     touched = updates.select(PARTITION).distinct()
     day_match = [current[PARTITION].eqNullSafe(touched[PARTITION])]
-    affected = join_lookup(current, touched, day_match, "left_semi")
+    affected = current.join(touched, day_match, "left_semi")
     same_event = [affected[c].eqNullSafe(updates[c]) for c in EVENT_IDENTITY]
     merged = affected.join(updates, same_event, "left_anti").unionByName(updates)
     _by_day(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     replace_curated_days(read_curated(spark, staging), path)
     stored = read_curated(spark, path)
-    return join_lookup(stored, touched, [stored[PARTITION].eqNullSafe(touched[PARTITION])], "left_semi")
+    return stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.approx import DISTINCT_RSD
+from eventmart.operators.approx import DISTINCT_SIZE, distinct_estimate
 from eventmart.operators.flatten import flatten_events
 from eventmart.sources.exports import read_data_streams
 from eventmart.sources.schemas import CURATED_COLUMNS
@@ -48,7 +48,7 @@ def approx_unique_visitors(rows: DataFrame) -> DataFrame:
     sketch kept in state; exact distinct counts are not kept on streams."""
     return (rows.filter(F.col("user_pseudo_id").isNotNull())
             .groupBy(*VISITOR_KEYS)
-            .agg(F.approx_count_distinct("user_pseudo_id", DISTINCT_RSD).cast("double").alias("visitors")))
+            .agg(distinct_estimate("user_pseudo_id", DISTINCT_SIZE).alias("visitors")))
 
 
 def _run_logged(agg: DataFrame, result_root: str, checkpoint: str, available_now: bool,

@@ -16,7 +16,6 @@ ONE_ROW_ATTACH = {"dim_visitor_profile", "visitor_journey", "visitor_commerce",
                   "automated_traffic_detection", "check_visitor_type", "check_profile_flags",
                   "check_journey_dates", "check_derived_metrics", "check_acquisition",
                   "conform_visitor_profile", "reconcile_mart_totals", "check_mart_unique_keys"}
-PYTHON_ALLOWED = {"page_transitions"}
 
 LAZY = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in EAGER
@@ -24,10 +23,9 @@ LAZY = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
 
 
 @pytest.mark.parametrize("name", LAZY)
-def test_plan_has_no_cross_product_and_python_only_where_intended(spark, small_dir, name):
+def test_plan_has_no_cross_product_and_no_python(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     # At most the one join that attaches a one-row aggregate.
     assert plan.count("BroadcastNestedLoopJoin") <= (1 if name in ONE_ROW_ATTACH else 0)
-    has_python = re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
-    assert bool(has_python) == (name in PYTHON_ALLOWED)
+    assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)

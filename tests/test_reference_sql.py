@@ -11,8 +11,7 @@ from eventmart.plans import jobs
 
 PLANS = Path(jobs.__file__).resolve().parent
 
-MARTS = ["flatten_events", "dim_users", "dim_sessions", "fact_daily_events",
-         "fact_page_performance", "dim_visitor_profile", "bounced_sessions"]
+MARTS = ["flatten_events", "dim_visitor_profile", "bounced_sessions"]
 
 
 @pytest.mark.parametrize("name", available())

@@ -79,7 +79,7 @@ def test_refresh_replaces_every_row_and_diverts_unfit_profile_rows(spark, tmp_pa
     profile = {r.user_pseudo_id for r in spark.table("pub_swap.dim_visitor_profile").collect()}
     assert profile == {"second"} and counts["dim_visitor_profile"] == 1
     rejects = spark.table(f"pub_swap.{pipeline.PROFILE_REJECTS}").collect()
-    assert [(r.user_pseudo_id, r.column_name) for r in rejects] == [(None, "user_pseudo_id")]
+    assert [(r.user_pseudo_id, r.total_events) for r in rejects] == [(None, 1)]
     assert dict(spark.table("pub_swap.dim_visitor_profile").dtypes)["total_revenue_usd"] == "decimal(12,2)"
 
 
@@ -150,3 +150,38 @@ def test_scale_settings_grow_with_input_and_respect_given_keys(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         spark.conf.set(key, before)
+
+
+def test_registration_follows_its_folder(spark, tmp_path):
+    """A table registered again for another folder shows that folder's rows."""
+    one, other = str(tmp_path / "one"), str(tmp_path / "other")
+    write_curated(_ev(spark, [D1, D2, D3], "click"), one)
+    write_curated(_ev(spark, [D2], "scroll"), other)
+    for path, rows in ((one, 3), (other, 1), (one, 3), (f"{one}/", 3)):
+        pipeline.register_datasets(spark, "moving", path, location=str(tmp_path / "db"))
+        assert spark.table("moving.curated_events").count() == rows
+
+
+def test_failed_switch_restores_the_tables_before_it(spark, tmp_path):
+    from eventmart.sources import catalog
+
+    for name in ("old", "new"):
+        for table in ("a", "b"):
+            spark.createDataFrame([(name,)], "x string").write.parquet(str(tmp_path / name / table))
+    catalog.create_namespace(spark, "switching", str(tmp_path / "db"))
+    catalog.publish_tables(spark, "switching", {t: str(tmp_path / "old" / t) for t in ("a", "b")})
+    with pytest.raises(Exception):
+        catalog.publish_tables(spark, "switching", {"a": str(tmp_path / "new" / "a"), "missing": str(tmp_path / "nowhere")})
+    assert spark.table("switching.a").first().x == "old"
+
+
+def test_latest_upload_of_each_event_wins(spark):
+    """Two events of one second both stay; of two uploads of one event, the later one."""
+    from rows import raw_web
+
+    from eventmart.operators.flatten import latest_uploads
+
+    event = {"stream_id": "s", "user_pseudo_id": None, "event_name": "click", "event_bundle_sequence_id": 1}
+    rows = [(1_000_001, 5, "early"), (1_000_001, 9, "late"), (1_000_002, 1, "other"), (1_000_002, None, "unknown")]
+    raw = raw_web(spark, [{**event, "event_timestamp": t, "event_server_timestamp_offset": o, "user_id": u} for t, o, u in rows])
+    assert {r.user_id for r in latest_uploads(raw).collect()} == {"late", "other"}

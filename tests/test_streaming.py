@@ -114,3 +114,32 @@ def test_marts_on_arrival_equal_batch_refresh_and_idle_runs_publish_nothing(spar
     same_rows(spark_rows(spark.table("arrival_test.dim_visitor_profile")),
               spark_rows(spark.table("arrival_batch.dim_visitor_profile")))
     assert spark.table("arrival_test.dim_users").filter(F.col("user_pseudo_id") == "v3").count() == 1
+
+
+def test_old_files_are_read_too(spark, tmp_path):
+    """A file stamped weeks before the newest one, as when files are moved into place."""
+    import os
+    import time
+
+    from eventmart.streaming.sources import web_stream
+
+    landing = Landing(spark, tmp_path)
+    landing.land([_row(1)])
+    root = landing.web
+    seen = lambda: spark.read.parquet(str(tmp_path / "out")).count()
+
+    def run():
+        (web_stream(spark, str(root)).select("event_name").writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+         .start(str(tmp_path / "out")).awaitTermination())
+
+    run()
+    before = {os.path.join(d, f) for d, _, names in os.walk(root) for f in names}
+    landing.land([_row(2), _row(3)])
+    old = time.time() - 40 * 86400
+    for d, _, names in os.walk(root):
+        for f in names:
+            if os.path.join(d, f) not in before:
+                os.utime(os.path.join(d, f), (old, old))
+    run()
+    assert seen() == 3
