@@ -73,9 +73,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text, chosen as in ``exact_groups``; all columns stay."""
     best = merge_runs(_first_entries(stored(_digests(docs), "text-digests")))
-    sha = unused(docs, "text_sha256")
-    keepers = best.select(F.col("text_sha256").alias("keep_sha256"), F.col("best.doc_id").alias("keep_id"))
-    marked = docs.withColumn(sha, _digest(docs["text"])[0])
-    kept = marked.join(keepers, (marked[sha] == keepers["keep_sha256"]) & marked["doc_id"].eqNullSafe(keepers["keep_id"]),
-                       "left_semi")
-    return kept.dropDuplicates([sha, "doc_id"]).drop(sha)
+    # Both sides name a document by digest and id, so texts are shuffled once for join and repeats alike.
+    sha, own = unused(docs, "text_sha256"), unused(docs, "own_id")
+    name = lambda doc_id: F.coalesce(doc_id.cast("string"), F.lit("none"))
+    keepers = best.select(F.col("text_sha256").alias(sha), name(F.col("best.doc_id")).alias(own))
+    marked = docs.withColumn(sha, _digest(docs["text"])[0]).withColumn(own, name(docs["doc_id"]))
+    return marked.join(keepers.hint("merge"), [sha, own], "left_semi").dropDuplicates([sha, own]).select(
+        *[marked[c] for c in docs.columns])

@@ -101,26 +101,36 @@ def _key(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))])).view(np.int64)[0])
 
 
-def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row for each document: doc_id, set_key (null if it has no words), n_shingles, entries."""
+def document_sets(docs: DataFrame, width: int) -> DataFrame:
+    """One row for each document: doc_id, set_key (null if it has no words) and n_shingles."""
+    def describe(batches):
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([_key(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64())], names=["doc_id", "set_key", "n_shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, set_key long, n_shingles long")
+
+
+def index_entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The index: one row (set_key, entry) for each entry of each document.
+
+    It is several times as large as what is read from it, so it is computed
+    again for each use and never written.
+    """
     bands = plan_bands(percent, docs.count())
 
     def index(batches):
         for batch in batches:
-            keys, sizes, entries = [], [], []
-            for text in batch.column(1):
-                own = shingle_set(text.as_py(), width)
-                keys.append(_key(own) if len(own) else None)
-                sizes.append(len(own))
-                entries.append(signatures(own, bands).view(np.int64) if len(own) else np.zeros(0, np.int64))
-            ends = np.concatenate(([0], np.cumsum([len(e) for e in entries])))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                                             names=["doc_id", "set_key", "n_shingles", "entries"])
+            sets = [s for s in (shingle_set(t.as_py(), width) for t in batch.column(0)) if len(s)]
+            entries = [signatures(s, bands).view(np.int64) for s in sets]
+            if entries:
+                keys = np.repeat(np.array([_key(s) for s in sets], np.int64), [len(e) for e in entries])
+                yield pa.record_batch({"set_key": keys, "entry": np.concatenate(entries)})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        index, f"doc_id {kind}, set_key long, n_shingles long, entries array<long>")
+    return docs.filter("doc_id is not null").select("text").mapInArrow(index, "set_key long, entry long")
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
@@ -141,7 +151,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     # The wanted documents grow with the corpus, so they are never broadcast.
     return (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("set_key", "text")
-            .mapInArrow(build, "set_key long, size long, sketch array<long>, elements binary").dropDuplicates(["set_key"]))
+            .mapInArrow(build, "set_key long, size long, sketch array<long>, elements binary"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +187,7 @@ def _candidates(one: DataFrame, other: DataFrame, condition, percent: int) -> Da
 
 def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
     """Groups of different sets that similar pairs connect: (node, label), for linked sets only."""
-    entries = indexed.select("set_key", F.explode("entries").alias("entry"))
+    entries = index_entries(docs, width, percent)
     common = (entries.groupBy("entry").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
               .filter("low < high").select("entry"))
     members = stored(entries.join(common, "entry").distinct(), "index-members")
@@ -216,7 +226,7 @@ def similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     component is null if no other is in it. Elements are compared by 64-bit
     hashes. Other columns are ignored; no rows give no rows.
     """
-    indexed = stored(index_documents(docs, width, percent), "indexed-documents")
+    indexed = stored(document_sets(docs, width), "document-sets")
     groups = link_sets(docs, indexed.filter("doc_id is not null"), width, percent)
     owned = (indexed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
              .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
