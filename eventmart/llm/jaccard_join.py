@@ -102,16 +102,17 @@ def _key(own: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """One row for each document: doc_id, set_key (null if it has no words) and n_shingles."""
+    """One row for each document: doc_id, set_key (null if it has no words), n_shingles and sketch."""
     def describe(batches):
         for batch in batches:
             sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([_key(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], names=["doc_id", "set_key", "n_shingles"])
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "set_key", "n_shingles", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, set_key long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, set_key long, n_shingles long, sketch array<long>")
 
 
 def index_entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -140,22 +141,19 @@ def sketch(own: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Whole sets (set_key, size, sketch, elements) of the ``wanted`` documents (doc_id, set_key)."""
+    """Whole sets (set_key, elements) of the ``wanted`` documents (doc_id, set_key)."""
     def build(batches):
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
-            sketches = pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), sketches,
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "size", "sketch", "elements"])
+                [batch.column(0), pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column(1)], pa.binary())],
+                names=["set_key", "elements"])
 
-    # The wanted documents grow with the corpus, so they are never broadcast.
-    return (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("set_key", "text")
-            .mapInArrow(build, "set_key long, size long, sketch array<long>, elements binary"))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("set_key", "text")
+            .mapInArrow(build, "set_key long, elements binary"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets reach the similarity."""
+def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets reach the similarity; only these sets are built."""
     def compare(batches):
         for batch in batches:
             good = []
@@ -166,6 +164,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = stored(_sets(docs, stored(keys.join(described.select("set_key", "doc_id"), "set_key"), "wanted-sets"), width), "sets")
     own = lambda side: sets.select(F.col("set_key").alias(side), F.col("elements").alias(f"of_{side}"))
     return (pairs.join(own("b"), "b").join(own("a"), "a").select("a", "b", "of_a", "of_b")
             .mapInArrow(compare, "a long, b long"))
@@ -191,18 +191,16 @@ def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
     common = (entries.groupBy("entry").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
               .filter("low < high").select("entry"))
     members = stored(entries.join(common, "entry").distinct(), "index-members")
-    wanted = (members.select("set_key").distinct()
-              .join(indexed.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set_key"))
-    sets = stored(_sets(docs, stored(wanted, "wanted-sets"), width), "sets")
-
+    described = stored(indexed.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "described-sets")
     # A set with few elements of its own shares many entries; it is typical of its group.
-    sized = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("shared")).join(
-        sets.select("set_key", "size", "sketch"), "set_key")
+    shared = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("shared"))
+    sized = shared.join(described.drop("doc_id"), "set_key")
     members = stored(members.join(sized, "set_key"), "index-members")
     typical = members.groupBy("entry").agg(F.min(F.struct((-F.col("shared")).alias("less"), "set_key", "size", "sketch")).alias("hub"))
     first = _candidates(members, typical.select("entry", "hub.*"), F.col("one.set_key") != F.col("other.set_key"), percent)
     first = stored(first, "typical-pairs")
-    links = stored(_similar(first, sets, percent), "links")
+    links = stored(_similar(first, described, docs, width, percent), "links")
     groups = components(links)
 
     labelled = (members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -211,7 +209,8 @@ def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
              .filter("low < high").select("entry"))
     left = stored(labelled.join(apart, "entry"), "open-entries")
     rest = _candidates(left, left, F.col("one.label") < F.col("other.label"), percent).join(first, ["a", "b"], "left_anti")
-    more = stored(_similar(rest, sets, percent), "links")
+    rest = stored(rest, "late-pairs")
+    more = stored(_similar(rest, described, docs, width, percent), "links")
     return groups if more.isEmpty() else components(links.union(more))
 
 
