@@ -1,18 +1,21 @@
 """Exact join of documents whose sets of word sequences are similar.
 
 Two sets whose Jaccard similarity reaches the threshold differ in a bounded
-number of elements, ``H``. The universe of element hashes is cut into segments
-that together allow for ``H`` differences and one more, so two similar sets
-agree on at least one segment. Sets are indexed by their segments:
+number of elements. The universe of element hashes is cut into more segments
+than that, so two similar sets agree on at least one segment. Sets are indexed
+by their segments:
 
-- ``H`` follows from the size, so sizes fall into bands with a segmentation
+- The bound follows from the size, so sizes fall into bands with a segmentation
   each. A set is indexed in its own band and, if it can be the smaller partner
   of a larger set, in the next one.
 - A segment is indexed as it is and tolerates no difference; or it is twice as
   wide and is indexed with every set that lacks one of its elements, and then
-  tolerates one difference, which counts for two segments. The first kind
-  writes less, the second finds fewer unrelated pairs. The cheaper kind is
-  chosen for each band by the number of documents.
+  tolerates one difference. The first kind writes less, the second finds fewer
+  unrelated pairs. The cheaper kind is chosen for each band by the number of
+  documents.
+- Hashes scatter the differences of large sets, so many fall into the same
+  segments. Fewer and wider segments then do: a pair at the very limit is missed
+  with a chance below ``MISSED``, which is in the order of two hashes being equal.
 
 Candidates are then verified on their whole sets. A group of thousands of near
 copies would have millions of pairs, so pairs are taken in two steps. First,
@@ -42,6 +45,10 @@ BAND_GROWTH = 1.5
 # Assumed chance that a set has a given element of an unrelated one.
 SHARED_BY_CHANCE = 0.01
 SKETCH_WORDS = 8
+# More segments than differences, as some segments have no elements.
+SPARE = 1.15
+# Chance to miss a pair at the very limit, for large sets only.
+MISSED = 1e-12
 
 
 @dataclass(frozen=True)
@@ -52,8 +59,10 @@ class Band:
     low: int
     high: int
     smallest: int
+    differences: int
     segments: int
     tolerant: bool
+    scattered: bool
 
 
 @lru_cache(maxsize=256)
@@ -62,24 +71,45 @@ def _cuts(segments: int) -> np.ndarray:
     return (np.arange(1, segments, dtype=np.float64) / segments * 2.0 ** 64).astype(np.uint64)
 
 
+def _scattered_segments(differences: int, common: int) -> int | None:
+    """The fewest segments, if fewer than the differences, of which randomly placed
+    ``differences`` leave one with ``common`` elements alone but for a chance of ``MISSED``."""
+    segments = np.linspace(0.02, 1, 99) * differences
+    if not differences:
+        return None
+    alone = np.exp(-differences / segments) * -np.expm1(-common / segments)
+    enough = np.flatnonzero(segments * np.log1p(-alone) <= np.log(MISSED))
+    return int(np.ceil(segments[enough[0]])) if len(enough) else None
+
+
 def plan_bands(percent: int, documents: int, largest: int = 1 << 40) -> list[Band]:
     """Bands for a similarity of at least ``percent`` / 100 among so many documents."""
     bands, low = [], 1
     while low <= largest:
         high = max(low + 1, int(low * max(BAND_GROWTH, 100 / percent)) + 1)
-        units = 2 * (high - 1) * (100 - percent) // (100 + percent) + 1
-        width = low / units
-        exact = 2 * (1 + documents * SHARED_BY_CHANCE ** width)
-        tolerant = 2 * width + 1 + documents * 2 * width * SHARED_BY_CHANCE ** max(2 * width - 1, 1)
-        wide = units > 1 and tolerant < exact
-        segments = -(-units // 2) if wide else units
-        bands.append(Band(len(bands), low, high, -(-low * percent // 100), segments, wide))
+        differences = 2 * (high - 1) * (100 - percent) // (100 + percent)
+        smallest = -(-low * percent // 100)
+        scattered = _scattered_segments(differences, smallest)
+        segments = scattered or int(SPARE * differences) + 1
+        wide = int(SPARE * differences / 2) + 1
+        exact = segments * (1 + documents * SHARED_BY_CHANCE ** (low / segments))
+        tolerant = wide * (1 + low / wide * (1 + documents * SHARED_BY_CHANCE ** max(low / wide - 1, 1)))
+        if differences and tolerant < exact:
+            bands.append(Band(len(bands), low, high, smallest, differences, wide, True, False))
+        else:
+            bands.append(Band(len(bands), low, high, smallest, differences, segments, False, bool(scattered)))
         low = high
     return bands
 
 
-def signatures(own: np.ndarray, bands: list[Band]) -> np.ndarray:
-    """Index entries of one set, given as sorted hashes."""
+def signatures(own: np.ndarray, bands: list[Band], percent: int) -> np.ndarray:
+    """Index entries of one set, given as sorted hashes.
+
+    Segments without elements would be shared by all sets of a band. They are
+    left out unless a similar set might agree on nothing else. For that, it must
+    differ in each of the ``filled`` segments, and, if sets that lack one element
+    are indexed too, twice in each segment of several elements.
+    """
     found = []
     for band in bands:
         if not band.smallest <= len(own) < band.high:
@@ -87,12 +117,16 @@ def signatures(own: np.ndarray, bands: list[Band]) -> np.ndarray:
         mixed = mix(own)
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)))
         ends = np.concatenate(([0], np.searchsorted(own, _cuts(band.segments)), [len(own)]))
-        sums = total[ends[1:]] - total[ends[:-1]]
+        sums, counts = total[ends[1:]] - total[ends[:-1]], np.diff(ends)
         salt = mix(np.arange(len(sums), dtype=np.uint64) + np.uint64(band.number << 32))
-        found.append(mix(sums + salt))
-        if band.tolerant:
-            place = np.repeat(np.arange(len(sums)), np.diff(ends))
-            found.append(mix(sums[place] - mixed + salt[place]))
+        differences = min(band.differences, len(own) * (100 - percent) // percent)
+        filled, several = int((counts > 0).sum()), int((counts > 1).sum())
+        lacking = not band.scattered and (band.tolerant or filled <= differences)
+        least = 0 if lacking and filled + several <= differences else 1
+        found.append(mix(sums + salt)[counts >= least])
+        if lacking:
+            place = np.repeat(np.arange(len(sums)), counts)
+            found.append(mix(sums[place] - mixed + salt[place])[counts[place] > least])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -126,7 +160,7 @@ def index_entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def index(batches):
         for batch in batches:
             sets = [s for s in (shingle_set(t.as_py(), width) for t in batch.column(0)) if len(s)]
-            entries = [signatures(s, bands).view(np.int64) for s in sets]
+            entries = [signatures(s, bands, percent).view(np.int64) for s in sets]
             if entries:
                 keys = np.repeat(np.array([_key(s) for s in sets], np.int64), [len(e) for e in entries])
                 yield pa.record_batch({"set_key": keys, "entry": np.concatenate(entries)})
@@ -174,7 +208,9 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, width: int
 def _can_match(one: str, other: str, percent: int):
     """Whether the sketches of two sets differ in no more bits than similar sets of their sizes may."""
     apart = sum(F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(SKETCH_WORDS))
-    return apart * (100 + percent) <= (F.col(f"{one}.size") + F.col(f"{other}.size")) * (100 - percent)
+    sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            & (apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
 
 
 def _candidates(one: DataFrame, other: DataFrame, condition, percent: int) -> DataFrame:

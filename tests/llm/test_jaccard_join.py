@@ -47,7 +47,7 @@ def test_similar_sets_share_an_index_entry(documents):
     rng = np.random.default_rng(1)
     bands = plan_bands(90, documents)
     assert any(b.tolerant for b in bands[:20]) == (documents > 10 ** 6)
-    for size in (9, 10, 18, 19, 20, 57, 100, 333):
+    for size in (9, 10, 18, 19, 20, 57, 100, 333, 1500):
         for _ in range(40):
             one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
             other = one
@@ -58,7 +58,7 @@ def test_similar_sets_share_an_index_entry(documents):
                 if 100 * common < 90 * (len(one) + len(option) - common):
                     break
                 other = option
-            assert np.intersect1d(signatures(one, bands), signatures(other, bands)).size
+            assert np.intersect1d(signatures(one, bands, 90), signatures(other, bands, 90)).size
 
 
 def test_rows_without_id_and_empty_table(make_docs):
