@@ -7,6 +7,8 @@ operand counts as a broken rule rather than silently passing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,26 +173,18 @@ def reconcile_mart_totals(ev: DataFrame, users: DataFrame, sessions: DataFrame,
                           daily: DataFrame, profile: DataFrame) -> DataFrame:
     """Revenue and event totals of the events and of each mart; every value of
     a measure must agree."""
-    rev = "purchase_revenue_usd"
-    parts = [
-        ev.agg(sum_or_zero(rev).cast("double").alias("value")).select(
-            F.lit("revenue").alias("measure"), F.lit("events").alias("source"), "value"),
-        users.agg(F.sum("total_revenue_usd").cast("double").alias("value")).select(
-            F.lit("revenue").alias("measure"), F.lit("dim_users").alias("source"), "value"),
-        sessions.agg(F.sum("session_revenue_usd").cast("double").alias("value")).select(
-            F.lit("revenue").alias("measure"), F.lit("dim_sessions").alias("source"), "value"),
-        daily.agg(F.sum("revenue_usd").cast("double").alias("value")).select(
-            F.lit("revenue").alias("measure"), F.lit("fact_daily_events").alias("source"), "value"),
-        ev.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-            F.lit("events").alias("measure"), F.lit("events").alias("source"), "value"),
-        sessions.agg(F.sum("total_events").cast("double").alias("value")).select(
-            F.lit("events").alias("measure"), F.lit("dim_sessions").alias("source"), "value"),
-        daily.agg(F.sum("total_events").cast("double").alias("value")).select(
-            F.lit("events").alias("measure"), F.lit("fact_daily_events").alias("source"), "value"),
-        profile.agg(F.sum("total_events").cast("double").alias("value")).select(
-            F.lit("events").alias("measure"), F.lit("dim_visitor_profile").alias("source"), "value"),
+    revenue, events = "revenue", "events"
+    totals = [
+        ("events", ev, {revenue: sum_or_zero("purchase_revenue_usd"), events: F.count(F.lit(1))}),
+        ("dim_users", users, {revenue: F.sum("total_revenue_usd")}),
+        ("dim_sessions", sessions, {revenue: F.sum("session_revenue_usd"), events: F.sum("total_events")}),
+        ("fact_daily_events", daily, {revenue: F.sum("revenue_usd"), events: F.sum("total_events")}),
+        ("dim_visitor_profile", profile, {events: F.sum("total_events")}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    for source, df, measures in totals:
+        one_row = df.agg(*[total.cast("double").alias(m) for m, total in measures.items()])
+        parts.append(one_row.select(F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.lit(source).alias("source"), F.col(m).alias("value"))
+            for m in measures]))))
+    return reduce(DataFrame.unionByName, parts)

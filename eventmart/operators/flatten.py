@@ -97,13 +97,14 @@ def session_keys(streams: DataFrame) -> DataFrame:
 
 
 def flatten_events(raw: DataFrame, streams: DataFrame | None = None,
-                   session_key: str | None = None) -> DataFrame:
+                   session_key: str | None = None, extra: dict[str, Column] | None = None) -> DataFrame:
     """Flatten one nested export into the curated layout, one row per raw row.
 
     ``streams`` is the stream registry; it decides which parameter carries
     the session id for each ``stream_id`` (``session_id`` when the stream is
     not registered or no registry is given). ``session_key`` names that
-    parameter for every row instead, for exports without a registry.
+    parameter for every row instead, for exports without a registry. ``extra``
+    adds columns read from the raw row, by name.
     """
     types = {f.name: f.dataType for f in CURATED_SCHEMA.fields}
     if session_key is not None:
@@ -132,7 +133,8 @@ def flatten_events(raw: DataFrame, streams: DataFrame | None = None,
     for name, (param_key, slot) in PARAM_FIELDS.items():
         exprs[name] = param(param_key, slot, types[name])
     exprs.update(nested_columns(raw, NESTED_FIELDS))
-    return raw.select(*[exprs[f.name].alias(f.name) for f in CURATED_SCHEMA.fields])
+    added = [c.alias(name) for name, c in (extra or {}).items()]
+    return raw.select(*[exprs[f.name].alias(f.name) for f in CURATED_SCHEMA.fields], *added)
 
 
 def curated_events(web: DataFrame, app: DataFrame, streams: DataFrame | None) -> DataFrame:

@@ -145,8 +145,13 @@ _PROFILE_INPUTS = ["user_pseudo_id", "session_id", "event_date", "event_name", "
                    "device_os"]
 
 
-def _records(ev: DataFrame) -> DataFrame:
-    """Each event as its session record plus its value records (step 1)."""
+# Kinds of value records: what is counted or ranked per visitor besides sessions.
+PREFERENCE_KINDS = [src for _, src in PREFERENCE_COLUMNS]
+ALL_KINDS = ["acquisition", "day", "page", "txn", *PREFERENCE_KINDS]
+
+
+def _records(ev: DataFrame, kinds: list[str]) -> DataFrame:
+    """Each event as its session record plus its value records of ``kinds`` (step 1)."""
     pv = is_page_view()
     no_acquisition = F.lit(None).cast(_ACQUISITION_TYPE)
     session_record = F.struct(
@@ -167,15 +172,16 @@ def _records(ev: DataFrame) -> DataFrame:
                                      no_acquisition.alias("acquisition"),
                                      F.lit(False).alias("is_session")))
 
-    records = [
-        session_record,
-        acquisition_record,
-        value_record("day", F.col("event_date"), F.col("event_date").isNotNull()),
-        value_record("page", F.col("page_location"), pv & F.col("page_location").isNotNull()),
-        value_record("txn", F.col("transaction_id"),
-                     (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
-        value_record("page_title", F.col("page_title"), pv),
-    ] + [value_record(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]]
+    values = {
+        "acquisition": acquisition_record,
+        "day": value_record("day", F.col("event_date"), F.col("event_date").isNotNull()),
+        "page": value_record("page", F.col("page_location"), pv & F.col("page_location").isNotNull()),
+        "txn": value_record("txn", F.col("transaction_id"),
+                            (F.col("purchase_revenue_usd") > 0) & F.col("transaction_id").isNotNull()),
+        "page_title": value_record("page_title", F.col("page_title"), pv),
+        **{src: value_record(src, F.col(src)) for _, src in PREFERENCE_COLUMNS[1:]},
+    }
+    records = [session_record] + [values[kind] for kind in kinds]
     # Explode first and drop the absent records after: both steps stay in
     # generated code, unlike a lambda filter over the array.
     return (ev.select(*_PROFILE_INPUTS, F.explode(F.array(*records)).alias("r"))
@@ -288,46 +294,58 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
     return visitors.select(*[exprs[c].alias(c) for c in PROFILE_COLUMNS])
 
 
-def visitor_profile_base(ev: DataFrame) -> DataFrame:
-    """All 32 profile columns, one row per visitor, the NULL visitor included."""
-    visitors = _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS))))
-    # Only event_date is read for the latest day: a light columnar scan.
-    latest = latest_event_date(ev)
-    return profile_columns(visitors.crossJoin(F.broadcast(latest)))
+def _with_latest_day(visitors: DataFrame, ev: DataFrame) -> DataFrame:
+    """Attach the data's latest day. Only event_date is read for it: a light columnar scan."""
+    return visitors.crossJoin(F.broadcast(latest_event_date(ev)))
+
+
+def _visitors(ev: DataFrame, kinds: list[str]) -> DataFrame:
+    """Per-visitor measures, the NULL visitor included. Those read from value
+    records are right only for the ``kinds`` asked for."""
+    return _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS), kinds)))
+
+
+def _profile_part(ev: DataFrame, kinds: list[str], columns: list[str]) -> DataFrame:
+    """Profile columns that don't depend on the latest day, from the records they need."""
+    visitors = _visitors(ev, kinds).withColumn("latest_event_date", F.lit(None).cast("date"))
+    return profile_columns(visitors).select(*columns)
 
 
 def dim_visitor_profile(ev: DataFrame) -> DataFrame:
     """Behavioural profile, one row per visitor, 32 columns: journey, segment,
     revenue, navigation, engagement, preferences and acquisition."""
-    return visitor_profile_base(ev)
+    return profile_columns(_with_latest_day(_visitors(ev, ALL_KINDS), ev))
 
 
 def visitor_journey(ev: DataFrame) -> DataFrame:
     """First and last dates, sessions, events, spans, recency against the
     data's latest day, active days and New/Returning."""
-    return visitor_profile_base(ev).select(*JOURNEY_COLUMNS)
+    return profile_columns(_with_latest_day(_visitors(ev, ["day"]), ev)).select(*JOURNEY_COLUMNS)
 
 
 def visitor_commerce(ev: DataFrame) -> DataFrame:
     """Conversion and high-value flags, net revenue, transactions and revenue per session."""
-    return visitor_profile_base(ev).select(*COMMERCE_COLUMNS)
+    return _profile_part(ev, ["txn"], COMMERCE_COLUMNS)
 
 
 def visitor_navigation(ev: DataFrame) -> DataFrame:
     """Page views, distinct pages, pages per session, bounces and bounce rate,
     engagement and mean session number."""
-    return visitor_profile_base(ev).select(*NAVIGATION_COLUMNS)
+    return _profile_part(ev, ["page"], NAVIGATION_COLUMNS)
 
 
 def visitor_preferences(ev: DataFrame) -> DataFrame:
     """The most frequent page title, device, platform, country, city, browser
     and system per visitor, NULL competing as a value."""
-    return visitor_profile_base(ev).select(*PREFERENCES_COLUMNS)
+    return _profile_part(ev, PREFERENCE_KINDS, PREFERENCES_COLUMNS)
 
 
 def visitor_acquisition(ev: DataFrame) -> DataFrame:
     """Source, medium and campaign of one event on the visitor's first day."""
-    return visitor_profile_base(ev).select(*ACQUISITION_COLUMNS)
+    first = ev.groupBy(VISITOR).agg(F.min(_acquisition_key()).alias("first"))
+    return first.select(VISITOR, F.col("first.traffic_source").alias("acquisition_source"),
+                        F.col("first.traffic_medium").alias("acquisition_medium"),
+                        F.col("first.traffic_campaign").alias("acquisition_campaign"))
 
 
 def most_frequent_non_null(ev: DataFrame) -> DataFrame:

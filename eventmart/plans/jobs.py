@@ -10,10 +10,13 @@ what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.operators import (
     activity,
+    alerts,
     approx,
+    attribution,
     checks,
     flatten,
     identity,
@@ -22,6 +25,7 @@ from eventmart.operators import (
     models,
     paths,
     reports,
+    site_search,
     visitor_profile,
 )
 from eventmart.plans import pipeline
@@ -31,8 +35,10 @@ from eventmart.sources.exports import (
     CURATED_PRIOR,
     DATA_STREAMS,
     WEB_EXPORTS,
+    WEB_UPDATES,
     load_exports,
     read_curated,
+    read_web_exports,
     table_path,
 )
 
@@ -210,6 +216,18 @@ def page_exit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.page_exit_rates(events(spark, source_dir))
 
 
+def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, purchase revenue credited to the first session that led to a purchase, to the
+    last one and evenly to all."""
+    return attribution.channel_attribution(events(spark, source_dir))
+
+
+def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site-search term: searches, visitors, sessions and sessions that went on to purchase."""
+    ex = load_exports(spark, source_dir)
+    return site_search.site_search_terms(ex.web, ex.app, ex.streams)
+
+
 def daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: active visitors, those first seen that day, and the rest."""
     return activity.daily_active_visitors(events(spark, source_dir))
@@ -302,6 +320,11 @@ def raw_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.raw_schema_drift(spark, web, app)
 
 
+def tracking_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a stream's event stopped, dropped or surged against the same weekday before."""
+    return alerts.tracking_alerts(events(spark, source_dir))
+
+
 def quarantine_invalid_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing raw rows with reasons, as written to a quarantine folder while
     the passing rows are curated (both in a fresh work folder)."""
@@ -361,7 +384,7 @@ MART_KEYS = {
 
 def check_mart_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and duplicated keys of each mart at its grain."""
-    built = _marts(events(spark, source_dir))
+    built = _marts(_curated_once(spark, source_dir, work_dir(spark, "mart-keys")))
     return checks.check_mart_unique_keys({n: (df, MART_KEYS[n]) for n, df in built.items()})
 
 
@@ -400,7 +423,7 @@ def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and event totals of the events and of each mart, which must agree."""
-    ev = events(spark, source_dir)
+    ev = _curated_once(spark, source_dir, work_dir(spark, "mart-totals"))
     m = _marts(ev)
     return checks.reconcile_mart_totals(ev, m["dim_users"], m["dim_sessions"],
                                         m["fact_daily_events"], m["dim_visitor_profile"])
@@ -430,3 +453,25 @@ def refresh_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "refresh")
     curated = _curated_once(spark, source_dir, root)
     return pipeline.refresh_all_marts(spark, curated, "analytics_published", f"{root}/marts")
+
+
+def run_into_chosen_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish web and app data apart: each export goes to its own curated folder and database,
+    ``web_analytics`` and ``app_analytics``. Rows of each dataset as read back."""
+    ex = load_exports(spark, source_dir)
+    runs = []
+    for run, raw in (("web", ex.web), ("app", ex.app)):
+        root = work_dir(spark, f"{run}-only")
+        rows = pipeline.run_into_targets(spark, raw, ex.streams, f"{root}/curated", f"{run}_analytics", f"{root}/marts")
+        runs.append(rows.select(F.lit(run).alias("run"), "dataset", "rows"))
+    return runs[0].unionByName(runs[1])
+
+
+def restate_marts_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply late and corrected web events, rebuild and publish the marts of ``analytics_restated``,
+    and report how each day's events and revenue changed."""
+    ex = load_exports(spark, source_dir)
+    root = work_dir(spark, "restated")
+    updates = read_web_exports(spark, table_path(source_dir, WEB_UPDATES))
+    return pipeline.restate_marts(spark, ex.web, ex.app, updates, ex.streams,
+                                  f"{root}/curated", "analytics_restated", f"{root}/marts")

@@ -20,8 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.functions.aggregates import exact_revenue_sum
 from eventmart.operators import checks, inventory, marts, visitor_profile
-from eventmart.operators.flatten import curated_events
+from eventmart.operators.flatten import curated_events, flatten_events, latest_uploads
 from eventmart.sources import catalog
 from eventmart.sources.exports import (
     read_app_exports,
@@ -163,3 +164,40 @@ def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: s
     catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
     catalog.publish_tables(spark, database, folders)
     return mart_row_counts(spark, database)
+
+
+def run_into_targets(spark: SparkSession, raw: DataFrame, streams: DataFrame, curated_path: str,
+                     database: str, marts_root: str) -> DataFrame:
+    """From one export to its marts, all in targets of the caller's choice: the
+    curated folder, its table and the marts of ``database``. Returns rows per
+    dataset as read back. A second run replaces the first one's results."""
+    write_curated(flatten_events(raw, streams), curated_path)
+    register_datasets(spark, database, curated_path, location=os.path.join(marts_root, "_namespace"))
+    curated = read_curated(spark, curated_path)
+    marts_rows = refresh_all_marts(spark, curated, database, marts_root)
+    curated_rows = curated.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("curated").alias("dataset"), "rows")
+    return curated_rows.unionByName(marts_rows.withColumnRenamed("mart", "dataset"))
+
+
+def restate_marts(spark: SparkSession, web: DataFrame, app: DataFrame, updates: DataFrame, streams: DataFrame,
+                  curated_path: str, database: str, marts_root: str) -> DataFrame:
+    """Apply late and corrected web events and publish the marts built from them.
+
+    Of each event the version uploaded last counts. An event whose date was
+    corrected leaves its old day, so the curated data is written anew to the
+    folder ``curated_path``. Returns, per day, events and revenue before and after.
+    """
+    before = curated_events(latest_uploads(web), latest_uploads(app), streams)
+    write_curated(curated_events(latest_uploads(web.unionByName(updates)), latest_uploads(app), streams), curated_path)
+    after = read_curated(spark, curated_path)
+    refresh_all_marts(spark, after, database, marts_root)
+
+    def side(ev: DataFrame, is_after: bool) -> DataFrame:
+        return ev.select("event_date", "purchase_revenue_usd", F.lit(is_after).alias("is_after"))
+
+    is_after, revenue = F.col("is_after"), F.col("purchase_revenue_usd")
+    return side(before, False).unionByName(side(after, True)).groupBy("event_date").agg(
+        F.count_if(~is_after).alias("events_before"),
+        F.count_if(is_after).alias("events_after"),
+        exact_revenue_sum(F.when(~is_after, revenue)).cast("double").alias("revenue_before"),
+        exact_revenue_sum(F.when(is_after, revenue)).cast("double").alias("revenue_after"))

@@ -21,6 +21,7 @@ from eventmart.sources.schemas import (
 )
 
 WEB_EXPORTS = "raw_web_events"
+WEB_UPDATES = "raw_web_updates"
 APP_EXPORTS = "raw_app_events"
 DATA_STREAMS = "data_streams"
 CURATED_PRIOR = "curated_prior"
