@@ -138,11 +138,6 @@ def conform_violations(profile: DataFrame) -> DataFrame:
     return profile.select(VISITOR, F.explode(layout_violations(profile)).alias("column_name"))
 
 
-def declared_types(profile: DataFrame) -> DataFrame:
-    """The profile in its declared column order and types, without checks."""
-    return profile.select(*[F.col(c).cast(t).alias(c) for c, t, _ in PROFILE_LAYOUT])
-
-
 def conform_to_schema(df: DataFrame, layout=PROFILE_LAYOUT, key: str = VISITOR) -> DataFrame:
     """A table in its declared column order and types, failing with a clear
     error when any row breaks a limit: a NULL or over-long ``key``, or a

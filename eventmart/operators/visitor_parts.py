@@ -26,6 +26,7 @@ from eventmart.operators.visitor_profile import (
     PREFERENCE_COLUMNS,
     VISITOR,
     bounced_sessions,
+    in_declared_types,
     latest_event_date,
     profile_columns,
 )
@@ -131,4 +132,4 @@ def composed_visitor_profile(ev: DataFrame) -> DataFrame:
     modes = [most_frequent(ev, VISITOR, "page_title", is_page_view(), "most_visited_page_title")]
     modes += [most_frequent(ev, VISITOR, src, None, out) for out, src in PREFERENCE_COLUMNS[1:]]
     joined = attach_visitor_attributes(visitor_metrics(ev), visitor_bounces(ev), touch, *modes)
-    return profile_columns(visitor_recency(joined, ev))
+    return in_declared_types(profile_columns(visitor_recency(joined, ev)))

@@ -38,6 +38,7 @@ from eventmart.functions.columns import (
     to_fixed,
     visitor_type,
 )
+from eventmart.sources.schemas import PROFILE_LAYOUT
 
 VISITOR = "user_pseudo_id"
 
@@ -308,13 +309,25 @@ def _visitors(ev: DataFrame, kinds: list[str]) -> DataFrame:
 def _profile_part(ev: DataFrame, kinds: list[str], columns: list[str]) -> DataFrame:
     """Profile columns that don't depend on the latest day, from the records they need."""
     visitors = _visitors(ev, kinds).withColumn("latest_event_date", F.lit(None).cast("date"))
-    return profile_columns(visitors).select(*columns)
+    return in_declared_types(profile_columns(visitors).select(*columns))
+
+
+def in_declared_types(profile: DataFrame) -> DataFrame:
+    """Profile columns in their declared types. A value too large for its type is
+    an error here; the layout check reports it."""
+    types = {name: dtype for name, dtype, _ in PROFILE_LAYOUT}
+    return profile.select(*[F.col(c).cast(types[c]).alias(c) for c in profile.columns])
+
+
+def wide_visitor_profile(ev: DataFrame) -> DataFrame:
+    """The profile with room for any value, as the checks and the refresh read it."""
+    return profile_columns(_with_latest_day(_visitors(ev, ALL_KINDS), ev))
 
 
 def dim_visitor_profile(ev: DataFrame) -> DataFrame:
     """Behavioural profile, one row per visitor, 32 columns: journey, segment,
     revenue, navigation, engagement, preferences and acquisition."""
-    return profile_columns(_with_latest_day(_visitors(ev, ALL_KINDS), ev))
+    return in_declared_types(wide_visitor_profile(ev))
 
 
 def visitor_journey(ev: DataFrame) -> DataFrame:

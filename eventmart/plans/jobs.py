@@ -369,7 +369,7 @@ def _marts(ev: DataFrame) -> dict[str, DataFrame]:
         "dim_sessions": marts.dim_sessions(ev),
         "fact_daily_events": marts.fact_daily_events(ev),
         "fact_page_performance": marts.fact_page_performance(ev),
-        "dim_visitor_profile": visitor_profile.dim_visitor_profile(ev),
+        "dim_visitor_profile": visitor_profile.wide_visitor_profile(ev),
     }
 
 
@@ -390,35 +390,35 @@ def check_mart_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_visitor_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visitor type is never NULL; 'New' means one session, 'Returning' more."""
-    return checks.check_visitor_type(dim_visitor_profile(spark, source_dir))
+    return checks.check_visitor_type(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
 
 
 def check_profile_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """High value exactly when stored revenue is positive; conversion is 0 or 1."""
-    return checks.check_profile_flags(dim_visitor_profile(spark, source_dir))
+    return checks.check_profile_flags(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
 
 
 def check_journey_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """First date not after last; day gaps not negative; at least one active day."""
-    return checks.check_journey_dates(dim_visitor_profile(spark, source_dir))
+    return checks.check_journey_dates(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
 
 
 def check_derived_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions positive; bounces not above sessions; per-session ratios match their stored inputs
     (revenue within a cent, pages to 2 and bounces to 4 decimals)."""
-    return checks.check_derived_metrics(dim_visitor_profile(spark, source_dir))
+    return checks.check_derived_metrics(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
 
 
 def check_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile rows whose acquisition triple matches no event on the visitor's first day."""
     ev = events(spark, source_dir)
-    return checks.check_acquisition(visitor_profile.dim_visitor_profile(ev), ev)
+    return checks.check_acquisition(visitor_profile.wide_visitor_profile(ev), ev)
 
 
 def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (profile row, column) breaking the declared layout; an empty result means the
     profile can be stored as it is."""
-    return checks.conform_violations(dim_visitor_profile(spark, source_dir))
+    return checks.conform_violations(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
 
 
 def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,17 +37,12 @@ MART_NAMES = ["dim_users", "dim_sessions", "fact_daily_events", "fact_page_perfo
               "dim_visitor_profile"]
 
 
-def profile_in_declared_types(ev: DataFrame) -> DataFrame:
-    """The visitor profile with its declared column types (no row rejected)."""
-    return checks.declared_types(visitor_profile.dim_visitor_profile(ev))
-
-
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dim_users": marts.dim_users,
     "dim_sessions": marts.dim_sessions,
     "fact_daily_events": marts.fact_daily_events,
     "fact_page_performance": marts.fact_page_performance,
-    "dim_visitor_profile": profile_in_declared_types,
+    "dim_visitor_profile": visitor_profile.dim_visitor_profile,
 }
 
 PROFILE_REJECTS = "dim_visitor_profile_rejects"
@@ -129,7 +124,7 @@ def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str)
     breaking a limit can never be stored: it would fail the refresh.
     """
     checked_path = catalog.version_folder(root, version, "_profile_checked")
-    profile = visitor_profile.dim_visitor_profile(ev)
+    profile = visitor_profile.wide_visitor_profile(ev)
     profile.withColumn("_broken", checks.layout_violations(profile)) \
         .write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)

@@ -55,7 +55,7 @@ def test_page_performance(events):
 def test_revenue_beyond_its_column_is_reported(spark):
     ev = curated(spark, [{"user_pseudo_id": "rich", "event_name": "purchase", "event_date": D1, "session_id": 1,
                           "purchase_revenue_usd": 2e10, "transaction_id": "t"}])
-    found = {r.column_name for r in checks.conform_violations(visitor_profile.dim_visitor_profile(ev)).collect()}
+    found = {r.column_name for r in checks.conform_violations(visitor_profile.wide_visitor_profile(ev)).collect()}
     assert "total_revenue_usd" in found
 
 
@@ -89,4 +89,4 @@ def test_estimates_stay_within_five_percent(spark, medium_dir):
 
 
 def test_profile_is_stored_in_declared_types(events):
-    assert dict(pipeline.profile_in_declared_types(events).dtypes)["total_revenue_usd"] == "decimal(12,2)"
+    assert dict(pipeline.MART_BUILDERS["dim_visitor_profile"](events).dtypes)["total_revenue_usd"] == "decimal(12,2)"
