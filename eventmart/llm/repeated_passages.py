@@ -1,126 +1,137 @@
-"""Passages that occur more than once in a corpus, found with a sparse suffix array.
-
-A full suffix array sorts the rest of every text from every word on. Here only
-suffixes at chosen words are kept: of each ``WINDOW`` consecutive five-word
-sequences, the one with the smallest hash. The choice depends on the words
-alone, so a passage that occurs twice is cut at the same places both times, and
-any passage of ``PASSAGE`` words holds at least two of them.
-
-The kept suffixes are sorted, which brings equal continuations together.
-Neighbours are compared word by word, to the right from the chosen word and then
-to the left of it; ``PASSAGE`` common words or more make a passage. Longer
-passages are covered by several suffixes, whose spans are joined at the end.
-
-A suffix is written as one exact hash of its first words and one byte for each
-further word, so a span may now and then be a word too long.
+"""Passages that occur more than once in a corpus.
+
+A suffix array sorts the rest of every text from every word on; a passage of
+``PASSAGE`` words repeats where two neighbours begin with as many equal words.
+For that, only these first words of a suffix count, and only whether they are
+equal. So suffixes are compared by a hash of them, called a window here. Every
+window of every text takes part, however common its words are elsewhere.
+
+Most windows occur once, and they are ruled out many at a time. Each window has
+a chosen word: where the five-word sequence with the smallest hash begins, among
+its first ``CHOICES``. Neighbouring windows mostly choose the same word and make
+one row. Equal windows choose alike, and share at least ``SHARED`` words from
+there on, so rows are sorted by a hash of these:
+
+- a row without a neighbour of the same hash has no repeated window;
+- rows with the same words from their first window to their last are copies, and
+  one of them stands for all in what follows;
+- the windows of the other rows are counted one by one.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventmart.llm.hashing import mix, sequence_hashes, word_hashes
+from eventmart.llm.hashing import mix, word_hashes
 from eventmart.llm.tables import stored
 
-PASSAGE, SEQUENCE, WINDOW = 50, 5, 24
-BEFORE = WINDOW + SEQUENCE
-SUFFIX = "doc_id long, word int, suffix binary, before binary, n_after int, n_before int"
-SPAN = "doc_id long, first_word int, end_word int, other_doc_id long"
+PASSAGE, SEQUENCE, CHOICES = 50, 5, 24
+SHARED = PASSAGE - CHOICES + 1
+BASE = 0x9E3779B97F4A7C15
+ROW = "shared long, whole long, doc_id long, first_word int, windows binary"
+FOUND = "doc_id long, first_word int, end_word int, other_doc_id long, window long, copied boolean"
+
+
+@lru_cache(maxsize=64)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse, from 0 on."""
+    return tuple(np.cumprod(np.array([1] + [base] * (size - 1), np.uint64), dtype=np.uint64)
+                 for base in (BASE, pow(BASE, -1, 1 << 64)))
 
 
 def chosen_words(sequences: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash of each window, the rightmost of equal ones."""
+    """For each ``CHOICES`` consecutive sequences, the place of the smallest hash, the rightmost of equal ones."""
     places = np.uint64(0xFFFFFFFF)
     least = (sequences & ~places) | (places - np.arange(len(sequences), dtype=np.uint64))
-    window, width = min(WINDOW, len(least)), 1
-    while 2 * width <= window:
+    width = 1
+    while 2 * width <= CHOICES:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    if window > width:
-        least = np.minimum(least[:width - window], least[window - width:])
-    kept = least[np.concatenate(([True], least[1:] != least[:-1]))]
-    return (places - (kept & places)).astype(np.int64)
+    if CHOICES > width:
+        least = np.minimum(least[:width - CHOICES], least[CHOICES - width:])
+    return (places - (least & places)).astype(np.int64)
 
 
-def suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Chosen words of a text, their suffixes, what stands before them, last word first, and the number of words."""
+def window_rows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a text: hash of the shared words, hash of all words, first window; then the hashes of all windows."""
     words = word_hashes(text)[0]
-    if len(words) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros((0, 8 + PASSAGE), np.uint8), np.zeros((0, BEFORE), np.uint8), len(words)
-    sequences = sequence_hashes(words, SEQUENCE)
-    places = chosen_words(sequences)
-    short = np.concatenate((np.zeros(BEFORE, np.uint8), (words >> np.uint64(56)).astype(np.uint8), np.zeros(PASSAGE, np.uint8)))
-    context = np.lib.stride_tricks.sliding_window_view(short, BEFORE + PASSAGE)[places]
-    exact = mix(sequences[places]).astype(">u8").view(np.uint8).reshape(-1, 8)
-    return places, np.hstack((exact, context[:, BEFORE:])), context[:, BEFORE - 1::-1], len(words)
-
-
-def _binaries(rows: np.ndarray) -> pa.Array:
-    """One binary value for each row of bytes."""
-    whole = pa.py_buffer(np.ascontiguousarray(rows))
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, whole]).cast(pa.binary())
-
-
-def _suffix_rows(docs: DataFrame) -> DataFrame:
+    n = len(words) - PASSAGE + 1
+    if n < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    up, down = _powers(1 << len(words).bit_length())
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)))
+    each = lambda width: mix((total[width:] - total[:-width]) * down[:len(total) - width])
+    between = lambda first, end: mix((total[end] - total[first]) * down[first])
+    chosen = chosen_words(each(SEQUENCE))[:n]
+    first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
+    last = np.append(first[1:], n) - 1
+    chosen = chosen[first]
+    return (between(chosen, chosen + SHARED), between(first, last + PASSAGE), first,
+            (each(PASSAGE) >> np.uint64(32)).astype(np.uint32))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            found = [suffixes(t.as_py()) for t in batch.column(1)]
-            counts = [len(f[0]) for f in found]
-            places = np.concatenate([f[0] for f in found])
-            totals = np.repeat([f[3] for f in found], counts)
+            if not batch.num_rows:
+                continue
+            shared, whole, first, windows = zip(*(window_rows(t.as_py()) for t in batch.column(1)), strict=True)
+            before = np.cumsum([0, *map(len, windows)])
+            ends = np.append(np.concatenate([f + b for f, b in zip(first, before[:-1], strict=True)]), before[-1])
+            parts = [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(np.concatenate(windows))]
             yield pa.record_batch({
-                "doc_id": np.repeat(np.asarray(batch.column(0)), counts), "word": places.astype(np.int32),
-                "suffix": _binaries(np.concatenate([f[1] for f in found])),
-                "before": _binaries(np.concatenate([f[2] for f in found])),
-                "n_after": np.minimum(totals - places, PASSAGE).astype(np.int32),
-                "n_before": np.minimum(places, BEFORE).astype(np.int32)})
-
-    return docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, SUFFIX)
-
+                "shared": np.concatenate(shared).view(np.int64), "whole": np.concatenate(whole).view(np.int64),
+                "doc_id": np.repeat(np.asarray(batch.column(0)), [len(f) for f in first]),
+                "first_word": np.concatenate(first).astype(np.int32),
+                "windows": pa.Array.from_buffers(pa.binary(), len(ends) - 1, parts)})
 
-def _common(rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """How many leading entries each row shares with the next, within the shorter one's limit."""
-    differs = np.column_stack((rows[1:] != rows[:-1], np.ones(len(rows) - 1, bool)))
-    return np.minimum(differs.argmax(axis=1), np.minimum(limits[1:], limits[:-1]))
-
-
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Binary values of one length as rows of bytes."""
-    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return np.frombuffer(whole.cast(pa.binary(width)).buffers()[1], np.uint8, len(whole) * width,
-                         whole.offset * width).reshape(-1, width)
+    return docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, ROW)
 
 
 def compare_neighbours(batches):
-    """Spans that neighbouring suffixes share; then the first and last suffix, which border on other tasks."""
-    last = first = None
+    """Spans of rows that are copies, and the windows that are left to count.
+
+    Rows come sorted. Those at either end of a batch may go on in another one, so
+    their windows are always counted.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        first = first or batch.slice(0, 1)
-        table = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks()
-        last = batch.slice(batch.num_rows - 1)
-        doc, word = np.asarray(table["doc_id"]), np.asarray(table["word"])
-        suffix = _matrix(table["suffix"], 8 + PASSAGE)
-        right = _common(suffix[:, 8:], np.asarray(table["n_after"]))
-        left = _common(_matrix(table["before"], BEFORE), np.asarray(table["n_before"]))
-        hit = np.flatnonzero((suffix[1:, :8] == suffix[:-1, :8]).all(axis=1) & (left + right >= PASSAGE))
-        own, other = np.concatenate((hit, hit + 1)), np.concatenate((hit + 1, hit))
-        left, right = np.tile(left[hit], 2), np.tile(right[hit], 2)
-        yield _output(len(own), doc_id=doc[own], first_word=(word[own] - left).astype(np.int32),
-                      end_word=(word[own] + right).astype(np.int32), other_doc_id=doc[other])
-    if last:
-        for border in (first, last):
-            yield _output(1, **{name: border.column(name) for name in border.schema.names})
+        shared, whole, doc, first = (np.asarray(batch.column(k)) for k in range(4))
+        column = batch.column(4)
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 4
+        hashes, count = np.frombuffer(column.buffers()[2], np.uint32, ends[-1]), np.diff(ends)
+        opens = np.concatenate(([True], shared[1:] != shared[:-1]))
+        leads = np.flatnonzero(opens | np.concatenate(([True], whole[1:] != whole[:-1])))
+        size = np.diff(np.append(leads, len(doc)))
+        group = np.cumsum(opens)[leads] - 1
+        counted = np.bincount(group) > 1
+        counted[[0, -1]] = True
+
+        lead, copies = np.repeat(leads, size), np.flatnonzero(np.repeat(size, size) > 1)
+        other = np.where(lead[copies] == copies, copies + 1, lead[copies])
+        yield _output(len(copies), doc_id=doc[copies], first_word=first[copies],
+                      end_word=(first + count + PASSAGE - 1).astype(np.int32)[copies], other_doc_id=doc[other])
+
+        left, copied = leads[counted[group]], size[counted[group]] > 1
+        own = np.repeat(np.arange(len(left)), count[left])
+        step = np.arange(len(own)) - np.repeat(np.cumsum(count[left]) - count[left], count[left])
+        row = left[own]
+        word = (first[row] + step).astype(np.int32)
+        window = mix(shared[row].view(np.uint64) + hashes[ends[row] + step])
+        yield _output(len(own), doc_id=doc[row], first_word=word, end_word=word + np.int32(PASSAGE),
+                      window=window.view(np.int64), copied=copied[own])
 
 
 def _output(rows: int, **columns) -> pa.RecordBatch:
     kinds = {"doc_id": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32(), "other_doc_id": pa.int64(),
-             "word": pa.int32(), "suffix": pa.binary(), "before": pa.binary(), "n_after": pa.int32(), "n_before": pa.int32()}
+             "window": pa.int64(), "copied": pa.bool_()}
     return pa.record_batch({name: columns.get(name, pa.nulls(rows, kind)) for name, kind in kinds.items()})
 
 
@@ -128,20 +139,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row for each repeated passage of each document of ``docs`` (doc_id, text).
 
     Returns doc_id, first_word and end_word (numbers of words, the end is not
-    included), n_words, and other_doc_id, the smallest id among the neighbours
-    that share a part of it. A passage may repeat within one document; then
-    other_doc_id can be its own. Texts under ``PASSAGE`` words, null texts and
-    rows without an id have no passages. Other columns are ignored.
+    included), n_words, and other_doc_id, a document that shares a part of it. A
+    passage may repeat within one document; then other_doc_id can be its own.
+    Texts under ``PASSAGE`` words, null texts and rows without an id have no
+    passages. Words are compared by hashes. Other columns are ignored.
     """
-    order = ["suffix", "doc_id", "word"]
-    columns = SPAN + ", word int, suffix binary, before binary, n_after int, n_before int"
-    rows = _suffix_rows(docs)
-    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(compare_neighbours, columns), "suffix-neighbours")
-    # Two suffixes of each task are left to compare with those of the next.
-    borders = found.filter("suffix is not null").select(rows.columns).coalesce(1).sortWithinPartitions(*order)
-    spans = (found.union(borders.mapInArrow(compare_neighbours, columns)).filter("suffix is null")
-             .select("doc_id", "first_word", "end_word", "other_doc_id")
+    order = ["shared", "whole", "doc_id", "first_word"]
+    found = stored(_rows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(compare_neighbours, FOUND), "passage-windows")
+    windows = found.filter("window is not null").drop("end_word", "other_doc_id")
+    repeated = (windows.groupBy("window")
+                .agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                .filter("n > 1"))
+    counted = windows.join(repeated, "window").select(
+        "doc_id", "first_word", (F.col("first_word") + PASSAGE).alias("end_word"),
+        F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_doc_id"))
+    spans = (found.filter("window is null").select(counted.columns).union(counted)
              .groupBy("doc_id", "first_word", "end_word").agg(F.min("other_doc_id").alias("other_doc_id")))
     by_place = W.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(by_place.rowsBetween(W.unboundedPreceding, -1))

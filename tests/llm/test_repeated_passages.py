@@ -1,3 +1,5 @@
+from collections import Counter
+
 from eventmart.llm.repeated_passages import PASSAGE, repeated_passages
 
 
@@ -47,3 +49,22 @@ def test_many_tasks_give_the_same_spans(spark, make_docs, words):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.enabled", True)
     assert few == {k: set(range(400)) for k in range(30)}
+
+
+def test_passages_with_parts_that_are_common_elsewhere(make_docs, words):
+    """Rare words before, after or around a text that many other documents have too."""
+    texts = []
+    for common, before, after in ((45, 15, 0), (45, 0, 15), (40, 8, 8), (30, 30, 0)):
+        notice, left, right = words(common), words(before), words(after)
+        texts += [words(20) + left + notice + right + words(20) for _ in range(2)]
+        texts += [words(20) + notice + words(20) for _ in range(60)]
+        texts += [words(20) + left + notice + words(20) for _ in range(30)]
+        texts += [words(20) + notice + right + words(20) for _ in range(30)]
+    windows = lambda text: [tuple(text[k:k + PASSAGE]) for k in range(len(text) - PASSAGE + 1)]
+    n = Counter(w for text in texts for w in windows(text))
+    want = {}
+    for doc, text in enumerate(texts):
+        for k, window in enumerate(windows(text)):
+            if n[window] > 1:
+                want.setdefault(doc, set()).update(range(k, k + PASSAGE))
+    assert covered(repeated_passages(make_docs([(k, " ".join(t)) for k, t in enumerate(texts)])).collect()) == want
