@@ -34,7 +34,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 BLOCK = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure",
          "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section",
          "summary", "table", "tbody", "tfoot", "thead", "tr", "ul", "caption"}
-# Words in a class, id or role that mark an element as something other than the text.
+# Words in a class, role or id that mark an element as something other than the text.
 MARKS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
          "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus",
          "footer", "gdpr", "login", "menu", "menubar", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -44,9 +44,12 @@ MARKS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+|[^<>]*+)>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
-MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S+))?")
 NAME_PART = re.compile(r"[a-z]+")
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements of a main part whose id can tell what they are for. Others have one as the target of links to the text.
+GROUPS = {"div", "ul", "ol"}
 
 
 def _left_out(name: str, attributes: str, in_main: bool) -> bool:
@@ -54,8 +57,15 @@ def _left_out(name: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or name in MAIN and not in_main or name in ("html", "body"):
         return False
-    parts = {p for value in MARKED.findall(attributes) for p in NAME_PART.findall(value.lower())}
-    return not parts.isdisjoint(MARKS) or bool(HIDDEN.search(attributes))
+    # Of attributes with the same name, the first counts.
+    own = {key: value.strip("\"'") for key, value in reversed(ATTRIBUTE.findall(attributes.lower()))}
+    if (own.get("hidden", "until-found").strip() != "until-found" or own.get("aria-hidden", "").strip() == "true"
+            or NOT_SHOWN.search(own.get("style", ""))):
+        return True
+    kinds = own.get("class", "")
+    anchor = name in HEADINGS or in_main and (name not in GROUPS or "section" in kinds.split())
+    told = f"{kinds} {own.get('role', '')} {'' if anchor else own.get('id', '')}"
+    return not MARKS.isdisjoint(NAME_PART.findall(told))
 
 
 def blocks(page: str) -> list[tuple[str, list[str], bool]]:

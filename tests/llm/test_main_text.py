@@ -18,6 +18,18 @@ def test_page_without_mark():
         "Title here", "First bold part & more words in it to read", "Last paragraph of the text, with a link."]
 
 
+def test_attributes_that_only_look_like_marks():
+    """Text stays unless an element is hidden or marked as something else."""
+    shown = ['p style="overflow:hidden"', 'p aria-hidden="false"', 'p class="hidden-xs"', 'a href="/hidden-valley"', "p hidden=until-found",
+             'section id="related-work"', 'h2 id="search-results"', 'a id="share"', 'div class="section level2" id="notice"',
+             'p data-id="search"', 'p title="display:none"']
+    left_out = ["p hidden", 'p hidden=""', "p aria-hidden=true", 'p style="color:red; display: none"', 'div id="related-posts"',
+                'section class="comments"', 'div role="search"']
+    page = "".join(f"<{tag}>{k}</{tag.split()[0]}><br>" for k, tag in enumerate(shown + left_out))
+    assert " ".join(text for text, _, _ in blocks(f"<main>{page}</main>")).split() == [str(k) for k in range(len(shown))]
+    assert [text for text, _, _ in blocks('<h2 id="search-results">Found</h2><section id="comments">me too</section>')] == ["Found"]
+
+
 def test_marked_pages_give_their_article(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "odd", "pages.parquet"))
     found = {r.page_id: r.text for r in extract_main_text(pages, learn_tag_costs(pages)).collect()}
