@@ -3,8 +3,10 @@
 Replies quote what they answer: lines that start with one ``>`` for each level.
 Every message is cut into passages, runs of lines of one level between blank
 lines. A passage that isn't quoted belongs to its message; its normalised text
-is hashed, and of equal passages the earliest message owns the hash. Quoted
-passages then find their origin by an equal hash. A message answers the origin
+is hashed. Quoted passages find their origin by an equal hash. Many messages can
+say the same, such as "Thanks!", so an origin should also quote what stands one
+level deeper in the quotation. Of the messages that agree in as much of this as
+any does, the earliest is the origin. A message answers the origin
 of its outermost quotation, and of several origins the one with most matching
 text. Following the answers up gives the first message of a conversation.
 """
@@ -34,11 +36,37 @@ def passages(messages: DataFrame) -> DataFrame:
     return joined.withColumn("hash", F.sha2(F.lower(F.regexp_replace("text", r"\s+", " ")), 256))
 
 
+def _with_contexts(parts: DataFrame) -> DataFrame:
+    """Passages (message_id, place, level, hash, size), once for each way to name what their writer quoted.
+
+    The ways are, by ``rank``: 0 all deeper levels, 1 the next deeper level, 2 the
+    quoted passage right before, 3 nothing. Levels are told from the deepest up,
+    which is the same in a message and in quotations of it.
+    """
+    said = F.array_join(F.sort_array(F.collect_list(F.struct("place", "hash")))["hash"], " ")
+    levels = parts.groupBy("message_id", "level").agg(F.sha2(said, 256).alias("said"))
+    inward = W.partitionBy("message_id").orderBy(F.desc("level"))
+    numbered = levels.withColumn("one", F.xxhash64(F.row_number().over(inward), "said"))
+    quoted = numbered.select(
+        "message_id", "level", F.lag("said").over(inward).alias("next"),
+        F.coalesce(F.bit_xor("one").over(inward.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).cast("string").alias("all"))
+    in_order = W.partitionBy("message_id").orderBy("place")
+    before = F.when(F.lag("level").over(in_order) == F.col("level") + 1, F.lag("hash").over(in_order))
+    ways = [F.struct(F.lit(rank).alias("rank"), context.alias("context"))
+            for rank, context in enumerate((F.col("all"), F.col("next"), F.col("before"), F.lit("")))]
+    return (parts.select("message_id", "place", "level", "hash", F.length("text").alias("size"), before.alias("before"))
+            .join(quoted, ["message_id", "level"])
+            .select("message_id", "place", "level", "hash", "size", F.inline(F.array(*ways))).filter("context is not null"))
+
+
 def answers(parts: DataFrame) -> DataFrame:
     """The message that each quoting message answers: (message_id, parent_id)."""
-    owners = parts.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("owner"))
-    found = (parts.filter("level > 0").join(owners, "hash").filter("owner < message_id")
-             .groupBy("message_id", "level", "owner").agg(F.sum(F.length("text")).alias("matched")))
+    named = _with_contexts(parts)
+    owners = named.filter("level = 0").groupBy("hash", "rank", "context").agg(F.min("message_id").alias("owner"))
+    origin = F.min(F.struct("rank", "owner"))["owner"]
+    found = (named.filter("level > 0").join(owners, ["hash", "rank", "context"]).filter("owner < message_id")
+             .groupBy("message_id", "place", "level", "size").agg(origin.alias("owner"))
+             .groupBy("message_id", "level", "owner").agg(F.sum("size").alias("matched")))
     best = F.min(F.struct("level", (-F.col("matched")).alias("less"), "owner"))
     return found.groupBy("message_id").agg(best["owner"].alias("parent_id"))
 
@@ -46,20 +74,20 @@ def answers(parts: DataFrame) -> DataFrame:
 def _first_messages(linked: DataFrame) -> DataFrame:
     """Follow (message_id, parent_id) to the top: message_id, conversation_id, depth.
 
-    Each round doubles the distance that every message has looked up. Parents
-    are earlier than their answers, so there are no circles.
+    Each round doubles the distance that a message has looked up, until it has
+    reached the top. Parents are earlier than their answers, so there are no circles.
     """
     top = stored(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
-                               F.col("parent_id").isNotNull().cast("int").alias("depth")), "conversation-tops")
-    while True:
+                               F.col("parent_id").isNotNull().cast("int").alias("depth"),
+                               F.col("parent_id").isNull().alias("done")), "conversation-tops")
+    while not top.filter("not done").isEmpty():
         above = top.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("higher"),
-                           F.col("depth").alias("more"))
-        top = stored(top.join(above, "conversation_id")
-                     .select("message_id", F.col("higher").alias("conversation_id"),
-                             (F.col("depth") + F.col("more")).alias("depth"), "more"), "conversation-tops")
-        if top.filter("more > 0").isEmpty():
-            return top.drop("more")
-        top = top.drop("more")
+                           F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = (top.filter("not done").join(above, "conversation_id")
+                 .select("message_id", F.col("higher").alias("conversation_id"),
+                         (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done")))
+        top = stored(top.filter("done").union(moved), "conversation-tops")
+    return top.drop("done")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:

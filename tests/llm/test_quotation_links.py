@@ -28,5 +28,18 @@ def test_long_threads_and_common_passages(spark):
     assert {found[200 + k].parent_id for k in range(50)} == {100}
 
 
+def test_repeated_short_messages_stay_in_their_conversation(spark):
+    """Mail made up for this test: in each conversation, the same short words answer another question."""
+    mail = []
+    for k in range(0, 60, 10):
+        ask = f"Question {k}?"
+        mail += [(k, ask), (k + 1, f"> {ask}\n\nYes."), (k + 2, f">> {ask}\n\n> Yes.\n\nThanks!"),
+                 (k + 3, f">>> {ask}\n\n>> Yes.\n\n> Thanks!\n\nBye."), (k + 4, f">> {ask}\n> Yes.\n\nReally?")]
+    found = {r.message_id: (r.parent_id, r.conversation_id)
+             for r in link_quotations(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    for k in range(0, 60, 10):
+        assert [found[k + n] for n in range(5)] == [(None, k), (k, k), (k + 1, k), (k + 2, k), (k + 1, k)]
+
+
 def test_no_messages(mail):
     assert link_quotations(mail.limit(0)).count() == 0
