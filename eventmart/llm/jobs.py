@@ -1,7 +1,7 @@
 """Jobs over a folder of corpus tables: each takes (spark, source folder).
 
 They bind the operators of this subpackage to the tables ``documents``,
-``labels``, ``pages`` and ``conversations`` with production parameters.
+``labels``, ``pages`` and ``embeddings`` with production parameters.
 """
 
 from __future__ import annotations
@@ -9,12 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import exact_dedup, jaccard_join, main_text, mixing, pieces, ppm_language, quality, repeated_passages
+from eventmart.llm import (
+    exact_dedup,
+    jaccard_join,
+    main_text,
+    mixing,
+    pieces,
+    pivot_clusters,
+    ppm_language,
+    quality,
+    repeated_passages,
+    url_filter,
+)
 from eventmart.llm.tables import read_table, stored
 
 # Sources weigh 3, 1, 2 in turn; the mix has half as many words again as the corpus.
 SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS = (3, 1, 2), 1.5, 2
 
+# Sites and languages to leave out or to take whatever their addresses say.
+SITE_RULES = (
+    url_filter.Rule("net", "/", url_filter.BLOCK),
+    url_filter.Rule("example.net", "/en/", url_filter.ALLOW),
+    url_filter.Rule("example.com", "/de/", url_filter.BLOCK),
+    url_filter.Rule("org", "/fr/", url_filter.ALLOW),
+)
+
 
 def held_out(doc_id: Column) -> Column:
     """Every third document, by a checksum of its id, is kept from training."""
@@ -71,3 +90,19 @@ def extract_pages(spark: SparkSession, source: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Passages of 50 words or more that occur more than once in the documents."""
     return repeated_passages.repeated_passages(read_table(spark, source, "documents"))
+
+
+def filter_addresses(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each web page may be used, by its address: rules for sites first, then words in the address."""
+    url = F.col("url")
+    judged = read_table(spark, source, "pages").select(
+        "page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"),
+        url_filter.judge(url, SITE_RULES).alias("judgement"))
+    return judged.select("page_id", "host", "path", "judgement.rule", "judgement.verdict", "judgement.terms")
+
+
+def cluster_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Embeddings in eight clusters, with the sum of squared distances in each."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return pivot_clusters.with_inertia(*pivot_clusters.cluster_vectors(
+        read_table(spark, source, "embeddings"), "vec_id", "embedding", order))
