@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.components import components
 from eventmart.llm.hashing import mix, shingle_set
-from eventmart.llm.tables import stored
+from eventmart.llm.tables import slices, stored
 
 BAND_GROWTH = 1.5
 # Assumed chance that a set has a given element of an unrelated one.
@@ -138,7 +138,7 @@ def _key(own: np.ndarray) -> int:
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
     """One row for each document: doc_id, set_key (null if it has no words), n_shingles and sketch."""
     def describe(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([_key(s) if len(s) else None for s in sets], pa.int64()),
@@ -158,7 +158,7 @@ def index_entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     bands = plan_bands(percent, docs.count())
 
     def index(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             sets = [s for s in (shingle_set(t.as_py(), width) for t in batch.column(0)) if len(s)]
             entries = [signatures(s, bands, percent).view(np.int64) for s in sets]
             if entries:
@@ -177,7 +177,7 @@ def sketch(own: np.ndarray) -> np.ndarray:
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Whole sets (set_key, elements) of the ``wanted`` documents (doc_id, set_key)."""
     def build(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column(1)], pa.binary())],
                 names=["set_key", "elements"])

@@ -17,33 +17,33 @@ text, whatever the segmentation.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from eventmart.llm.tables import slices
+
 SPACE = "▁"
 PART = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 BYTES_PENALTY = 10.0
-CACHED_PARTS, CACHED_LENGTH = 500_000, 40
+# Memory for the parts that a task keeps, and the longest part that it keeps.
+CACHE_BYTES, CACHED_LENGTH = 32 << 20, 40
+ENTRY_BYTES = 100
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and scores, the ids of the 256 single bytes, and a digest of it all."""
+    """Pieces with their ids and scores, and the ids of the 256 single bytes."""
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
 
-    @property
-    def digest(self) -> str:
-        return hashlib.sha256(repr((sorted(self.pieces.items()), self.byte_ids)).encode()).hexdigest()
-
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model with byte fallback."""
@@ -64,13 +64,15 @@ class _Parts(dict):
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.bytes = encode, 0
 
     def __missing__(self, part: str) -> bytes:
         ids = self.encode(part)
         if len(part) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PARTS:
+            self.bytes += sys.getsizeof(part) + sys.getsizeof(ids) + ENTRY_BYTES
+            if self.bytes > CACHE_BYTES:
                 self.clear()
+                self.bytes = 0
             self[part] = ids
         return ids
 
@@ -147,17 +149,6 @@ class Codec:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode()[1:]
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def _shared_codec(vocabulary: Vocabulary, digest: str) -> Codec:
-    """The codec of this Python process, with the parts that earlier tasks have encoded."""
-    if digest not in _codecs:
-        _codecs.clear()
-        _codecs[digest] = Codec(vocabulary)
-    return _codecs[digest]
-
-
 def default_vocabulary_path() -> str:
     """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -169,11 +160,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null texts have null ids and no tokens; empty texts have an empty list.
     Other columns are ignored; no rows give no rows.
     """
-    digest = vocabulary.digest
 
     def encode(batches):
-        codec = _shared_codec(vocabulary, digest)
-        for batch in batches:
+        codec = Codec(vocabulary)
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             ids = [codec.encode(t.as_py() or "") for t in batch.column(1)]
             sizes = np.array([len(i) for i in ids], np.int64)
             ends = np.concatenate(([0], np.cumsum(sizes)))
@@ -181,6 +171,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                                              mask=pa.array(np.array(batch.column(1).is_null())))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(sizes)],
                                              names=["doc_id", "token_ids", "n_tokens"])
+        # Python workers outlive their tasks.
+        codec.parts.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, n_tokens long")
@@ -188,10 +180,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` (doc_id, token_ids, n_tokens) with the decoded ``text``; null ids give a null text."""
-    digest = vocabulary.digest
 
     def decode(batches):
-        codec = _shared_codec(vocabulary, digest)
+        codec = Codec(vocabulary)
         for batch in batches:
             lists = batch.column(1)
             texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists]

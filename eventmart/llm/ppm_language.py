@@ -16,7 +16,6 @@ between words don't weigh.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ ORDER = 3
 SYMBOLS = 27 + 128  # separator, a to z, bytes from 0x80
 UNKNOWN = "und"
 CHUNK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 
 _SYMBOL = np.zeros(256, np.uint8)
 _SYMBOL[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -150,7 +148,7 @@ def train(labelled: DataFrame, max_documents: int = 600, max_contexts: int = 600
 
 def _predict(model: ContextTrees, text: str | None) -> tuple[str, float, float]:
     """Language, its probability among the learned ones, and bits for each symbol."""
-    if not model.languages or text is None or not LETTER.search(text):
+    if not model.languages or text is None or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, np.inf
     bits, n = model.code_lengths(text)
     best = int(bits.argmin())

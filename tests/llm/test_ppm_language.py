@@ -14,7 +14,7 @@ def test_held_out_accuracy(odd_documents):
 def test_texts_without_letters(make_docs, words):
     docs = make_docs([(1, " ".join(words(60)), "aa"), (2, "xyz kkw qqv " * 30, "bb")])
     trees = train(docs)
-    odd = make_docs([(1, None), (2, ""), (3, "123 !? €"), (4, "xyz kkw"), (5, "x" * 200_000), (None, "qqv")])
+    odd = make_docs([(1, None), (2, ""), (3, "123 ½ ② !? €"), (4, "xyz kkw"), (5, "x" * 200_000), (None, "qqv")])
     found = [(r.doc_id, r.lang_pred) for r in identify(odd, trees, ["doc_id"]).collect()]
     assert found[:4] == [(1, "und"), (2, "und"), (3, "und"), (4, "bb")]
     assert found[5] == (None, "bb")
