@@ -108,13 +108,19 @@ def mixed_documents(docs: DataFrame, weigh, share: float, max_repeats: float, al
                     seed: int = SEED) -> DataFrame:
     """The mix itself: rows of ``docs`` repeated; columns stay as they are.
 
-    Every row enters ``always`` times, whatever its source, and as often again
-    as ``mix`` says for the other parameters. Rows that share an id are
-    repeated alike.
+    Every row enters ``always`` times, whatever its source. What comes on top
+    follows the sources' targets, set as in ``mix``, but each row draws for
+    itself: no text is shuffled, and a source of n documents of like size misses
+    its target by a share in the order of 1 / sqrt(n). Equal rows are repeated
+    alike. A null source is a source of its own; no rows give no rows.
     """
-    copies = stored(mix(docs, weigh, share, max_repeats, seed).groupBy("doc_id")
-                    .agg((F.lit(always) + F.max("copies")).alias("copies")).filter("copies > 0"), "copies")
+    size = word_count(docs["text"])
+    totals = docs.groupBy("source").agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("documents"))
+    rates = stored(source_targets(weigh(totals), share, max_repeats), "source-targets").select(
+        F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), 11) / F.lit(float(1 << 53))
+    copies = F.lit(always) + _copies(rates["_target"], rates["_size"], draw)
     copy = unused(docs, "copy")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), copies["copies"])).alias(copy))
+    return (docs.join(rates, docs["source"].eqNullSafe(rates["_source"]))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), copies)).alias(copy))
             .drop(copy))

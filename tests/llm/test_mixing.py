@@ -35,3 +35,14 @@ def test_mixed_documents_keep_columns_and_every_row(make_docs):
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} == {1, 2, 3, None}
     assert mixed_documents(make_docs([]), tempered_weights(0.5), 0.5, 1).count() == 0
+
+
+def test_mixed_documents_come_near_the_targets(make_docs):
+    """Two sources of equal documents: the small one gets the greater share of what comes on top."""
+    docs = make_docs([(k, f"word {k}", None, "small" if k < 400 else "large") for k in range(4000)])
+    mixed = mixed_documents(docs, tempered_weights(0.5), 0.25, 1, always=1)
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # 1000 documents on top, by weights 1 to 3; 250 of them small.
+    assert counts["small"] == pytest.approx(650, abs=50)
+    assert counts["large"] == pytest.approx(3600 + 750, abs=100)
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mixed_documents(docs.repartition(5), tempered_weights(0.5), 0.25, 1, always=1).collect()))
