@@ -63,7 +63,7 @@ def transactions(transaction_id: Column | str = "transaction_id",
 # Revenue is summed as a decimal wide enough for exact cents-and-below totals:
 # the result does not depend on row order or partitioning, and a refund that
 # cancels a purchase nets to exactly zero.
-REVENUE_DECIMAL = "decimal(22,10)"
+REVENUE_DECIMAL = "decimal(24,10)"
 
 
 def exact_revenue_sum(c: Column | str = "purchase_revenue_usd") -> Column:

@@ -116,7 +116,7 @@ def check_acquisition(profile: DataFrame, ev: DataFrame) -> DataFrame:
 def layout_violations(profile: DataFrame) -> Column:
     """Per profile row, the names of the columns breaking the declared layout:
     a NULL or over-long key, strings over their character limit (characters,
-    not bytes), and decimals that do not fit their precision."""
+    not bytes), and numbers that do not fit their type."""
     broken = []
     for col, dtype, width in PROFILE_LAYOUT:
         c = F.col(col)
@@ -124,7 +124,7 @@ def layout_violations(profile: DataFrame) -> Column:
             bad = c.isNull() | (F.char_length(c) > width)
         elif width is not None:
             bad = F.char_length(c) > width
-        elif dtype.startswith("decimal"):
+        elif dtype.startswith(("decimal", "int", "smallint")):
             bad = c.isNotNull() & c.cast("string").try_cast(dtype).isNull()
         else:
             continue

@@ -3,7 +3,7 @@
 Flattening is one narrow projection per export: nested fields are lifted,
 parameters are picked out of the key/value array, the day is parsed and the
 times are cut to whole seconds. There is no shuffle; the only join is to the
-stream registry, which is broadcast once its size is checked.
+stream registry, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations

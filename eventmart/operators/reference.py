@@ -30,13 +30,6 @@ def _body(name: str, folder: Path | None = None) -> str:
     return ((folder or _HERE) / f"{name}.sql").read_text().strip().rstrip(";")
 
 
-# Shared relations a query file may read besides the source tables, each
-# defined by the reference SQL of the query of the same purpose.
-_SHARED = {
-    "visitor_profile_rows": "dim_visitor_profile",
-}
-
-
 # Queries whose curated events come from other raw relations than the tables.
 _DISTINCT_RAW = ("(SELECT DISTINCT * FROM raw_web_events)", "(SELECT DISTINCT * FROM raw_app_events)")
 _RAW_RELATIONS = {
@@ -50,8 +43,4 @@ def reference_sql(name: str, folder: str | Path | None = None) -> str:
     in this folder or in ``folder``."""
     body = _body(name, Path(folder) if folder else None)
     web, app = _RAW_RELATIONS.get(name, ("raw_web_events", "raw_app_events"))
-    ctes = [f"curated_events AS (\n{curated_events_sql(web, app)}\n)"]
-    for relation, source in _SHARED.items():
-        if relation in body:
-            ctes.append(f"{relation} AS (\n{_body(source)}\n)")
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n) AS q"
+    return f"WITH curated_events AS (\n{curated_events_sql(web, app)}\n)\nSELECT * FROM (\n{body}\n) AS q"

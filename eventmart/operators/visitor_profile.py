@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.aggregates import exact_revenue_sum
+from eventmart.functions.aggregates import any_flag, exact_revenue_sum
 from eventmart.functions.columns import (
     days_between,
     is_page_view,
@@ -107,7 +107,7 @@ def session_summary(ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_if(pv).alias("pageviews"),
         exact_revenue_sum().alias("revenue"),
-        F.max(F.when(rev > 0, 1).otherwise(0)).alias("has_positive_row"),
+        any_flag(rev > 0).alias("has_positive_row"),
         F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("engagement_msec"),
         F.sum("ga_session_number").alias("session_number_sum"),
         F.count("ga_session_number").alias("session_number_rows"),
@@ -205,7 +205,7 @@ def _per_group(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(on_session & pv).alias("pageviews"),
         exact_revenue_sum(s(rev)).alias("revenue"),
-        F.max(F.when(on_session & (rev > 0), 1).otherwise(0)).alias("has_positive_row"),
+        any_flag(on_session & (rev > 0)).alias("has_positive_row"),
         F.sum(s(F.coalesce(F.col("engagement_time_msec"), F.lit(0)))).alias("engagement_msec"),
         F.sum(s(F.col("ga_session_number"))).alias("session_number_sum"),
         F.count(s(F.col("ga_session_number"))).alias("session_number_rows"),
@@ -253,8 +253,9 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
     total_pageviews, unique_pages_visited, bounce_sessions, engagement_msec,
     session_number_sum, session_number_rows, acquisition (a struct with
     traffic_source, traffic_medium, traffic_campaign) and the seven
-    most-frequent columns. Decimals are rounded to their declared scale but
-    keep room for any value; the layout check reports those that don't fit.
+    most-frequent columns. Decimals are rounded to their declared scale, but they
+    and the counts keep room for any value; the layout check reports those that
+    don't fit.
     """
     n = F.col("total_sessions")
     revenue = F.col("revenue")
@@ -264,21 +265,21 @@ def profile_columns(visitors: DataFrame) -> DataFrame:
         "user_pseudo_id": F.col(VISITOR),
         "first_seen_date": F.col("first_seen_date"),
         "last_seen_date": F.col("last_seen_date"),
-        "total_sessions": n.cast("int"),
-        "total_events": F.col("total_events").cast("int"),
+        "total_sessions": n.cast("bigint"),
+        "total_events": F.col("total_events").cast("bigint"),
         "days_since_first_visit": days_between("first_seen_date", "last_seen_date"),
         "days_since_last_visit": days_between("last_seen_date", "latest_event_date"),
-        "active_days": F.col("active_days").cast("int"),
+        "active_days": F.col("active_days").cast("bigint"),
         "visitor_type": visitor_type(n),
         "has_converted": F.col("has_converted").cast("smallint"),
         "is_high_value": revenue_flag(revenue).cast("smallint"),
         "total_revenue_usd": to_fixed(revenue, WIDE, 2),
-        "total_transactions": F.col("total_transactions").cast("int"),
+        "total_transactions": F.col("total_transactions").cast("bigint"),
         "avg_revenue_per_session": per_session(revenue, n, WIDE, 2),
-        "total_pageviews": F.col("total_pageviews").cast("int"),
-        "unique_pages_visited": F.col("unique_pages_visited").cast("int"),
+        "total_pageviews": F.col("total_pageviews").cast("bigint"),
+        "unique_pages_visited": F.col("unique_pages_visited").cast("bigint"),
         "avg_pages_per_session": per_session(F.col("total_pageviews"), n, WIDE, 2),
-        "bounce_sessions": F.coalesce(F.col("bounce_sessions"), F.lit(0)).cast("int"),
+        "bounce_sessions": F.coalesce(F.col("bounce_sessions"), F.lit(0)).cast("bigint"),
         "bounce_rate": per_session(F.coalesce(F.col("bounce_sessions"), F.lit(0)), n, WIDE, 4),
         "total_engagement_sec": to_fixed(engagement_sec, WIDE, 2),
         "avg_engagement_sec_per_session": per_session(engagement_sec, n, WIDE, 2),
@@ -333,7 +334,7 @@ def dim_visitor_profile(ev: DataFrame) -> DataFrame:
 def visitor_journey(ev: DataFrame) -> DataFrame:
     """First and last dates, sessions, events, spans, recency against the
     data's latest day, active days and New/Returning."""
-    return profile_columns(_with_latest_day(_visitors(ev, ["day"]), ev)).select(*JOURNEY_COLUMNS)
+    return in_declared_types(profile_columns(_with_latest_day(_visitors(ev, ["day"]), ev)).select(*JOURNEY_COLUMNS))
 
 
 def visitor_commerce(ev: DataFrame) -> DataFrame:

@@ -416,9 +416,10 @@ def check_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_visitor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per (profile row, column) breaking the declared layout; an empty result means the
-    profile can be stored as it is."""
-    return checks.conform_violations(visitor_profile.wide_visitor_profile(events(spark, source_dir)))
+    """Store the profile rows that fit the declared layout in ``analytics_conformed`` and keep the
+    others apart. One row per (rejected row, column that doesn't fit); an empty result means that
+    the whole profile is stored."""
+    return pipeline.store_profile(spark, events(spark, source_dir), "analytics_conformed", f"{work_dir(spark, 'conformed')}/marts")
 
 
 def reconcile_mart_totals(spark: SparkSession, source_dir: str) -> DataFrame:

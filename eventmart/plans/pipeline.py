@@ -45,6 +45,7 @@ MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dim_visitor_profile": visitor_profile.dim_visitor_profile,
 }
 
+PROFILE_CHECKED = "_profile_checked"
 PROFILE_REJECTS = "dim_visitor_profile_rejects"
 
 
@@ -115,15 +116,30 @@ def create_marts(spark: SparkSession, ev: DataFrame, database: str,
     return mart_row_counts(spark, database)
 
 
+def store_profile(spark: SparkSession, ev: DataFrame, database: str, root: str, location: str | None = None) -> DataFrame:
+    """Build the profile and publish it alone: the rows that fit the declared
+    layout as ``dim_visitor_profile``, the others whole as
+    ``dim_visitor_profile_rejects``. Returns one row for each broken limit of a
+    rejected row."""
+    version = uuid.uuid4().hex
+    folders = _stage_profile(spark, ev, root, version)
+    catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
+    catalog.publish_tables(spark, database, folders)
+    checked = spark.read.parquet(catalog.version_folder(root, version, PROFILE_CHECKED))
+    return checked.select("user_pseudo_id", F.explode("_broken").alias("column_name"))
+
+
 def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str) -> dict[str, str]:
     """Write the profile in two parts: the rows that fit the declared layout,
-    stored with their declared types, and the rejected rows, kept whole. The profile is computed once: it is staged with a per-row
-    list of broken columns and both parts are read from that staging copy.
+    stored with their declared types, and the rejected rows, kept whole.
+
+    The profile is computed once: it is staged with a per-row list of broken
+    columns, and both parts are read from that staging copy.
 
     The stored part passes through ``conform_to_schema`` as well, so a row
     breaking a limit can never be stored: it would fail the refresh.
     """
-    checked_path = catalog.version_folder(root, version, "_profile_checked")
+    checked_path = catalog.version_folder(root, version, PROFILE_CHECKED)
     profile = visitor_profile.wide_visitor_profile(ev)
     profile.withColumn("_broken", checks.layout_violations(profile)) \
         .write.mode("errorifexists").parquet(checked_path)

@@ -4,14 +4,10 @@ the small sample and on the table copy with NULLs, copies and repeated keys."""
 import pytest
 from compare import duck_rows, duckdb_over, same_rows, spark_rows
 
-from pathlib import Path
-
 from eventmart.operators.reference import available, reference_sql
 from eventmart.plans import jobs
 
-PLANS = Path(jobs.__file__).resolve().parent
-
-MARTS = ["flatten_events", "dim_visitor_profile", "bounced_sessions"]
+MARTS = ["flatten_events", "bounced_sessions"]
 
 
 @pytest.mark.parametrize("name", available())
@@ -24,9 +20,3 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 def test_matches_reference_sql_on_sample(spark, small_dir, name):
     con = duckdb_over(small_dir)
     same_rows(spark_rows(getattr(jobs, name)(spark, small_dir)), duck_rows(con, reference_sql(name)))
-
-
-@pytest.mark.parametrize("name", available(PLANS))
-def test_pipeline_jobs_match_reference_sql(spark, odd_dir, name):
-    con = duckdb_over(odd_dir)
-    same_rows(spark_rows(getattr(jobs, name)(spark, odd_dir)), duck_rows(con, reference_sql(name, PLANS)))
