@@ -307,6 +307,31 @@ def _visitors(ev: DataFrame, kinds: list[str]) -> DataFrame:
     return _per_visitor(_per_group(_records(ev.select(*_PROFILE_INPUTS), kinds)))
 
 
+# How the measures of a group add up when groups of several loads meet.
+GROUP_KEYS = [VISITOR, "kind", "session", "value", "acquisition"]
+GROUP_MEASURES = {
+    "rows": F.sum, "pageviews": F.sum, "revenue": F.sum, "has_positive_row": F.max, "engagement_msec": F.sum,
+    "session_number_sum": F.sum, "session_number_rows": F.sum, "session_date": F.min, "last_date": F.max,
+}
+
+
+def profile_groups(ev: DataFrame) -> DataFrame:
+    """Sessions and value counts of every visitor: all that the profile needs of the events."""
+    return _per_group(_records(ev.select(*_PROFILE_INPUTS), ALL_KINDS))
+
+
+def combine_profile_groups(groups: DataFrame) -> DataFrame:
+    """One row for each group where ``groups`` has one from each of several loads."""
+    return groups.groupBy(*GROUP_KEYS).agg(*[
+        add(name).cast(groups.schema[name].dataType).alias(name) for name, add in GROUP_MEASURES.items()])
+
+
+def profile_of_groups(groups: DataFrame) -> DataFrame:
+    """The profile, with room for any value, from its groups instead of events."""
+    latest = groups.agg(F.max("last_date").alias("latest_event_date"))
+    return profile_columns(_per_visitor(groups).crossJoin(F.broadcast(latest)))
+
+
 def _profile_part(ev: DataFrame, kinds: list[str], columns: list[str]) -> DataFrame:
     """Profile columns that don't depend on the latest day, from the records they need."""
     visitors = _visitors(ev, kinds).withColumn("latest_event_date", F.lit(None).cast("date"))

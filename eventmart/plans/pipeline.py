@@ -122,15 +122,15 @@ def store_profile(spark: SparkSession, ev: DataFrame, database: str, root: str,
     ``dim_visitor_profile_rejects``. Returns one row for each broken limit of a
     rejected row."""
     version = uuid.uuid4().hex
-    folders = _stage_profile(spark, ev, root, version)
+    folders = stage_profile(spark, visitor_profile.wide_visitor_profile(ev), root, version)
     catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
     catalog.publish_tables(spark, database, folders)
     checked = spark.read.parquet(catalog.version_folder(root, version, PROFILE_CHECKED))
     return checked.select("user_pseudo_id", F.explode("_broken").alias("column_name"))
 
 
-def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str) -> dict[str, str]:
-    """Write the profile in two parts: the rows that fit the declared layout,
+def stage_profile(spark: SparkSession, profile: DataFrame, root: str, version: str) -> dict[str, str]:
+    """Write a profile with room for any value in two parts: the rows that fit the declared layout,
     stored with their declared types, and the rejected rows, kept whole.
 
     The profile is computed once: it is staged with a per-row list of broken
@@ -140,7 +140,6 @@ def _stage_profile(spark: SparkSession, ev: DataFrame, root: str, version: str)
     breaking a limit can never be stored: it would fail the refresh.
     """
     checked_path = catalog.version_folder(root, version, PROFILE_CHECKED)
-    profile = visitor_profile.wide_visitor_profile(ev)
     profile.withColumn("_broken", checks.layout_violations(profile)) \
         .write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
@@ -171,7 +170,7 @@ def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: s
         folder = catalog.version_folder(root, version, name)
         MART_BUILDERS[name](ev).write.mode("errorifexists").parquet(folder)
         folders[name] = folder
-    folders.update(_stage_profile(spark, ev, root, version))
+    folders.update(stage_profile(spark, visitor_profile.wide_visitor_profile(ev), root, version))
     catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
     catalog.publish_tables(spark, database, folders)
     return mart_row_counts(spark, database)
