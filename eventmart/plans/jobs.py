@@ -17,6 +17,7 @@ from eventmart.operators import (
     alerts,
     approx,
     attribution,
+    audience,
     checks,
     flatten,
     identity,
@@ -222,6 +223,12 @@ def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.channel_attribution(events(spark, source_dir))
 
 
+def audience_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct visitors per week, month and whole period, by country and device, from a stored summary."""
+    ev = events(spark, source_dir).select("user_pseudo_id", "event_date", "geo_country", "device_category")
+    return audience.audience_counts(audience.store_summary(ev, work_dir(spark, "audience")))
+
+
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site-search term: searches, visitors, sessions and sessions that went on to purchase."""
     ex = load_exports(spark, source_dir)
