@@ -88,7 +88,7 @@ _ACQUISITION_TYPE = ("struct<event_date_isnull:boolean,event_date:date,"
                      "traffic_campaign_isnull:boolean,traffic_campaign:string>")
 
 
-def _acquisition_key() -> Column:
+def acquisition_key() -> Column:
     """Earliest day first, then source, medium and campaign ascending, NULL after values."""
     fields = []
     for c in ("event_date", "traffic_source", "traffic_medium", "traffic_campaign"):
@@ -113,7 +113,7 @@ def session_summary(ev: DataFrame) -> DataFrame:
         F.count("ga_session_number").alias("session_number_rows"),
         F.min("event_date").alias("session_date"),
         F.max("event_date").alias("last_date"),
-        F.min(_acquisition_key()).alias("acquisition"),
+        F.min(acquisition_key()).alias("acquisition"),
     )
     return s.withColumn(
         "bounced", (F.col("pageviews") == 1) & (F.col("revenue") == 0))
@@ -163,7 +163,7 @@ def _records(ev: DataFrame, kinds: list[str]) -> DataFrame:
     # first aggregation keeps fixed-width buffers only (a hash aggregate).
     acquisition_record = F.struct(
         F.lit("acquisition").alias("kind"), F.lit(None).cast("long").alias("session"),
-        F.lit(None).cast("string").alias("value"), _acquisition_key().alias("acquisition"),
+        F.lit(None).cast("string").alias("value"), acquisition_key().alias("acquisition"),
         F.lit(False).alias("is_session"))
 
     def value_record(kind: str, value: Column, keep: Column | None = None) -> Column:
@@ -381,7 +381,7 @@ def visitor_preferences(ev: DataFrame) -> DataFrame:
 
 def visitor_acquisition(ev: DataFrame) -> DataFrame:
     """Source, medium and campaign of one event on the visitor's first day."""
-    first = ev.groupBy(VISITOR).agg(F.min(_acquisition_key()).alias("first"))
+    first = ev.groupBy(VISITOR).agg(F.min(acquisition_key()).alias("first"))
     return first.select(VISITOR, F.col("first.traffic_source").alias("acquisition_source"),
                         F.col("first.traffic_medium").alias("acquisition_medium"),
                         F.col("first.traffic_campaign").alias("acquisition_campaign"))

@@ -27,6 +27,7 @@ from eventmart.operators import (
     paths,
     reports,
     site_search,
+    timelines,
     visitor_profile,
 )
 from eventmart.plans import pipeline
@@ -229,6 +230,26 @@ def audience_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.audience_counts(audience.store_summary(ev, work_dir(spark, "audience")))
 
 
+def restore_session_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions once events without a session id are given the one they belong to."""
+    return timelines.restore_session_ids(events(spark, source_dir))
+
+
+def visitor_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's country and device with the periods in which they were valid."""
+    return timelines.attribute_history(events(spark, source_dir), ["geo_country", "device_category"])
+
+
+def peak_concurrent_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most visitors present at the same moment of each UTC date, and when."""
+    return timelines.peak_concurrent_visitors(events(spark, source_dir))
+
+
+def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days until new visitors come back, per acquisition medium, counting those who may still return."""
+    return timelines.return_curve(events(spark, source_dir), visitor_profile.acquisition_key())
+
+
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site-search term: searches, visitors, sessions and sessions that went on to purchase."""
     ex = load_exports(spark, source_dir)

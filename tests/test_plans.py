@@ -11,7 +11,7 @@ from eventmart.plans import jobs
 EAGER = {"audience_counts", "conform_visitor_profile", "run_into_chosen_targets", "restate_marts_after_updates", "create_marts", "refresh_all_marts", "quarantine_invalid_events", "identity_stitching",
          "visitor_segments", "conversion_propensity", "raw_schema_drift"}
 # Jobs that attach a one-row aggregate (latest day, total, population median).
-ONE_ROW_ATTACH = {"dim_visitor_profile", "visitor_journey", "tracking_alerts", "heavy_visitors_top",
+ONE_ROW_ATTACH = {"return_curve", "dim_visitor_profile", "visitor_journey", "tracking_alerts", "heavy_visitors_top",
                   "automated_traffic_detection", "check_visitor_type", "check_profile_flags",
                   "check_journey_dates", "check_derived_metrics", "check_acquisition",
                   "conform_visitor_profile", "reconcile_mart_totals", "check_mart_unique_keys"}

@@ -1,6 +1,7 @@
 """Streaming jobs over export files landing in two waves."""
 
 import os
+import random
 
 from compare import same_rows, spark_rows
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rows import param, raw_app, raw_web
 from eventmart.operators.flatten import curated_events
 from eventmart.plans import pipeline
 from eventmart.sources.exports import read_data_streams
-from eventmart.streaming import aggregates, ingest
+from eventmart.streaming import aggregates, checkouts, ingest
 
 
 def _row(i, day="20250301", visitor="v1", session=100, name="page_view", page="/a"):
@@ -143,3 +144,28 @@ def test_old_files_are_read_too(spark, tmp_path):
                 os.utime(os.path.join(d, f), (old, old))
     run()
     assert seen() == 3
+
+
+def test_abandoned_checkouts_under_any_order_of_arrival(spark, tmp_path):
+    """Made-up moves of few visitors arrive shuffled in four waves; after each, the list equals one worked out from all rows so far."""
+    rng, start, landing = random.Random(4), 1_740_787_200_000_000, Landing(spark, str(tmp_path))
+    rows = [dict(event_timestamp=start + rng.randrange(0, 5 * 3600) * 1_000_000 + rng.choice([0, 1]), event_name=name,
+                 user_pseudo_id=rng.choice(["v1", "v2", "v3", None]), user_id=rng.choice([None, "a", "b"]))
+            for name in ("begin_checkout", "purchase", "page_view") for _ in range(60 if name == "begin_checkout" else 12)]
+    rows += [dict(rows[0], event_name="purchase", event_timestamp=rows[0]["event_timestamp"] + checkouts.PATIENCE)]
+    rng.shuffle(rows)
+    seen, folder = [], str(tmp_path / "list")
+    for wave in range(4):
+        seen += rows[wave::4]
+        landing.land(rows[wave::4])
+        checkouts.watch_checkouts(spark, landing.web, landing.app, folder, str(tmp_path / "ckpt"))
+        end, expected = max(r["event_timestamp"] for r in seen) - checkouts.PATIENCE, {}
+        for r in seen:
+            key = r["user_pseudo_id"], r["event_timestamp"]
+            bought = any(p["event_name"] == "purchase" and p["user_pseudo_id"] == key[0]
+                         and 0 <= p["event_timestamp"] - key[1] <= checkouts.PATIENCE for p in seen)
+            if r["event_name"] == "begin_checkout" and key[0] and key[1] <= end and not bought:
+                expected[key] = max(expected.get(key, ""), r["user_id"] or "")
+        found = checkouts.abandoned_checkouts(spark, folder).select("user_pseudo_id", F.unix_micros("checkout_at"), "user_id")
+        assert {(r[0], r[1]): r[2] or "" for r in found.collect()} == expected
+        assert found.count() == len(expected) > 0
