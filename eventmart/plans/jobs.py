@@ -24,6 +24,7 @@ from eventmart.operators import (
     inventory,
     marts,
     models,
+    page_paths,
     paths,
     reports,
     site_search,
@@ -250,6 +251,16 @@ def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return timelines.return_curve(events(spark, source_dir), visitor_profile.acquisition_key())
 
 
+def page_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue expected in the rest of a session from each view of a page."""
+    return page_paths.page_value(events(spark, source_dir), work_dir(spark, "page-value"))
+
+
+def frequent_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page sequences of any length that at least 0.5% of all sessions share."""
+    return page_paths.frequent_paths(events(spark, source_dir))
+
+
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site-search term: searches, visitors, sessions and sessions that went on to purchase."""
     ex = load_exports(spark, source_dir)

@@ -8,7 +8,7 @@ import pytest
 from eventmart.plans import jobs
 
 # Jobs that write, train or iterate run eagerly and are checked elsewhere.
-EAGER = {"audience_counts", "conform_visitor_profile", "run_into_chosen_targets", "restate_marts_after_updates", "create_marts", "refresh_all_marts", "quarantine_invalid_events", "identity_stitching",
+EAGER = {"page_value", "frequent_paths", "audience_counts", "conform_visitor_profile", "run_into_chosen_targets", "restate_marts_after_updates", "create_marts", "refresh_all_marts", "quarantine_invalid_events", "identity_stitching",
          "visitor_segments", "conversion_propensity", "raw_schema_drift"}
 # Jobs that attach a one-row aggregate (latest day, total, population median).
 ONE_ROW_ATTACH = {"return_curve", "dim_visitor_profile", "visitor_journey", "tracking_alerts", "heavy_visitors_top",
