@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.columns import extract_param, micros_to_timestamp, parse_event_date
-from eventmart.sources.schemas import CURATED_SCHEMA, VIEW_COLUMNS
+from eventmart.sources.schemas import CURATED_SCHEMA, VERSION_FIELDS, VIEW_COLUMNS
 
 # Parameter that holds the session id when the stream registry names none.
 DEFAULT_SESSION_KEY = "session_id"
@@ -160,12 +160,21 @@ def latest_uploads(raw: DataFrame) -> DataFrame:
 
     Versions of an event agree in ``EVENT_KEY``, NULL equal to NULL, and differ
     in the offset between collection and upload. Of versions with the same
-    offset, which are re-deliveries, any one stays.
+    offset, the one with the greatest purchase revenue stays, then the one with
+    the latest valid date.
     """
-    newest = Window.partitionBy(*EVENT_KEY).orderBy(F.desc_nulls_last("event_server_timestamp_offset"))
+    newest = Window.partitionBy(*EVENT_KEY).orderBy(
+        F.desc_nulls_last("event_server_timestamp_offset"),
+        nested_field(raw, NESTED_FIELDS["purchase_revenue_usd"], T.DoubleType()).desc_nulls_last(),
+        parse_event_date("event_date").desc_nulls_last())
     return raw.withColumn("_upload", F.row_number().over(newest)).filter("_upload = 1").drop("_upload")
 
 
+def event_versions(raw: DataFrame, streams: DataFrame | None) -> DataFrame:
+    """Flattened events with the columns that tell an event and its uploads apart (``VERSION_COLUMNS``)."""
+    return flatten_events(raw, streams, extra={name: F.col(field) for name, field in VERSION_FIELDS.items()})
+
+
 def analytics_view(curated: DataFrame) -> DataFrame:
     """Curated events as the 24-column analytics relation the marts query.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import exact_revenue_sum
 from eventmart.operators import checks, inventory, marts, visitor_profile
-from eventmart.operators.flatten import curated_events, flatten_events, latest_uploads
+from eventmart.operators.flatten import curated_events, event_versions, flatten_events, latest_uploads
 from eventmart.sources import catalog
 from eventmart.sources.exports import (
     read_app_exports,
@@ -31,7 +31,7 @@ from eventmart.sources.exports import (
     read_web_exports,
 )
 from eventmart.sources.schemas import APP_EXPORT_SCHEMA, WEB_EXPORT_SCHEMA
-from eventmart.sources.sinks import write_curated
+from eventmart.sources.sinks import upsert_curated_events, write_curated
 
 MART_NAMES = ["dim_users", "dim_sessions", "fact_daily_events", "fact_page_performance",
               "dim_visitor_profile"]
@@ -191,23 +191,31 @@ def run_into_targets(spark: SparkSession, raw: DataFrame, streams: DataFrame, cu
 
 def restate_marts(spark: SparkSession, web: DataFrame, app: DataFrame, updates: DataFrame, streams: DataFrame,
                   curated_path: str, database: str, marts_root: str) -> DataFrame:
-    """Apply late and corrected web events and publish the marts built from them.
+    """Curate the exports into ``curated_path``, then apply late and corrected web events as ``apply_updates`` does."""
+    write_curated(event_versions(latest_uploads(web), streams).unionByName(event_versions(latest_uploads(app), streams)), curated_path)
+    return apply_updates(spark, event_versions(updates, streams), curated_path, database, marts_root)
 
-    Of each event the version uploaded last counts. An event whose date was
-    corrected leaves its old day, so the curated data is written anew to the
-    folder ``curated_path``. Returns, per day, events and revenue before and after.
+
+def apply_updates(spark: SparkSession, updates: DataFrame, curated_path: str, database: str, marts_root: str) -> DataFrame:
+    """Upsert ``updates`` into existing curated data and publish the marts built from the result.
+
+    Of each event the version uploaded last counts. Days without a change keep
+    their files. Returns, per day, events and revenue before and after.
     """
-    before = curated_events(latest_uploads(web), latest_uploads(app), streams)
-    write_curated(curated_events(latest_uploads(web.unionByName(updates)), latest_uploads(app), streams), curated_path)
-    after = read_curated(spark, curated_path)
-    refresh_all_marts(spark, after, database, marts_root)
-
-    def side(ev: DataFrame, is_after: bool) -> DataFrame:
-        return ev.select("event_date", "purchase_revenue_usd", F.lit(is_after).alias("is_after"))
-
-    is_after, revenue = F.col("is_after"), F.col("purchase_revenue_usd")
-    return side(before, False).unionByName(side(after, True)).groupBy("event_date").agg(
-        F.count_if(~is_after).alias("events_before"),
-        F.count_if(is_after).alias("events_after"),
-        exact_revenue_sum(F.when(~is_after, revenue)).cast("double").alias("revenue_before"),
-        exact_revenue_sum(F.when(is_after, revenue)).cast("double").alias("revenue_after"))
+    work = os.path.join(marts_root, f"_updates-{uuid.uuid4().hex}")
+
+    def totals(side: str) -> DataFrame:
+        """Events and revenue per day as they are now, kept in a folder of their own."""
+        ev = read_curated(spark, curated_path)
+        ev.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"), exact_revenue_sum().alias("revenue")) \
+            .write.parquet(f"{work}/{side}")
+        return spark.read.parquet(f"{work}/{side}").select("event_date", *[
+            F.when(F.lit(side == s), F.col(c)).alias(f"{c}_{s}") for c in ("events", "revenue") for s in ("before", "after")])
+
+    before = totals("before")
+    upsert_curated_events(spark, updates, curated_path, f"{work}/staging")
+    refresh_all_marts(spark, read_curated(spark, curated_path), database, marts_root)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return before.unionByName(totals("after")).groupBy("event_date").agg(
+        *[total(f"events_{s}").alias(f"events_{s}") for s in ("before", "after")],
+        *[total(f"revenue_{s}").cast("double").alias(f"revenue_{s}") for s in ("before", "after")])

@@ -92,6 +92,12 @@ CURATED_LAYOUT = [
 CURATED_SCHEMA = _struct(*[(c, type_of(t)) for c, t in CURATED_LAYOUT])
 CURATED_COLUMNS = [c for c, _ in CURATED_LAYOUT]
 
+# Kept beside the curated columns where events are to be corrected later: what tells
+# two events of one second apart, and which upload of an event is the latest.
+VERSION_FIELDS = {"event_micros": "event_timestamp", "event_bundle": "event_bundle_sequence_id",
+                  "upload_offset": "event_server_timestamp_offset"}
+VERSION_COLUMNS = list(VERSION_FIELDS)
+
 # The analytics view: 24 columns of curated data; session_id as text and
 # ga_session_number as int, the types the marts are defined over.
 VIEW_COLUMNS = [

@@ -9,16 +9,17 @@ a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventmart.sources.exports import read_curated
-from eventmart.sources.schemas import CURATED_COLUMNS
+from eventmart.sources.schemas import CURATED_COLUMNS, VERSION_COLUMNS
 
 PARTITION = "event_date"
 
 
 def _by_day(ev: DataFrame) -> DataFrame:
-    return ev.select(*CURATED_COLUMNS).hint("rebalance", PARTITION)
+    return ev.select(*CURATED_COLUMNS, *[c for c in VERSION_COLUMNS if c in ev.columns]).hint("rebalance", PARTITION)
 
 
 def write_curated(ev: DataFrame, path: str) -> None:
@@ -43,37 +44,64 @@ def replace_curated_days(ev: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
-# Columns that identify one event across re-deliveries and corrections:
-# the same visitor's event of the same name, stream and session at the same
-# second, on the same page and in the same transaction.
-EVENT_IDENTITY = [
-    "stream_id", "user_pseudo_id", "session_id", "event_timestamp", "event_name",
-    "page_location", "transaction_id",
-]
-
-
-def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str,
-                          staging: str) -> DataFrame:
-    """Merge late and corrected events into the curated data at ``path`` by
-    event identity instead of replacing whole days.
-
-    ``updates`` holds each event once, as ``latest_uploads`` leaves an export:
-    curated times are whole seconds and can't tell two events of one second
-    apart. Every event of ``updates`` replaces the curated events with the same
-    identity (NULL parts compare equal); events with a new identity are
-    added; all other events stay. Only the days the updates touch are
-    rewritten: the merged days are first written to the fresh folder
-    ``staging`` (so no day is deleted while it is still being read) and then
-    swapped in with a day-level overwrite. Returns the touched days as stored.
+# Columns that identify one event across its uploads, NULL equal to NULL.
+EVENT_IDENTITY = ["stream_id", "user_pseudo_id", "event_micros", "event_name", "event_bundle"]
+# What makes an upload of an event the valid one.
+UPLOAD_ORDER = ["upload_offset", "purchase_revenue_usd", "event_date"]
+# Name of the folder that holds the rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Curated events with ``VERSION_COLUMNS``. Data stored without them have whole seconds and neither bundle nor upload."""
+    df = spark.read.parquet(path)
+    absent = {"event_micros": F.unix_micros("event_timestamp")}
+    return df.select(*CURATED_COLUMNS, *[
+        (F.col(c) if c in df.columns else absent.get(c, F.lit(None))).cast("long").alias(c) for c in VERSION_COLUMNS])
+
+
+def _same(one: DataFrame, other: DataFrame, columns: list[str]) -> list[Column]:
+    return [one[c].eqNullSafe(other[c]) for c in columns]
+
+
+def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str, staging: str) -> DataFrame:
+    """Merge late and corrected events into the curated data at ``path``.
+
+    ``updates`` are curated events with ``VERSION_COLUMNS``. Of all uploads of
+    an event, stored or new, the one uploaded last stays; at the same offset the
+    greatest revenue decides, then the latest date. An event that got another
+    date leaves its old day, whichever that was: the identities of the updates
+    are looked up in all days, reading only the columns that this takes.
+
+    Only days that gain or lose a row are written anew, first to the fresh
+    folder ``staging`` and from there over the old ones, so no day is replaced
+    while it is read. Applying the same updates again changes nothing. Returns
+    the rewritten days as stored.
     """
-    current = read_curated(spark, path)
-    updates = updates.select(*CURATED_COLUMNS)
-    touched = updates.select(PARTITION).distinct()
-    day_match = [current[PARTITION].eqNullSafe(touched[PARTITION])]
-    affected = current.join(touched, day_match, "left_semi")
-    same_event = [affected[c].eqNullSafe(updates[c]) for c in EVENT_IDENTITY]
-    merged = affected.join(updates, same_event, "left_anti").unionByName(updates)
-    _by_day(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    replace_curated_days(read_curated(spark, staging), path)
-    stored = read_curated(spark, path)
-    return stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
+    latest = Window.partitionBy(*EVENT_IDENTITY).orderBy(*[F.desc_nulls_last(c) for c in UPLOAD_ORDER], "_new")
+    columns = [*CURATED_COLUMNS, *VERSION_COLUMNS]
+    updates.select(*columns, F.lit(True).alias("_new")).withColumn("_place", F.row_number().over(latest)).filter(
+        "_place = 1").drop("_place").write.parquet(f"{staging}/updates")
+    updates = spark.read.parquet(f"{staging}/updates")
+    stored = read_versions(spark, path)
+
+    told = list(dict.fromkeys([*EVENT_IDENTITY, *UPLOAD_ORDER]))
+    known = stored.join(updates, _same(stored, updates, EVENT_IDENTITY), "left_semi").select(*told, F.lit(False).alias("_new"))
+    valid = F.first("_new").over(latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    known.unionByName(updates.select(*told, "_new")).withColumn("_changed", valid).filter("_changed").write.parquet(f"{staging}/changes")
+    changes = spark.read.parquet(f"{staging}/changes")
+
+    days = changes.select(PARTITION).distinct()
+    affected = stored.join(days, _same(stored, days, [PARTITION]), "left_semi")
+    replaced = changes.filter("_new").select(*EVENT_IDENTITY)
+    merged = affected.join(replaced, _same(affected, replaced, EVENT_IDENTITY), "left_anti").unionByName(
+        updates.join(replaced, _same(updates, replaced, EVENT_IDENTITY), "left_semi").select(*columns))
+    _by_day(merged).write.partitionBy(PARTITION).parquet(f"{staging}/days")
+    merged = read_versions(spark, f"{staging}/days") if not days.isEmpty() else stored.limit(0)
+    replace_curated_days(merged, path)
+    # A day that lost its last row isn't among the written ones. There are no more of them than days.
+    full = merged.select(PARTITION).distinct()
+    for day in days.join(full, _same(days, full, [PARTITION]), "left_anti").collect():
+        merged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day[PARTITION] or NO_DAY}")
+    after = read_curated(spark, path)
+    return after.join(days, _same(after, days, [PARTITION]), "left_semi")

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from compare import same_rows, spark_rows
 from pyspark.sql import functions as F
-from rows import curated
+from rows import curated, raw_web
 
+from eventmart.operators.flatten import event_versions, latest_uploads
 from eventmart.plans import pipeline
 from eventmart.sources import catalog
-from eventmart.sources.exports import read_curated
+from eventmart.sources.exports import WEB_UPDATES, load_exports, read_curated, read_web_exports, table_path
 from eventmart.sources.sinks import replace_curated_days, upsert_curated_events, write_curated
 
 
@@ -41,17 +43,38 @@ def test_day_replacement_keeps_other_days(spark, tmp_path):
     assert got == {(D1, "old"), (D2, "new"), (D3, "new"), (None, "new")}
 
 
-def test_upsert_replaces_same_event_and_adds_new_ones(spark, tmp_path):
-    path = str(tmp_path / "curated")
-    base = _ev(spark, [D1, D2], "page_view").withColumn(
-        "purchase_revenue_usd", F.lit(1.0))
-    write_curated(base, path)
-    corrected = _ev(spark, [D2], "page_view").withColumn("purchase_revenue_usd", F.lit(5.0))
-    late = _ev(spark, [D2], "scroll")
-    upsert_curated_events(spark, corrected.unionByName(late), path, str(tmp_path / "staging"))
-    got = sorted((r.event_date, r.event_name, r.purchase_revenue_usd)
-                 for r in read_curated(spark, path).collect())
-    assert got == [(D1, "page_view", 1.0), (D2, "page_view", 5.0), (D2, "scroll", None)]
+def _uploads(spark, rows):
+    """Uploads (name, microsecond, date, upload offset, revenue) of one made-up visitor as curated events."""
+    return event_versions(raw_web(spark, [dict(
+        event_name=name, event_timestamp=1_740_830_400_000_000 + micros, event_date=date, event_server_timestamp_offset=offset,
+        user_pseudo_id="v", ecommerce=dict(total_item_quantity=1, purchase_revenue_in_usd=revenue, transaction_id="t"))
+        for name, micros, date, offset, revenue in rows]), None)
+
+
+def test_upsert_keeps_the_latest_upload_on_its_own_day(spark, tmp_path):
+    path = tmp_path / "curated"
+    write_curated(_uploads(spark, [("a", 0, "20250301", 5, 1.0), ("a", 1, "20250301", 5, 2.0), ("b", 0, "bad", 5, 3.0),
+                                   ("c", 0, "20250302", 5, 4.0), ("d", 0, "20250303", 5, 5.0)]), str(path))
+    files = {p: p.stat().st_mtime_ns for p in path.rglob("event_date=2025-03-03/*")}
+    updates = _uploads(spark, [("a", 1, "20250301", 7, 20.0), ("a", 1, "20250301", 6, 21.0), ("b", 0, "20250301", 9, 3.0),
+                               ("c", 0, "20250302", 4, 40.0), ("d", 0, "20250303", 5, 5.0), ("new", 0, "20250304", 1, 6.0)])
+    expected = [(D1, "a", 1.0), (D1, "a", 20.0), (D1, "b", 3.0), (D2, "c", 4.0), (D3, "d", 5.0), (dt.date(2025, 3, 4), "new", 6.0)]
+    for run, days in (("first", {D1, None, dt.date(2025, 3, 4)}), ("again", set())):
+        changed = upsert_curated_events(spark, updates, str(path), str(tmp_path / run))
+        assert {r.event_date for r in changed.collect()} == days - {None}
+        assert sorted((r.event_date, r.event_name, r.purchase_revenue_usd) for r in read_curated(spark, str(path)).collect()) == expected
+    assert files == {p: p.stat().st_mtime_ns for p in path.rglob("event_date=2025-03-03/*")}
+
+
+def test_upsert_of_given_updates(spark, medium_dir, tmp_path):
+    """Uploads of the sample end as one row per event."""
+    ex, path = load_exports(spark, medium_dir), str(tmp_path / "curated")
+    updates = read_web_exports(spark, table_path(medium_dir, WEB_UPDATES))
+    write_curated(event_versions(latest_uploads(ex.web), ex.streams), path)
+    upsert_curated_events(spark, event_versions(updates, ex.streams), path, str(tmp_path / "staging"))
+    everything = latest_uploads(ex.web.unionByName(updates))
+    same_rows(spark_rows(read_curated(spark, path).groupBy("event_date").count()),
+              spark_rows(event_versions(everything, ex.streams).groupBy("event_date").count()))
 
 
 def test_failed_refresh_leaves_published_marts_readable(spark, tmp_path):
