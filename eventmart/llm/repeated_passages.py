@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventmart.llm.hashing import mix, word_hashes
-from eventmart.llm.tables import stored
+from eventmart.llm.tables import slices, stored
 
 PASSAGE, SEQUENCE, CHOICES = 50, 5, 24
 SHARED = PASSAGE - CHOICES + 1
@@ -63,7 +63,7 @@ def window_rows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     words = word_hashes(text)[0]
     n = len(words) - PASSAGE + 1
     if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     up, down = _powers(1 << len(words).bit_length())
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)))
     each = lambda width: mix((total[width:] - total[:-width]) * down[:len(total) - width])
@@ -72,19 +72,16 @@ def window_rows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
     last = np.append(first[1:], n) - 1
     chosen = chosen[first]
-    return (between(chosen, chosen + SHARED), between(first, last + PASSAGE), first,
-            (each(PASSAGE) >> np.uint64(32)).astype(np.uint32))
+    return between(chosen, chosen + SHARED), between(first, last + PASSAGE), first, each(PASSAGE)
 
 
 def _rows(docs: DataFrame) -> DataFrame:
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             shared, whole, first, windows = zip(*(window_rows(t.as_py()) for t in batch.column(1)), strict=True)
             before = np.cumsum([0, *map(len, windows)])
             ends = np.append(np.concatenate([f + b for f, b in zip(first, before[:-1], strict=True)]), before[-1])
-            parts = [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(np.concatenate(windows))]
+            parts = [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(np.concatenate(windows))]
             yield pa.record_batch({
                 "shared": np.concatenate(shared).view(np.int64), "whole": np.concatenate(whole).view(np.int64),
                 "doc_id": np.repeat(np.asarray(batch.column(0)), [len(f) for f in first]),
@@ -105,8 +102,8 @@ def compare_neighbours(batches):
             continue
         shared, whole, doc, first = (np.asarray(batch.column(k)) for k in range(4))
         column = batch.column(4)
-        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 4
-        hashes, count = np.frombuffer(column.buffers()[2], np.uint32, ends[-1]), np.diff(ends)
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 8
+        hashes, count = np.frombuffer(column.buffers()[2], np.uint64, ends[-1]), np.diff(ends)
         opens = np.concatenate(([True], shared[1:] != shared[:-1]))
         leads = np.flatnonzero(opens | np.concatenate(([True], whole[1:] != whole[:-1])))
         size = np.diff(np.append(leads, len(doc)))

@@ -1,6 +1,8 @@
 from collections import Counter
 
-from eventmart.llm.repeated_passages import PASSAGE, repeated_passages
+import numpy as np
+
+from eventmart.llm.repeated_passages import PASSAGE, repeated_passages, window_rows
 
 
 def covered(rows):
@@ -68,3 +70,11 @@ def test_passages_with_parts_that_are_common_elsewhere(make_docs, words):
             if n[window] > 1:
                 want.setdefault(doc, set()).update(range(k, k + PASSAGE))
     assert covered(repeated_passages(make_docs([(k, " ".join(t)) for k, t in enumerate(texts)])).collect()) == want
+
+
+def test_windows_are_told_apart_around_a_common_notice(words):
+    """Different windows that share many words have different hashes."""
+    notice, hashes = words(40), []
+    for k in range(25_000):
+        hashes.append(window_rows(" ".join([*(f"{k}x{j}" for j in range(10)), *notice]))[3])
+    assert len(np.unique(np.concatenate(hashes))) == 25_000
