@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import exact_revenue_sum
 from eventmart.operators import checks, inventory, marts, visitor_profile
+from eventmart.operators.erased import read_erased, without_erased
 from eventmart.operators.flatten import curated_events, event_versions, flatten_events, latest_uploads
 from eventmart.sources import catalog
 from eventmart.sources.exports import (
@@ -50,12 +51,15 @@ PROFILE_REJECTS = "dim_visitor_profile_rejects"
 
 
 def flatten_raw_to_curated(spark: SparkSession, web_root: str, app_root: str,
-                           streams_path: str, curated_path: str) -> DataFrame:
+                           streams_path: str, curated_path: str, erased_path: str | None = None) -> DataFrame:
     """The flatten job: all export files under both roots, flattened and
     written as the new curated dataset (one folder per day, replacing every
-    earlier day). Returns the curated dataset read back."""
+    earlier day). Events of the persons listed at ``erased_path`` stay out.
+    Returns the curated dataset read back."""
     ev = curated_events(read_web_exports(spark, web_root), read_app_exports(spark, app_root),
                         read_data_streams(spark, streams_path))
+    if erased_path is not None:
+        ev = without_erased(ev, read_erased(spark, erased_path))
     write_curated(ev, curated_path)
     return read_curated(spark, curated_path)
 

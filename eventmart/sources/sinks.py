@@ -64,6 +64,25 @@ def _same(one: DataFrame, other: DataFrame, columns: list[str]) -> list[Column]:
     return [one[c].eqNullSafe(other[c]) for c in columns]
 
 
+def swap_days(spark: SparkSession, rows: DataFrame, days: DataFrame, path: str, staging: str) -> None:
+    """Let ``rows`` be all that the curated data at ``path`` hold for the ``days`` (event_date).
+
+    ``rows`` may be computed from the same data: they are written to the fresh
+    folder ``staging`` before any day is replaced. Other days keep their files.
+    """
+    days = spark.createDataFrame(days.distinct().collect(), f"{PARTITION} date")
+    if days.isEmpty():
+        return
+    _by_day(rows).write.partitionBy(PARTITION).parquet(staging)
+    # Without any row there is no folder of a day, and so no column for it.
+    written = read_versions(spark, staging) if not rows.isEmpty() else rows.limit(0)
+    replace_curated_days(written, path)
+    # A day that lost its last row isn't among the written ones. There are no more of them than days.
+    full = written.select(PARTITION).distinct()
+    for day in days.join(full, _same(days, full, [PARTITION]), "left_anti").collect():
+        written.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day[PARTITION] or NO_DAY}")
+
+
 def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str, staging: str) -> DataFrame:
     """Merge late and corrected events into the curated data at ``path``.
 
@@ -96,12 +115,6 @@ def upsert_curated_events(spark: SparkSession, updates: DataFrame, path: str, st
     replaced = changes.filter("_new").select(*EVENT_IDENTITY)
     merged = affected.join(replaced, _same(affected, replaced, EVENT_IDENTITY), "left_anti").unionByName(
         updates.join(replaced, _same(updates, replaced, EVENT_IDENTITY), "left_semi").select(*columns))
-    _by_day(merged).write.partitionBy(PARTITION).parquet(f"{staging}/days")
-    merged = read_versions(spark, f"{staging}/days") if not days.isEmpty() else stored.limit(0)
-    replace_curated_days(merged, path)
-    # A day that lost its last row isn't among the written ones. There are no more of them than days.
-    full = merged.select(PARTITION).distinct()
-    for day in days.join(full, _same(days, full, [PARTITION]), "left_anti").collect():
-        merged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION}={day[PARTITION] or NO_DAY}")
+    swap_days(spark, merged, days, path, f"{staging}/days")
     after = read_curated(spark, path)
     return after.join(days, _same(after, days, [PARTITION]), "left_semi")
