@@ -25,6 +25,11 @@ different groups are compared; the others can't change any group. Before whole
 sets are compared, a sketch rules out most pairs that differ too much: each
 element flips one of ``SKETCH_WORDS * 64`` bits, so the bits in which two sets
 differ are never more than the elements in which they do.
+
+Texts made from one template share whole segments without being similar. Where
+more than ``CROWDED`` sets of an entry are outside its largest group, the entry
+costs too much. Its sets are then indexed by segments of one element each, and
+only by their rarest ones: similar sets always share one of these.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventmart.llm.components import components
@@ -49,6 +55,7 @@ SKETCH_WORDS = 8
 SPARE = 1.15
 # Chance to miss a pair at the very limit, for large sets only.
 MISSED = 1e-12
+CROWDED = 100
 
 
 @dataclass(frozen=True)
@@ -221,6 +228,44 @@ def _candidates(one: DataFrame, other: DataFrame, condition, percent: int) -> Da
             .distinct())
 
 
+def rarest_elements(docs: DataFrame, wanted: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest elements (set_key, entry) of the ``wanted`` documents (doc_id).
+
+    A similar set lacks at most ``100 - percent`` of a hundred elements. Each set
+    gives one element more than that, in an order that is the same for all sets.
+    """
+    def spread(batches):
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            sets = [s for s in (shingle_set(t.as_py(), width) for t in batch.column(0)) if len(s)]
+            if sets:
+                sizes = [len(s) for s in sets]
+                yield pa.record_batch({
+                    "set_key": np.repeat(np.array([_key(s) for s in sets], np.int64), sizes),
+                    "entry": np.concatenate(sets).view(np.int64),
+                    "places": np.repeat(np.array([n * (100 - percent) // 100 + 1 for n in sizes], np.int64), sizes)})
+
+    elements = stored(docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
+                      .mapInArrow(spread, "set_key long, entry long, places long"), "set-elements")
+    counts = elements.groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
+    place = F.dense_rank().over(W.partitionBy("set_key").orderBy("n", "entry"))
+    return (elements.join(counts, "entry").withColumn("place", place)
+            .filter("place <= places and n > 1").select("set_key", "entry").distinct())
+
+
+def _across_groups(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Candidates in different groups, from entries that aren't crowded; and the sets of the crowded ones.
+
+    Only sets outside an entry's largest group are compared with all of the entry.
+    """
+    groups = members.groupBy("entry", "label").agg(F.count(F.lit(1)).alias("n"))
+    entries = (groups.groupBy("entry").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+               .filter("n > main.n").select("entry", F.col("main.label").alias("main"), (F.col("n") - F.col("main.n")).alias("outside")))
+    left = stored(members.join(entries, "entry"), "open-entries")
+    few = left.filter(F.col("outside") <= CROWDED)
+    pairs = _candidates(few.filter("label != main"), few, F.col("one.label") != F.col("other.label"), percent)
+    return pairs, left.filter(F.col("outside") > CROWDED).select("set_key").distinct()
+
+
 def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
     """Groups of different sets that similar pairs connect: (node, label), for linked sets only."""
     entries = index_entries(docs, width, percent)
@@ -239,12 +284,17 @@ def link_sets(docs: DataFrame, indexed: DataFrame, width: int, percent: int) ->
     links = stored(_similar(first, described, docs, width, percent), "links")
     groups = components(links)
 
-    labelled = (members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    def labelled(entries):
+        return (entries.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
                 .withColumn("label", F.coalesce("label", "set_key")))
-    apart = (labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .filter("low < high").select("entry"))
-    left = stored(labelled.join(apart, "entry"), "open-entries")
-    rest = _candidates(left, left, F.col("one.label") < F.col("other.label"), percent).join(first, ["a", "b"], "left_anti")
+
+    rest, crowded = _across_groups(labelled(members), percent)
+    crowded = stored(crowded.join(described.select("set_key", "doc_id"), "set_key"), "crowded-sets")
+    if not crowded.isEmpty():
+        rare = rarest_elements(docs, crowded.select("doc_id"), width, percent)
+        rare = stored(labelled(rare.join(described.drop("doc_id"), "set_key")), "rare-elements")
+        rest = rest.union(_candidates(rare, rare, F.col("one.label") < F.col("other.label"), percent)).distinct()
+    rest = rest.join(first, ["a", "b"], "left_anti")
     rest = stored(rest, "late-pairs")
     more = stored(_similar(rest, described, docs, width, percent), "links")
     return groups if more.isEmpty() else components(links.union(more))

@@ -78,3 +78,35 @@ def test_sketch_never_overstates_the_difference():
         other = np.unique(np.concatenate((one[size // 7:], rng.integers(0, 1 << 63, size // 9, dtype=np.uint64))))
         bits = sum(int(x).bit_count() for x in (jaccard_join.sketch(one) ^ jaccard_join.sketch(other)).view(np.uint64))
         assert bits <= len(np.setxor1d(one, other))
+
+
+def template_texts(words, documents, rng):
+    """Texts that fill the gaps of one template, a few of them in two versions."""
+    frame, texts = words(220), []
+    for k in range(documents):
+        own = list(frame)
+        for place in rng.choice(220, 16, replace=False):
+            own[place] = f"{k}w{place}"
+        texts.append(own)
+        if k % 50 == 0:
+            texts.append([*own[:-1], f"{k}end"])
+    return [(k, " ".join(text)) for k, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_template_texts_match_brute_force(make_docs, words, monkeypatch, width, percent):
+    """Also where entries count as crowded early, so that rare elements decide."""
+    rows = template_texts(words, 250, np.random.default_rng(4))
+    monkeypatch.setattr(jaccard_join, "CROWDED", 5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(make_docs(rows), width, percent).collect()}
+    assert found == brute_force(rows, width, percent)
+    assert len({group for _, group in found.values()}) == 250
+
+
+def test_rare_elements_of_templates_meet_only_in_similar_texts(make_docs, words):
+    """The pairs to compare grow with the documents, not with their square."""
+    rows = template_texts(words, 3000, np.random.default_rng(4))
+    docs = make_docs(rows)
+    rare = jaccard_join.rarest_elements(docs, docs.select("doc_id"), 3, 90)
+    pairs = rare.groupBy("entry").count().selectExpr("sum(count * (count - 1) / 2) pairs").first().pairs
+    assert pairs < 50 * len(rows)
