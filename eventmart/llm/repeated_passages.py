@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventmart.llm.hashing import mix, word_hashes
-from eventmart.llm.tables import slices, stored
+from eventmart.llm.tables import slices, stored, unused
 
 PASSAGE, SEQUENCE, CHOICES = 50, 5, 24
 SHARED = PASSAGE - CHOICES + 1
@@ -94,6 +94,8 @@ def _rows(docs: DataFrame) -> DataFrame:
 def compare_neighbours(batches):
     """Spans of rows that are copies, and the windows that are left to count.
 
+    Of a span, ``copied`` tells that an earlier place has the same words.
+
     Rows come sorted. Those at either end of a batch may go on in another one, so
     their windows are always counted.
     """
@@ -114,7 +116,8 @@ def compare_neighbours(batches):
         lead, copies = np.repeat(leads, size), np.flatnonzero(np.repeat(size, size) > 1)
         other = np.where(lead[copies] == copies, copies + 1, lead[copies])
         yield _output(len(copies), doc_id=doc[copies], first_word=first[copies],
-                      end_word=(first + count + PASSAGE - 1).astype(np.int32)[copies], other_doc_id=doc[other])
+                      end_word=(first + count + PASSAGE - 1).astype(np.int32)[copies], other_doc_id=doc[other],
+                      copied=(doc[lead[copies]] != doc[copies]) | (first[lead[copies]] != first[copies]))
 
         left, copied = leads[counted[group]], size[counted[group]] > 1
         own = np.repeat(np.arange(len(left)), count[left])
@@ -132,6 +135,24 @@ def _output(rows: int, **columns) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, pa.nulls(rows, kind)) for name, kind in kinds.items()})
 
 
+def _compared(docs: DataFrame) -> DataFrame:
+    """Spans and windows of all texts, after neighbours in sorted order were compared."""
+    order = ["shared", "whole", "doc_id", "first_word"]
+    return stored(_rows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+                  .mapInArrow(compare_neighbours, FOUND), "passage-windows")
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans of a document that touch or overlap, made one: doc_id, first_word, end_word, other_doc_id."""
+    by_place = W.partitionBy("doc_id").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(by_place.rowsBetween(W.unboundedPreceding, -1))
+    opened = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
+    return (spans.withColumn("opens", opened).withColumn("passage", F.sum("opens").over(by_place))
+            .groupBy("doc_id", "passage")
+            .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
+                 F.min("other_doc_id").alias("other_doc_id")).drop("passage"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row for each repeated passage of each document of ``docs`` (doc_id, text).
 
@@ -141,9 +162,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Texts under ``PASSAGE`` words, null texts and rows without an id have no
     passages. Words are compared by hashes. Other columns are ignored.
     """
-    order = ["shared", "whole", "doc_id", "first_word"]
-    found = stored(_rows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(compare_neighbours, FOUND), "passage-windows")
+    found = _compared(docs)
     windows = found.filter("window is not null").drop("end_word", "other_doc_id")
     repeated = (windows.groupBy("window")
                 .agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -153,11 +172,45 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_doc_id"))
     spans = (found.filter("window is null").select(counted.columns).union(counted)
              .groupBy("doc_id", "first_word", "end_word").agg(F.min("other_doc_id").alias("other_doc_id")))
-    by_place = W.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reached = F.max("end_word").over(by_place.rowsBetween(W.unboundedPreceding, -1))
-    opened = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
-    return (spans.withColumn("opens", opened).withColumn("passage", F.sum("opens").over(by_place))
-            .groupBy("doc_id", "passage")
-            .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
-                 F.min("other_doc_id").alias("other_doc_id"))
-            .select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_doc_id"))
+    return _joined(spans).select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_doc_id")
+
+
+def cut_words(text: str, spans: list[dict]) -> str:
+    """``text`` without the words of ``spans``, which are in order and apart, and the white space after them."""
+    data, kept, at = text.encode(), [], 0
+    start = np.append(word_hashes(text)[1], len(data))
+    for span in spans:
+        kept.append(data[at:start[span["first_word"]]])
+        at = start[span["end_word"]]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with each repeated passage left in one place only.
+
+    Every ``PASSAGE`` words that occur in several places stay in the first of
+    them, by a hash of id and text, and are cut from the others. So each cut word
+    stays somewhere with the words around it. Rows are never dropped: a text that
+    is all repeated becomes empty. Rows that agree in id and text count as one
+    place and stay alike. Null texts stay null, and rows without an id take part.
+    """
+    place, cuts = unused(docs, "place"), unused(docs, "cuts")
+    placed = docs.withColumn(place, F.xxhash64("doc_id", "text"))
+    found = _compared(placed.select(F.col(place).alias("doc_id"), "text"))
+    windows = found.filter("window is not null")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "first_word")).alias("first")).select("window", "first.*")
+    later = (windows.join(first.withColumnsRenamed({"doc_id": "first_id", "first_word": "first_place"}), "window")
+             .filter("doc_id != first_id or first_word != first_place"))
+    spans = found.filter("window is null and copied").union(later.select(found.columns))
+    joined = (_joined(spans).groupBy(F.col("doc_id").alias(place))
+              .agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias(cuts)))
+    text, columns = docs.columns.index("text"), docs.columns
+
+    def cut(batches):
+        for batch in (part for whole in batches for part in slices(whole, text)):
+            texts = [t.as_py() if s.as_py() is None else cut_words(t.as_py(), s.as_py())
+                     for t, s in zip(batch.column(text), batch.column(len(columns)), strict=True)]
+            own = batch.select(range(len(columns)))
+            yield own.set_column(text, own.schema.field(text), pa.array(texts, own.schema.field(text).type))
+
+    return placed.join(joined, place, "left").select(*[F.col(f"`{c}`") for c in columns], cuts).mapInArrow(cut, docs.schema)

@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 
-from eventmart.llm.repeated_passages import PASSAGE, repeated_passages, window_rows
+from eventmart.llm.repeated_passages import PASSAGE, repeated_passages, window_rows, without_repeats
 
 
 def covered(rows):
@@ -78,3 +78,26 @@ def test_windows_are_told_apart_around_a_common_notice(words):
     for k in range(25_000):
         hashes.append(window_rows(" ".join([*(f"{k}x{j}" for j in range(10)), *notice]))[3])
     assert len(np.unique(np.concatenate(hashes))) == 25_000
+
+
+def test_each_passage_stays_in_one_place(make_docs, words):
+    notice, other = words(60), words(90)
+    texts = [words(30 + k) + notice + words(20) for k in range(40)]
+    texts += [words(15) + other + words(5) + other + words(15), other, words(70), words(80) + ["caf\u00e9"] + notice[:50]]
+    rows = [(k, "\n ".join(t)) for k, t in enumerate(texts)] + [(100, None), (101, ""), (None, " ".join(other)), (2, "\n ".join(texts[2]))]
+    cleaned = without_repeats(make_docs(rows))
+    assert cleaned.columns == make_docs([]).columns
+    found = cleaned.select("doc_id", "text").collect()
+    assert len(found) == len(rows)
+    assert {r.text for r in found if r.doc_id in (100, 101)} == {None, ""}
+    windows = lambda text: [tuple(text[k:k + PASSAGE]) for k in range(len(text) - PASSAGE + 1)]
+    left = Counter(w for doc, text in {(r.doc_id, r.text or "") for r in found} for w in windows(text.split()))
+    assert max(left.values()) == 1
+    assert set(windows(notice)) | set(windows(other)) <= set(left)
+    kept = {r.doc_id: r.text for r in found}
+    assert kept[42] == rows[42][1]
+    assert all(kept[k].split()[:30 + k] == texts[k][:30 + k] and kept[k].split()[-20:] == texts[k][-20:] for k in range(40))
+
+
+def test_nothing_to_cut_from(make_docs):
+    assert without_repeats(make_docs([])).count() == 0
