@@ -27,6 +27,8 @@ ORDER = 3
 SYMBOLS = 27 + 128  # separator, a to z, bytes from 0x80
 UNKNOWN = "und"
 CHUNK = 1 << 20
+# Most that all costs together may take, as each Python worker holds them.
+TABLE_BYTES = 64 << 20
 
 _SYMBOL = np.zeros(256, np.uint8)
 _SYMBOL[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -131,7 +133,8 @@ def train(labelled: DataFrame, max_documents: int = 600, max_contexts: int = 600
     About ``max_documents`` whole texts of each language are read, picked by a
     hash of the id, so training costs the same however large the corpus is.
     Rows without text or language don't count. What reaches the driver is
-    gram counts of that sample.
+    gram counts of that sample. With more than eight languages or so, fewer
+    contexts are kept, so that the costs of all stay within ``TABLE_BYTES``.
     """
     usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -142,6 +145,8 @@ def train(labelled: DataFrame, max_documents: int = 600, max_contexts: int = 600
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id"), 11) / F.lit(float(1 << 53))
     grams = count_grams(usable.filter(draw < share[F.col("lang")])).toPandas()
     number = {lang: k for k, lang in enumerate(languages)}
+    # The two longest kinds of contexts make up nearly all of the table.
+    max_contexts = max(1, min(max_contexts, TABLE_BYTES // (2 * SYMBOLS * len(languages) * np.dtype(np.float32).itemsize)))
     return build_trees(languages, grams["lang"].map(number).to_numpy(np.int64), grams["gram"].to_numpy(np.int64),
                        grams["n"].to_numpy(np.float64), max_contexts)
 

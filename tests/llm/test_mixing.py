@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from eventmart.llm.mixing import cyclic_weights, mix, mixed_documents, source_targets, tempered_weights
@@ -46,3 +48,20 @@ def test_mixed_documents_come_near_the_targets(make_docs):
     assert counts["small"] == pytest.approx(650, abs=50)
     assert counts["large"] == pytest.approx(3600 + 750, abs=100)
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mixed_documents(docs.repartition(5), tempered_weights(0.5), 0.25, 1, always=1).collect()))
+
+
+def test_targets_match_plain_python(spark):
+    """Shares are dealt out by weight, again and again, until no source is above its limit."""
+    rng = random.Random(2)
+    for _ in range(4):
+        sizes = {f"s{k:02}": rng.choice((0, 1, rng.randint(2, 100), rng.randint(1000, 90_000))) for k in range(rng.randint(1, 12))}
+        weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(sorted(sizes))}
+        want, open_sources, left = {}, set(sizes), 1.5 * sum(sizes.values())
+        while open_sources:
+            share = {s: left * weight[s] / sum(weight[o] for o in open_sources) for s in open_sources}
+            full = {s for s in open_sources if share[s] > 2 * sizes[s]}
+            want |= {s: 2 * sizes[s] for s in full} if full else share
+            left -= sum(2 * sizes[s] for s in full)
+            open_sources = open_sources - full if full else set()
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        assert {r.source: r.target for r in source_targets(cyclic(table), 1.5, 2).collect()} == pytest.approx(want)

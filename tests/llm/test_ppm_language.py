@@ -1,6 +1,8 @@
+import random
+
 import numpy as np
 
-from eventmart.llm.ppm_language import SYMBOLS, build_trees, identify, in_known_languages, symbols, train
+from eventmart.llm.ppm_language import SYMBOLS, TABLE_BYTES, build_trees, identify, in_known_languages, symbols, train
 
 
 def test_held_out_accuracy(odd_documents):
@@ -40,3 +42,16 @@ def test_costs_are_probabilities():
     assert np.allclose(chances, 1, atol=1e-3)
     again, size = trees.code_lengths("the quick fox")
     assert size == 13 and again[0] < trees.code_lengths("zkw vvjqq xpx")[0][0]
+
+
+def test_tables_of_a_hundred_languages_are_bounded(make_docs):
+    """Languages made up for this test: each builds its words from syllables of its own."""
+    rng, rows = random.Random(1), []
+    for lang in range(100):
+        syllables = ["".join(rng.choices("bcdfghklmnprstvz", k=1) + rng.choices("aeiou", k=1)) for _ in range(9)]
+        rows += [(8 * lang + k, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(80)), f"l{lang:02}") for k in range(8)]
+    docs = make_docs(rows)
+    trees = train(docs.filter("doc_id % 8 < 6"))
+    assert trees.bits.nbytes < 1.2 * TABLE_BYTES
+    found = identify(docs.filter("doc_id % 8 >= 6"), trees, ["doc_id", "lang"]).collect()
+    assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
