@@ -43,6 +43,14 @@ def test_day_replacement_keeps_other_days(spark, tmp_path):
     assert got == {(D1, "old"), (D2, "new"), (D3, "new"), (None, "new")}
 
 
+def test_writing_days_moves_no_row_between_tasks(spark, tmp_path):
+    """Two tasks that hold rows of one day write a file each; setting up the writers leaves the session as it was."""
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_curated(_ev(spark, [D1] * 4, "view").repartition(2), str(tmp_path / "curated"))
+    assert len(list(tmp_path.glob(f"curated/event_date={D1}/*.parquet"))) == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+
+
 def _uploads(spark, rows):
     """Uploads (name, microsecond, date, upload offset, revenue) of one made-up visitor as curated events."""
     return event_versions(raw_web(spark, [dict(
