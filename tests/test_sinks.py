@@ -74,6 +74,18 @@ def test_upsert_keeps_the_latest_upload_on_its_own_day(spark, tmp_path):
     assert files == {p: p.stat().st_mtime_ns for p in path.rglob("event_date=2025-03-03/*")}
 
 
+def test_upsert_lists_apart_the_events_that_leave(spark, tmp_path):
+    """Only replaced events and outdated updates are looked up among all events, not every update."""
+    path, staging = str(tmp_path / "curated"), str(tmp_path / "staging")
+    write_curated(_uploads(spark, [("a", 0, "20250301", 5, 1.0), ("b", 0, "20250301", 5, 2.0)]), path)
+    upsert_curated_events(spark, _uploads(spark, [("a", 0, "20250302", 6, 1.0), ("b", 0, "20250301", 4, 3.0), ("c", 0, "20250301", 1, 4.0)]),
+                          path, staging)
+    decided = spark.read.parquet(f"{staging}/decided")
+    assert [r.event_name for r in decided.filter("_changed = 1 AND _new = 0").collect()] == ["a"]
+    assert [r.event_name for r in decided.filter("_changed = 0 AND _new = 1").collect()] == ["b"]
+    assert _by_day(read_curated(spark, path)) == {(D2, "a"), (D1, "b"), (D1, "c")}
+
+
 def test_upsert_of_given_updates(spark, medium_dir, tmp_path):
     """Uploads of the sample end as one row per event."""
     ex, path = load_exports(spark, medium_dir), str(tmp_path / "curated")
