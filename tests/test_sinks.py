@@ -12,7 +12,7 @@ from eventmart.operators.flatten import event_versions, latest_uploads
 from eventmart.plans import pipeline
 from eventmart.sources import catalog
 from eventmart.sources.exports import WEB_UPDATES, load_exports, read_curated, read_web_exports, table_path
-from eventmart.sources.sinks import replace_curated_days, upsert_curated_events, write_curated
+from eventmart.sources.sinks import latest_versions, replace_curated_days, upsert_curated_events, write_curated
 
 
 def _ev(spark, days, tag, visitor="v1"):
@@ -228,3 +228,10 @@ def test_latest_upload_of_each_event_wins(spark):
     rows = [(1_000_001, 5, "early"), (1_000_001, 9, "late"), (1_000_002, 1, "other"), (1_000_002, None, "unknown")]
     raw = raw_web(spark, [{**event, "event_timestamp": t, "event_server_timestamp_offset": o, "user_id": u} for t, o, u in rows])
     assert {r.user_id for r in latest_uploads(raw).collect()} == {"late", "other"}
+
+
+def test_latest_versions_of_flattened_events_are_those_of_the_export(spark, medium_dir):
+    ex = load_exports(spark, medium_dir)
+    columns = ["stream_id", "user_pseudo_id", "event_micros", "event_name", "event_bundle", "upload_offset", "purchase_revenue_usd", "event_date"]
+    same_rows(spark_rows(latest_versions(event_versions(ex.web, ex.streams)).select(*columns)),
+              spark_rows(event_versions(latest_uploads(ex.web), ex.streams).select(*columns)))
