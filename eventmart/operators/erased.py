@@ -36,7 +36,12 @@ def ids_to_erase(ev: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def without_erased(ev: DataFrame, erased: DataFrame) -> DataFrame:
-    """``ev`` without the rows that hold an erased id in the column of its kind."""
-    for kind in KINDS:
-        ev = ev.join(erased.filter(F.col("kind") == kind).select(F.col("id").alias(kind)), kind, "left_anti").select(*ev.columns)
-    return ev
+    """``ev`` without the rows that hold an erased id in the column of its kind.
+
+    Events of visitors who aren't signed in have no user id to look up, so they skip that join.
+    """
+    def kept(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.join(erased.filter(F.col("kind") == kind).select(F.col("id").alias(kind)), kind, "left_anti").select(*ev.columns)
+
+    signed_in = kept(ev.filter("user_id IS NOT NULL"), "user_id")
+    return kept(signed_in.unionByName(ev.filter("user_id IS NULL")), "user_pseudo_id")

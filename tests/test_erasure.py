@@ -30,3 +30,11 @@ def test_persons_are_erased_across_browsers(spark, tmp_path):
     again = erase_persons(spark, requests, path, erased, "erased_test", marts)
     assert {(r.events_before, r.events_after) for r in again.collect()} == {(2, 2)}
     assert without_erased(ev, read_erased(spark, erased)).count() == 4
+
+
+def test_events_without_a_user_id_skip_its_lookup(spark):
+    """Most events have no user id, so only the others are joined by it."""
+    ev = curated(spark, [dict(user_pseudo_id=v, user_id=u) for v, u in (("a", None), ("b", "u1"), ("c", "u2"), (None, "u1"), (None, None))])
+    kept = without_erased(ev, spark.createDataFrame([("user_id", "u1"), ("user_pseudo_id", "a")], "kind string, id string"))
+    assert [(r.user_pseudo_id, r.user_id) for r in kept.sort("user_pseudo_id").collect()] == [(None, None), ("c", "u2")]
+    assert "isnull(user_id" in kept._jdf.queryExecution().optimizedPlan().toString()
