@@ -4,6 +4,7 @@ import datetime as dt
 
 from rows import param, raw_app, raw_web
 
+from eventmart.operators import flatten
 from eventmart.operators.flatten import analytics_view, curated_events, flatten_events
 from eventmart.sources.schemas import CURATED_COLUMNS
 
@@ -83,3 +84,14 @@ def test_session_key_override_reads_another_parameter(spark):
     web = raw_web(spark, [_web_row([param("sid", None, 42)])])
     assert flatten_events(web).first().session_id is None
     assert flatten_events(web, session_key="sid").first().session_id == 42
+
+
+def test_only_rows_with_copies_are_compared(spark, tmp_path, monkeypatch):
+    """Rows that differ only in where a NULL stands share a digest; they aren't copies."""
+    rows = [(1, "a", None), (1, None, "a"), (2, "b", "c"), (2, "b", "c"), (2, "b", "c"), (3, None, None), (4, "d", "e")]
+    raw = spark.createDataFrame(rows, "id int, one string, other string")
+    key = lambda r: str(tuple(r))
+    assert sorted(flatten.dedupe_raw_events(raw, str(tmp_path / "few")).collect(), key=key) == sorted(set(rows), key=key)
+    assert spark.read.parquet(str(tmp_path / "few")).count() == 2
+    monkeypatch.setattr(flatten, "MOST_REPEATED", 1)
+    assert sorted(flatten.dedupe_raw_events(raw, str(tmp_path / "many")).collect(), key=key) == sorted(set(rows), key=key)
