@@ -76,8 +76,9 @@ def attribute_history(ev: DataFrame, attributes: list[str]) -> DataFrame:
     changes = F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("_before"))
     numbered = (_by_second(ev, attributes).withColumn("_before", before).withColumn("_begins", changes)
                 .withColumn("_period", F.sum(F.col("_begins").cast("int")).over(in_order)))
-    periods = numbered.filter("_period > 0").groupBy(VISITOR, "attribute", "_period").agg(
-        F.min("second").alias("second"), F.max(F.when(F.col("_begins"), F.col("value"))).alias("value"), F.sum("events").alias("events"))
+    # A period has one value. As a part of the key it lets Spark aggregate without sorting all seconds once more.
+    periods = numbered.filter("_period > 0").groupBy(VISITOR, "attribute", "_period", F.coalesce("value", "_before").alias("value")).agg(
+        F.min("second").alias("second"), F.sum("events").alias("events"))
     return periods.select(
         VISITOR, "attribute", F.timestamp_seconds("second").alias("valid_from"),
         F.timestamp_seconds(F.lead("second").over(in_order)).alias("valid_to"), "value", "events")

@@ -28,3 +28,10 @@ def test_plan_has_no_cross_product_and_no_python(spark, small_dir, name):
     # At most the one join that attaches a one-row aggregate.
     assert plan.count("BroadcastNestedLoopJoin") <= (1 if name in ONE_ROW_ATTACH else 0)
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
+
+
+def test_attribute_periods_are_aggregated_without_a_sort(spark, small_dir):
+    """Sorting every second of every visitor once more took a third of a task's memory."""
+    plan = jobs.visitor_attribute_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    per_period = [line for line in plan.splitlines() if "Aggregate(key" in line and "_period" in line]
+    assert per_period and not any("SortAggregate" in line for line in per_period)
