@@ -14,7 +14,7 @@ back as the latest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.approx import DISTINCT_SIZE, distinct_estimate
@@ -99,8 +99,8 @@ def read_approx_unique_visitors(spark: SparkSession, result_root: str) -> DataFr
     return latest_by_key(spark, result_root, VISITOR_KEYS)
 
 
-def _row_identity(raw: DataFrame, source: str) -> DataFrame:
-    """Raw rows tagged with their export and a digest of every field.
+def _row_digest(raw: DataFrame) -> Column:
+    """Digest of every field of a raw row.
 
     Two raw rows are copies exactly when all fields are equal (NULL equal to
     NULL); the JSON text of the whole row, with its fixed field order and
@@ -108,19 +108,23 @@ def _row_identity(raw: DataFrame, source: str) -> DataFrame:
     for it in the deduplication state (32 bytes per distinct row instead of
     the row itself).
     """
-    text = F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"})
-    return raw.withColumn("_source", F.lit(source)).withColumn("_row_digest", F.sha2(text, 256))
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}), 256)
 
 
 def dedupe_stream(spark: SparkSession, web_root: str, app_root: str, streams_path: str) -> DataFrame:
-    """Flattened export rows, each distinct raw row once however late its copy arrives."""
+    """Flattened export rows, each distinct raw row once however late its copy arrives.
+
+    Rows are flattened before they are shuffled to find copies, so only the
+    curated columns and the digest move, not the nested export.
+    """
     streams = read_data_streams(spark, streams_path)
     parts = []
     for raw, source in ((web_stream(spark, web_root), "raw_web_events"),
                         (app_stream(spark, app_root), "raw_app_events")):
-        tagged = _row_identity(raw, source).dropDuplicates(["_source", "_row_digest"])
-        parts.append(flatten_events(tagged, streams))
-    return parts[0].unionByName(parts[1])
+        tagged = raw.withColumn("_row_digest", _row_digest(raw))
+        flat = flatten_events(tagged, streams, extra={"_source": F.lit(source), "_row_digest": F.col("_row_digest")})
+        parts.append(flat.dropDuplicates(["_source", "_row_digest"]))
+    return parts[0].unionByName(parts[1]).select(*CURATED_COLUMNS)
 
 
 def maintain_deduplicated_events(spark: SparkSession, web_root: str, app_root: str,
@@ -128,7 +132,7 @@ def maintain_deduplicated_events(spark: SparkSession, web_root: str, app_root: s
                                  available_now: bool = True, processing_time: str | None = None):
     """Append each distinct raw row's flattened form once to ``output``; the
     seen-row state survives restarts in the checkpoint."""
-    writer = (dedupe_stream(spark, web_root, app_root, streams_path).select(*CURATED_COLUMNS)
+    writer = (dedupe_stream(spark, web_root, app_root, streams_path)
               .writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("event_date").outputMode("append"))
     if not available_now:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 from compare import same_rows, spark_rows
 from pyspark.sql import functions as F
@@ -74,6 +75,17 @@ def test_stream_dedupe_emits_each_distinct_row_once(spark, tmp_path):
               spark_rows(_batch_events(spark, landing, FIRST + SECOND[1:])))
 
 
+def test_stream_dedupe_shuffles_flattened_rows(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    landing.land(FIRST)
+    rows = aggregates.dedupe_stream(spark, landing.web, landing.app, landing.streams)
+    query = (rows.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    shuffled = re.findall(r"Exchange hashpartitioning\(_source.*\n(.*)", query._jsq.explainInternal(False))
+    assert len(shuffled) == 2 and all(" AS page_title#" in line for line in shuffled)
+
+
 def test_daily_counts_and_session_totals_update_with_late_rows(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     counts, totals = str(tmp_path / "counts"), str(tmp_path / "totals")
