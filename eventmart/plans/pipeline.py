@@ -38,12 +38,13 @@ MART_NAMES = ["dim_users", "dim_sessions", "fact_daily_events", "fact_page_perfo
               "dim_visitor_profile"]
 
 
+# Each mart from stored curated events.
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dim_users": marts.dim_users,
     "dim_sessions": marts.dim_sessions,
     "fact_daily_events": marts.fact_daily_events,
     "fact_page_performance": marts.fact_page_performance,
-    "dim_visitor_profile": visitor_profile.dim_visitor_profile,
+    "dim_visitor_profile": lambda ev: visitor_profile.in_declared_types(visitor_profile.wide_profile_of_stored(ev)),
 }
 
 PROFILE_CHECKED = "_profile_checked"
@@ -174,7 +175,7 @@ def refresh_all_marts(spark: SparkSession, ev: DataFrame, database: str, root: s
         folder = catalog.version_folder(root, version, name)
         MART_BUILDERS[name](ev).write.mode("errorifexists").parquet(folder)
         folders[name] = folder
-    folders.update(stage_profile(spark, visitor_profile.wide_visitor_profile(ev), root, version))
+    folders.update(stage_profile(spark, visitor_profile.wide_profile_of_stored(ev), root, version))
     catalog.create_namespace(spark, database, location or os.path.join(root, "_namespace"))
     catalog.publish_tables(spark, database, folders)
     return mart_row_counts(spark, database)

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from eventmart.operators import visitor_profile
 from eventmart.plans import jobs
 
 # Jobs that write, train or iterate run eagerly and are checked elsewhere.
@@ -35,3 +36,12 @@ def test_attribute_periods_are_aggregated_without_a_sort(spark, small_dir):
     plan = jobs.visitor_attribute_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     per_period = [line for line in plan.splitlines() if "Aggregate(key" in line and "_period" in line]
     assert per_period and not any("SortAggregate" in line for line in per_period)
+
+
+def test_profile_of_stored_events_counts_values_without_session_measures(spark, small_dir):
+    """There are many more values than sessions, so measures beside each value took most of a task's memory."""
+    ev = jobs.events(spark, small_dir)
+    built = jobs._marts(ev)["dim_visitor_profile"]
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("functions=[partial_count(1)]") == 2
+    assert sorted(map(str, built.collect())) == sorted(map(str, visitor_profile.wide_visitor_profile(ev).collect()))
